@@ -22,3 +22,336 @@ def segment_vertices(train_windows: DataFrame) -> DataFrame:
         F.avg(F.col("incident_count").cast("double")).alias("incident_density"),
         F.avg("severity_sum").alias("severity_density"),
     )
+
+
+import math
+
+from pyspark import StorageLevel
+from pyspark.sql import Window
+
+from roadrisk.config import EARTH_RADIUS_KM, GraphConfig, StudyArea
+from roadrisk.functions.geo import haversine_km
+from roadrisk.session import checkpoint_root
+
+
+class IterationLimitError(RuntimeError):
+    """An iterative algorithm hit its round cap before converging."""
+
+
+class _Rounds:
+    """Holds the state of a driver loop: persists each round and checkpoints every few rounds."""
+
+    def __init__(self, spark, every: int = 5):
+        checkpoint_root(spark)
+        self.every = every
+        self.count = 0
+        self._held: list = []
+
+    def keep(self, df):
+        self.count += 1
+        if self.count % self.every == 0:
+            df = df.checkpoint(eager=True)
+        else:
+            df = df.persist(StorageLevel.MEMORY_AND_DISK)
+        self._held.append(df)
+        if len(self._held) > 3:
+            self._held.pop(0).unpersist()
+        return df
+
+    def release(self):
+        for df in self._held:
+            df.unpersist()
+        self._held = []
+
+
+def cell_sizes(cfg: GraphConfig = GraphConfig(), area: StudyArea = StudyArea()) -> tuple[float, float]:
+    """Blocking-cell sizes in degrees, at least one radius wide on both axes anywhere in the area."""
+    km_per_deg = EARTH_RADIUS_KM * math.pi / 180.0
+    dlat = cfg.radius_km / km_per_deg
+    widest = max(abs(area.lat_min), abs(area.lat_max))
+    dlon = dlat / math.cos(math.radians(widest))
+    return dlat * 1.001, dlon * 1.001
+
+
+def knn_edges(vertices: DataFrame, cfg: GraphConfig = GraphConfig(), area: StudyArea = StudyArea()) -> DataFrame:
+    """Directed edges from each vertex to its nearest others within the radius.
+
+    Vertices are bucketed into cells one radius wide, and each vertex probes
+    its own and the eight surrounding cells through an equi-join, so the
+    distance test only meets nearby candidates (no Cartesian product). Ties
+    in distance go to the smaller ``dst``; the per-source top k is a
+    window-group limit.
+    """
+    dlat, dlon = cell_sizes(cfg, area)
+    v = vertices.select(F.col("segment_id").alias("id"), F.col("segment_lat").alias("lat"),
+                        F.col("segment_lon").alias("lon"),
+                        F.floor(F.col("segment_lat") / dlat).alias("cx"),
+                        F.floor(F.col("segment_lon") / dlon).alias("cy")).where(
+        F.col("lat").isNotNull() & F.col("lon").isNotNull())
+    offsets = F.array(*[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b")) for a in (-1, 0, 1) for b in (-1, 0, 1)])
+    probes = v.select(F.col("id").alias("src"), F.col("lat").alias("slat"), F.col("lon").alias("slon"),
+                      F.explode(offsets).alias("o")).select(
+        "src", "slat", "slon", (F.col("o.a")).alias("da"), (F.col("o.b")).alias("db"))
+    probes = probes.join(v.select("id", "cx", "cy"), probes.src == v.id).select(
+        "src", "slat", "slon", (F.col("cx") + F.col("da")).alias("pcx"), (F.col("cy") + F.col("db")).alias("pcy"))
+    targets = v.select(F.col("id").alias("dst"), F.col("lat").alias("dlat"), F.col("lon").alias("dlon"),
+                       F.col("cx").alias("pcx"), F.col("cy").alias("pcy"))
+    cand = probes.join(targets, ["pcx", "pcy"]).where(F.col("src") != F.col("dst"))
+    cand = cand.withColumn("distance_km", haversine_km(F.col("slat"), F.col("slon"), F.col("dlat"), F.col("dlon")))
+    cand = cand.where(F.col("distance_km") <= F.lit(cfg.radius_km))
+    rank = F.row_number().over(Window.partitionBy("src").orderBy("distance_km", "dst"))
+    kept = cand.withColumn("_rank", rank).where(F.col("_rank") <= cfg.neighbours)
+    weight = F.greatest(F.lit(cfg.weight_floor), F.lit(1.0) / (F.col("distance_km") + F.lit(cfg.weight_offset_km)))
+    return kept.select("src", "dst", "distance_km", weight.alias("weight"))
+
+
+def undirected_edges(directed: DataFrame) -> DataFrame:
+    """One row per unordered pair (u < v) chosen by either end."""
+    u = F.least("src", "dst")
+    v = F.greatest("src", "dst")
+    return directed.groupBy(u.alias("u"), v.alias("v")).agg(F.max("weight").alias("weight"),
+                                                           F.min("distance_km").alias("distance_km"))
+
+
+def both_directions(und: DataFrame, value: str = "weight") -> DataFrame:
+    """Each undirected edge as two directed rows ``(src, dst, value)``."""
+    return (und.select(F.col("u").alias("src"), F.col("v").alias("dst"), F.col(value).alias(value))
+            .unionByName(und.select(F.col("v").alias("src"), F.col("u").alias("dst"), F.col(value).alias(value))))
+
+
+def degree_metrics(ids: DataFrame, und: DataFrame) -> DataFrame:
+    """Degree, degree centrality degree/(n-1) and the sum of incident edge weights; isolated vertices get 0."""
+    n = F.col("_n")
+    per = both_directions(und).groupBy(F.col("src").alias("segment_id")).agg(
+        F.count(F.lit(1)).alias("degree"), F.sum("weight").alias("weighted_degree"))
+    count = ids.agg(F.count(F.lit(1)).alias("_n"))
+    out = ids.join(per, "segment_id", "left").crossJoin(F.broadcast(count))
+    return out.select(
+        "segment_id",
+        F.coalesce("degree", F.lit(0)).cast("bigint").alias("degree"),
+        F.when(n > 1, F.coalesce("degree", F.lit(0)) / (n - 1)).otherwise(F.lit(0.0)).alias("degree_centrality"),
+        F.coalesce("weighted_degree", F.lit(0.0)).alias("weighted_degree"),
+    )
+
+
+def pagerank(ids: DataFrame, und: DataFrame, cfg: GraphConfig = GraphConfig()) -> DataFrame:
+    """Weighted PageRank of the undirected graph, iterated to its fixed point.
+
+    Each vertex passes rank to its neighbours in proportion to edge weight;
+    vertices without edges spread their rank uniformly; teleport is uniform.
+    Stops when the L1 change is below n * tolerance; exceeding the round cap
+    raises :class:`IterationLimitError`.
+    """
+    spark = ids.sparkSession
+    n = ids.count()
+    if n == 0:
+        return ids.select("segment_id", F.lit(0.0).alias("pagerank"))
+    adj = both_directions(und)
+    out_w = adj.groupBy("src").agg(F.sum("weight").alias("_out"))
+    trans = (adj.join(out_w, "src").select("src", "dst", (F.col("weight") / F.col("_out")).alias("p"))
+             .repartition("src").persist(StorageLevel.MEMORY_AND_DISK))
+    has_edges = out_w.select(F.col("src").alias("segment_id"), F.lit(False).alias("_dangling"))
+    base = (ids.join(has_edges, "segment_id", "left")
+            .select("segment_id", F.coalesce("_dangling", F.lit(True)).alias("_dangling"))
+            .repartition("segment_id").persist(StorageLevel.MEMORY_AND_DISK))
+    d = cfg.damping
+    rounds = _Rounds(spark)
+    ranks = rounds.keep(base.withColumn("pagerank", F.lit(1.0 / n)))
+    dangling = ranks.where("_dangling").agg(F.sum("pagerank")).first()[0] or 0.0
+    try:
+        for _ in range(cfg.pagerank_max_rounds):
+            contrib = (ranks.join(trans, ranks.segment_id == trans.src)
+                       .groupBy(F.col("dst").alias("segment_id")).agg(F.sum(F.col("pagerank") * F.col("p")).alias("_c")))
+            new = (ranks.select("segment_id", "_dangling", F.col("pagerank").alias("_old"))
+                   .join(contrib, "segment_id", "left")
+                   .select("segment_id", "_dangling", "_old",
+                           (F.lit(d) * (F.coalesce("_c", F.lit(0.0)) + F.lit(dangling / n)) + F.lit((1.0 - d) / n))
+                           .alias("pagerank")))
+            new = rounds.keep(new)
+            stats = new.agg(F.sum(F.abs(F.col("pagerank") - F.col("_old"))).alias("err"),
+                            F.sum(F.when(F.col("_dangling"), F.col("pagerank"))).alias("dm")).first()
+            ranks = new.drop("_old")
+            dangling = stats["dm"] or 0.0
+            if stats["err"] < n * cfg.pagerank_tol_per_node:
+                return ranks.select("segment_id", "pagerank")
+        raise IterationLimitError(f"pagerank did not converge in {cfg.pagerank_max_rounds} rounds")
+    finally:
+        trans.unpersist()
+
+
+def clustering(ids: DataFrame, und: DataFrame) -> DataFrame:
+    """Weighted clustering coefficient (geometric mean of normalised triangle weights).
+
+    Triangles are listed once each by orienting every edge from the endpoint
+    of lower (degree, id) rank to the higher, which bounds the wedges per
+    vertex by the square root of the edge count; each triangle then adds its
+    value to its three corners.
+    """
+    deg = both_directions(und).groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("d"))
+    maxw = und.agg(F.max("weight").alias("_maxw"))
+    e = (und.crossJoin(F.broadcast(maxw)).select("u", "v", (F.col("weight") / F.col("_maxw")).alias("w"))
+         .join(deg.select(F.col("id").alias("u"), F.col("d").alias("du")), "u")
+         .join(deg.select(F.col("id").alias("v"), F.col("d").alias("dv")), "v"))
+    lower_u = (F.col("du") < F.col("dv")) | ((F.col("du") == F.col("dv")) & (F.col("u") < F.col("v")))
+    oriented = e.select(F.when(lower_u, F.col("u")).otherwise(F.col("v")).alias("a"),
+                        F.when(lower_u, F.col("v")).otherwise(F.col("u")).alias("b"), "w")
+    x = oriented.select("a", F.col("b").alias("b"), F.col("w").alias("w_ab"))
+    y = oriented.select("a", F.col("b").alias("c"), F.col("w").alias("w_ac"))
+    wedges = x.join(y, "a").where(F.col("b") < F.col("c"))
+    closing = und.crossJoin(F.broadcast(maxw)).select(F.col("u").alias("b"), F.col("v").alias("c"),
+                                                      (F.col("weight") / F.col("_maxw")).alias("w_bc"))
+    closing = closing.unionByName(closing.select(F.col("c").alias("b"), F.col("b").alias("c"), "w_bc"))
+    tri = wedges.join(closing, ["b", "c"]).select(
+        "a", "b", "c", F.cbrt(F.col("w_ab") * F.col("w_ac") * F.col("w_bc")).alias("t"))
+    corners = tri.select(F.explode(F.array("a", "b", "c")).alias("segment_id"), "t")
+    sums = corners.groupBy("segment_id").agg(F.sum("t").alias("_t"))
+    out = ids.join(deg.select(F.col("id").alias("segment_id"), "d"), "segment_id", "left").join(sums, "segment_id",
+                                                                                               "left")
+    d = F.coalesce(F.col("d"), F.lit(0))
+    return out.select("segment_id", d.cast("bigint").alias("degree"),
+                      F.when(d >= 2, F.lit(2.0) * F.coalesce("_t", F.lit(0.0)) / (d * (d - 1)))
+                      .otherwise(F.lit(0.0)).alias("clustering_coefficient"))
+
+
+def core_number(ids: DataFrame, und: DataFrame, max_rounds: int = 1000) -> DataFrame:
+    """k-core number by iterated neighbour h-index (Lü et al. 2016), starting from the degree.
+
+    Each round replaces a vertex's value with the h-index of its neighbours'
+    values; the fixed point is the core number. Self-loops are ignored.
+    """
+    spark = ids.sparkSession
+    adj = both_directions(und.where(F.col("u") != F.col("v"))).select("src", "dst").persist(
+        StorageLevel.MEMORY_AND_DISK)
+    deg = adj.groupBy(F.col("src").alias("segment_id")).agg(F.count(F.lit(1)).cast("int").alias("core"))
+    rounds = _Rounds(spark)
+    core = rounds.keep(ids.join(deg, "segment_id", "left")
+                       .select("segment_id", F.coalesce("core", F.lit(0)).alias("core")))
+    try:
+        for _ in range(max_rounds):
+            nb = adj.join(core.select(F.col("segment_id").alias("dst"), F.col("core").alias("nc")), "dst")
+            ranked = nb.withColumn("_r", F.row_number().over(Window.partitionBy("src").orderBy(F.desc("nc"))))
+            h = ranked.groupBy(F.col("src").alias("segment_id")).agg(
+                F.max(F.when(F.col("nc") >= F.col("_r"), F.col("_r"))).alias("_h"))
+            new = core.join(h, "segment_id", "left").select(
+                "segment_id", F.least(F.col("core"), F.coalesce(F.col("_h"), F.lit(0))).cast("int").alias("core"),
+                F.col("core").alias("_old"))
+            new = rounds.keep(new)
+            changed = new.where(F.col("core") != F.col("_old")).limit(1).count()
+            core = new.drop("_old")
+            if changed == 0:
+                return core.select("segment_id", F.col("core").alias("core_number"))
+        raise IterationLimitError(f"core numbers did not converge in {max_rounds} rounds")
+    finally:
+        adj.unpersist()
+
+
+def choose_sources(ids: DataFrame, k: int, seed: int) -> DataFrame:
+    """The k vertices with the smallest seeded hash of their id (all vertices when n <= k)."""
+    h = F.xxhash64(F.col("segment_id"), F.lit(seed))
+    return ids.select("segment_id", h.alias("_h")).orderBy("_h", "segment_id").limit(k).select(
+        F.col("segment_id").alias("s"))
+
+
+def betweenness(ids: DataFrame, und: DataFrame, cfg: GraphConfig = GraphConfig(), halve: bool = True,
+                max_rounds: int = 100000) -> DataFrame:
+    """Weighted betweenness (Brandes) with the edge weight as length, from up to k sources.
+
+    For a batch of sources the state is a (source, vertex) table: shortest
+    distances are relaxed until stable, the shortest-path DAG keeps edges
+    with d(u) + len = d(v), path counts are pushed forward and dependencies
+    backward over that DAG. Values are divided by (n-1)(n-2) and, when
+    ``halve`` is set, halved because each unordered pair is counted in both
+    directions; sampled sources scale the sums by n / k.
+    """
+    spark = ids.sparkSession
+    n = ids.count()
+    if n < 3:
+        return ids.select("segment_id", F.lit(0.0).alias("betweenness_centrality"))
+    k = min(cfg.betweenness_sources, n)
+    sources = choose_sources(ids, k, cfg.seed).persist(StorageLevel.MEMORY_AND_DISK)
+    adj = both_directions(und).select("src", "dst", F.col("weight").alias("len")).where(
+        F.col("src") != F.col("dst")).persist(StorageLevel.MEMORY_AND_DISK)
+    rounds = _Rounds(spark)
+    try:
+        dist = rounds.keep(sources.select("s", F.col("s").alias("v"), F.lit(0.0).alias("d")))
+        frontier = dist
+        for _ in range(max_rounds):
+            cand = (frontier.join(adj, frontier.v == adj.src)
+                    .groupBy("s", F.col("dst").alias("v")).agg(F.min(F.col("d") + F.col("len")).alias("nd")))
+            improved = (cand.join(dist, ["s", "v"], "left").where(F.col("d").isNull() | (F.col("nd") < F.col("d")))
+                        .select("s", "v", F.col("nd").alias("d")))
+            improved = rounds.keep(improved)
+            if improved.limit(1).count() == 0:
+                break
+            dist = rounds.keep(dist.join(improved.withColumnRenamed("d", "nd"), ["s", "v"], "full_outer")
+                               .select("s", "v", F.coalesce("nd", "d").alias("d")))
+            frontier = improved
+        else:
+            raise IterationLimitError("shortest distances did not settle")
+        dist = dist.checkpoint(eager=True)
+        du = dist.select("s", F.col("v").alias("u"), F.col("d").alias("du"))
+        dv = dist.select("s", F.col("v").alias("w"), F.col("d").alias("dw"))
+        dag = (du.join(adj, du.u == adj.src).select("s", "u", F.col("dst").alias("w"), (F.col("du") + F.col("len"))
+                                                                                       .alias("reach"))
+               .join(dv, ["s", "w"]).where(F.col("reach") == F.col("dw")).select("s", "u", "w"))
+        dag = dag.checkpoint(eager=True)
+        start = dist.select("s", "v", F.when(F.col("s") == F.col("v"), F.lit(1.0)).otherwise(F.lit(0.0))
+                            .alias("sigma"))
+        sigma = rounds.keep(start)
+        depth = 0
+        for _ in range(max_rounds):
+            pushed = (sigma.join(dag.withColumnRenamed("u", "v"), ["s", "v"])
+                      .groupBy("s", F.col("w").alias("v")).agg(F.sum("sigma").alias("_in")))
+            new = (start.join(pushed, ["s", "v"], "left")
+                   .select("s", "v", (F.col("sigma") + F.coalesce("_in", F.lit(0.0))).alias("sigma"))
+                   .join(sigma.withColumnRenamed("sigma", "_old"), ["s", "v"]))
+            new = rounds.keep(new)
+            changed = new.where(F.col("sigma") != F.col("_old")).limit(1).count()
+            sigma = new.drop("_old")
+            depth += 1
+            if changed == 0:
+                break
+        sig_u = sigma.select("s", F.col("v").alias("u"), F.col("sigma").alias("su"))
+        sig_w = sigma.select("s", F.col("v").alias("w"), F.col("sigma").alias("sw"))
+        coef = (dag.join(sig_u, ["s", "u"]).join(sig_w, ["s", "w"])
+                .select("s", "u", "w", (F.col("su") / F.col("sw")).alias("c")).checkpoint(eager=True))
+        delta = rounds.keep(dist.select("s", "v", F.lit(0.0).alias("delta")))
+        for _ in range(depth + 1):
+            back = (coef.join(delta.select("s", F.col("v").alias("w"), "delta"), ["s", "w"])
+                    .groupBy("s", F.col("u").alias("v")).agg(F.sum(F.col("c") * (F.lit(1.0) + F.col("delta")))
+                                                            .alias("delta")))
+            delta = rounds.keep(dist.select("s", "v").join(back, ["s", "v"], "left")
+                                .select("s", "v", F.coalesce("delta", F.lit(0.0)).alias("delta")))
+        scale = 1.0 / ((n - 1) * (n - 2))
+        if halve:
+            scale *= 0.5
+        if k < n:
+            scale *= n / k
+        sums = delta.where(F.col("s") != F.col("v")).groupBy(F.col("v").alias("segment_id")).agg(
+            F.sum("delta").alias("_b"))
+        result = ids.join(sums, "segment_id", "left").select(
+            "segment_id", (F.coalesce("_b", F.lit(0.0)) * F.lit(scale)).alias("betweenness_centrality"))
+        return result.checkpoint(eager=True)
+    finally:
+        rounds.release()
+        adj.unpersist()
+        sources.unpersist()
+
+
+NODE_FEATURE_COLUMNS = ["segment_id", "segment_lat", "segment_lon", "incident_density", "severity_density", "degree",
+                        "degree_centrality", "weighted_degree", "pagerank", "betweenness_centrality",
+                        "clustering_coefficient"]
+
+
+def node_features(vertices: DataFrame, und: DataFrame, cfg: GraphConfig = GraphConfig()) -> DataFrame:
+    """Vertex table left-joined with degree, PageRank, betweenness and clustering; gaps become 0."""
+    ids = vertices.select("segment_id")
+    deg = degree_metrics(ids, und)
+    pr = pagerank(ids, und, cfg)
+    bc = betweenness(ids, und, cfg)
+    cl = clustering(ids, und).select("segment_id", "clustering_coefficient")
+    out = vertices.join(deg, "segment_id", "left").join(pr, "segment_id", "left").join(bc, "segment_id", "left") \
+        .join(cl, "segment_id", "left")
+    return out.fillna(0, subset=["degree"]).fillna(
+        0.0, subset=["degree_centrality", "weighted_degree", "pagerank", "betweenness_centrality",
+                     "clustering_coefficient"]).select(*NODE_FEATURE_COLUMNS)

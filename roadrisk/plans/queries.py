@@ -119,3 +119,221 @@ def sample_weights(spark: SparkSession, base_dir: str) -> DataFrame:
     rows = stages.train_rows(spark, base_dir)
     return class_balance_weights(rows).select("segment_id", "window_start", "target_has_incident_next",
                                               "target_high_risk_next", "weight")
+
+
+# ---------------------------------------------------------------- segment graph
+
+def _graph(spark: SparkSession, base_dir: str):
+    from roadrisk.operators import graph as g
+    vertices = g.segment_vertices(stages.train_rows(spark, base_dir)).checkpoint(eager=True)
+    directed = g.knn_edges(vertices)
+    und = g.undirected_edges(directed).checkpoint(eager=True)
+    return vertices, directed, und
+
+
+def segment_knn_edges(spark: SparkSession, base_dir: str) -> DataFrame:
+    from roadrisk.operators import graph as g
+    vertices = g.segment_vertices(stages.train_rows(spark, base_dir))
+    return g.knn_edges(vertices).select("src", "dst", "distance_km", "weight")
+
+
+def segment_pagerank(spark: SparkSession, base_dir: str) -> DataFrame:
+    from roadrisk.operators import graph as g
+    vertices, _, und = _graph(spark, base_dir)
+    return g.pagerank(vertices.select("segment_id"), und)
+
+
+def segment_betweenness(spark: SparkSession, base_dir: str) -> DataFrame:
+    from roadrisk.operators import graph as g
+    vertices, _, und = _graph(spark, base_dir)
+    return g.betweenness(vertices.select("segment_id"), und)
+
+
+def segment_clustering(spark: SparkSession, base_dir: str) -> DataFrame:
+    from roadrisk.operators import graph as g
+    vertices, _, und = _graph(spark, base_dir)
+    return g.clustering(vertices.select("segment_id"), und)
+
+
+def segment_core_number(spark: SparkSession, base_dir: str) -> DataFrame:
+    from roadrisk.operators import graph as g
+    vertices, _, und = _graph(spark, base_dir)
+    return g.core_number(vertices.select("segment_id"), und)
+
+
+def top_central_segments(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten segments with the highest PageRank; values equal to 9 decimals tie, broken by id."""
+    pr = segment_pagerank(spark, base_dir)
+    order = [F.desc(F.round("pagerank", 9)), F.asc("segment_id")]
+    top = pr.orderBy(*order).limit(10)
+    return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int")).select(
+        "rank", "segment_id", "pagerank")
+
+
+def build_segment_graph_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Graph features of training segments, written as keyed JSON with the edge list."""
+    from roadrisk.plans.graph_job import graph_job
+    out = run_folder(spark, "graph")
+    return graph_job(stages.train_rows(spark, base_dir, with_feeds=True), out)
+
+
+# ---------------------------------------------------------------- severity model
+
+def train_severity_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Train (once per session and input) and list the model's ordered input features with importances."""
+    from roadrisk.ml.severity import importances
+    from roadrisk.plans.model_stage import trained_model
+    t = trained_model(spark, base_dir)
+    rows = [(i, name, imp) for i, (name, imp) in enumerate(importances(t.model, t.features))]
+    return spark.createDataFrame(rows, "position int, feature string, importance double")
+
+
+def evaluate_severity_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    from roadrisk.ml.severity import regression_and_threshold_metrics
+    from roadrisk.plans.model_stage import scored_windows
+    return regression_and_threshold_metrics(scored_windows(spark, base_dir))
+
+
+def score_windows(spark: SparkSession, base_dir: str) -> DataFrame:
+    from roadrisk.plans.model_stage import scored_windows
+    return scored_windows(spark, base_dir).select("split", "segment_id", "window_start", "prediction",
+                                                  "target_severity_next")
+
+
+def feature_importance_top20(spark: SparkSession, base_dir: str) -> DataFrame:
+    from roadrisk.ml.severity import importances
+    from roadrisk.plans.model_stage import trained_model
+    t = trained_model(spark, base_dir)
+    ranked = sorted(importances(t.model, t.features), key=lambda kv: (-kv[1], kv[0]))[:20]
+    return spark.createDataFrame([(i + 1, f, v) for i, (f, v) in enumerate(ranked)],
+                                 "rank int, feature string, importance double")
+
+
+def _test_top_k(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+    from roadrisk.plans.model_stage import scored_windows
+    test = scored_windows(spark, base_dir, ("test",))
+    rank = F.row_number().over(Window.partitionBy("window_start").orderBy(F.desc("prediction"), F.asc("segment_id")))
+    return test.withColumn("rank", rank.cast("int")).where(F.col("rank") <= k)
+
+
+def top_hotspots(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per test window, the ten segments with the highest predicted next-window severity."""
+    return _test_top_k(spark, base_dir).select("window_start", "rank", "segment_id", "prediction")
+
+
+def hotspot_precision_at_k(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+    """Per test window: high-risk rows among the top k, over k (precision) and over all high-risk rows (recall)."""
+    from roadrisk.plans.model_stage import scored_windows
+    test = scored_windows(spark, base_dir, ("test",))
+    top = _test_top_k(spark, base_dir, k).groupBy("window_start").agg(
+        F.count_if(F.col("target_high_risk_next") == 1).alias("hits"))
+    pos = test.groupBy("window_start").agg(F.count_if(F.col("target_high_risk_next") == 1).alias("positives"))
+    out = pos.join(top, "window_start", "left").withColumn("hits", F.coalesce("hits", F.lit(0)).cast("bigint"))
+    return out.select("window_start", "hits", F.col("positives").cast("bigint").alias("positives"),
+                      (F.col("hits") / F.lit(float(k))).alias("precision_at_k"),
+                      F.when(F.col("positives") > 0, F.col("hits") / F.col("positives")).otherwise(F.lit(0.0))
+                      .alias("recall_at_k"))
+
+
+# ---------------------------------------------------------------- incident-level features
+
+def _inc():
+    from roadrisk.operators import incidents
+    return incidents
+
+
+def filter_incidents(spark: SparkSession, base_dir: str, start_date: str | None = "2025-01-01 00:00:00",
+                     end_date: str | None = "2025-06-30 23:59:59",
+                     issues: list[str] | None = ("CRASH", "COLLISION", "STALL"),
+                     box: tuple[float, float, float, float] | None = (30.20, 30.45, -97.90, -97.60)) -> DataFrame:
+    from roadrisk.operators.selection import select_incidents
+    out = select_incidents(stages.clean(spark, base_dir), start_date, end_date, issues, box)
+    return out.select("split", "traffic_report_id", "published_date", "issue_reported", "latitude", "longitude",
+                      "severity")
+
+
+def issue_category(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _inc().issue_categories(stages.clean(spark, base_dir))
+
+
+def severity_ordinal(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _inc().severity_levels(stages.clean(spark, base_dir))
+
+
+def incident_time_parts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _inc().time_parts(stages.clean(spark, base_dir))
+
+
+def cyclic_time_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _inc().cyclic_time(stages.clean(spark, base_dir))
+
+
+def daypart_flags(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _inc().daypart_flags(stages.clean(spark, base_dir))
+
+
+def incident_duration(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _inc().incident_duration(stages.clean(spark, base_dir))
+
+
+def grid_cells(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _inc().grid_cells(stages.clean(spark, base_dir))
+
+
+def spatial_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _inc().spatial_features(stages.clean(spark, base_dir))
+
+
+def season_week(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _inc().season_week(stages.clean(spark, base_dir))
+
+
+def cell_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _inc().cell_history(stages.clean(spark, base_dir))
+
+
+def interaction_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _inc().interaction_features(stages.clean(spark, base_dir))
+
+
+def grid_risk(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _inc().grid_risk(stages.clean(spark, base_dir))
+
+
+def high_risk_label(spark: SparkSession, base_dir: str) -> DataFrame:
+    inc = _inc()
+    return inc.high_risk_label(inc.cell_history(stages.clean(spark, base_dir)))
+
+
+def _weather(spark: SparkSession, base_dir: str) -> DataFrame:
+    return feed_ops.weather_feed(read_table(spark, base_dir, "weather_observations"))
+
+
+def join_incident_weather(spark: SparkSession, base_dir: str) -> DataFrame:
+    inc = _inc()
+    return inc.join_incident_weather(stages.clean(spark, base_dir), _weather(spark, base_dir)).select(
+        "split", "traffic_report_id", "window_start", "temperature_c", "humidity_pct", "visibility_m",
+        "wind_speed_kmh", "precipitation_mm")
+
+
+def weather_risk_factor(spark: SparkSession, base_dir: str) -> DataFrame:
+    inc = _inc()
+    joined = inc.with_incident_weather(stages.clean(spark, base_dir), _weather(spark, base_dir))
+    return inc.weather_risk_factor(joined).select("split", "traffic_report_id", "is_rain", "is_low_visibility",
+                                                  "is_extreme_temp", "weather_risk")
+
+
+def incident_training_set(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _inc().incident_training_set(stages.clean(spark, base_dir), _weather(spark, base_dir))
+
+
+def nearby_incident_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _inc().nearby_pairs(stages.clean(spark, base_dir))
+
+
+def weather_condition(spark: SparkSession, base_dir: str) -> DataFrame:
+    from roadrisk.functions.weather import driving_condition
+    flat = flatten_observations(read_table(spark, base_dir, "weather_observations"))
+    cond, mult = driving_condition(F.col("temperature_c"), F.col("dewpoint_c"), F.col("humidity_pct"),
+                                   F.col("precip_last_hour_mm"), F.col("visibility_m"))
+    return flat.select("observation_id", cond.alias("condition"), mult.alias("risk_multiplier"))
