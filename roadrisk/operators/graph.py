@@ -31,37 +31,7 @@ from pyspark.sql import Window
 
 from roadrisk.config import EARTH_RADIUS_KM, GraphConfig, StudyArea
 from roadrisk.functions.geo import haversine_km
-from roadrisk.session import checkpoint_root
-
-
-class IterationLimitError(RuntimeError):
-    """An iterative algorithm hit its round cap before converging."""
-
-
-class _Rounds:
-    """Holds the state of a driver loop: persists each round and checkpoints every few rounds."""
-
-    def __init__(self, spark, every: int = 5):
-        checkpoint_root(spark)
-        self.every = every
-        self.count = 0
-        self._held: list = []
-
-    def keep(self, df):
-        self.count += 1
-        if self.count % self.every == 0:
-            df = df.checkpoint(eager=True)
-        else:
-            df = df.persist(StorageLevel.MEMORY_AND_DISK)
-        self._held.append(df)
-        if len(self._held) > 3:
-            self._held.pop(0).unpersist()
-        return df
-
-    def release(self):
-        for df in self._held:
-            df.unpersist()
-        self._held = []
+from roadrisk.operators.iterate import IterationLimitError, Rounds as _Rounds
 
 
 def cell_sizes(cfg: GraphConfig = GraphConfig(), area: StudyArea = StudyArea()) -> tuple[float, float]:

@@ -337,3 +337,105 @@ def weather_condition(spark: SparkSession, base_dir: str) -> DataFrame:
     cond, mult = driving_condition(F.col("temperature_c"), F.col("dewpoint_c"), F.col("humidity_pct"),
                                    F.col("precip_last_hour_mm"), F.col("visibility_m"))
     return flat.select("observation_id", cond.alias("condition"), mult.alias("risk_multiplier"))
+
+
+# ---------------------------------------------------------------- profiles and summaries
+
+def _prof():
+    from roadrisk.operators import profiling
+    return profiling
+
+
+def issue_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _prof().issue_distribution(stages.raw_reports(spark, base_dir))
+
+
+def hourly_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _prof().hourly_distribution(stages.raw_reports(spark, base_dir))
+
+
+def geo_bounds(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _prof().geo_bounds(stages.raw_reports(spark, base_dir))
+
+
+def field_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _prof().field_profile(stages.raw_reports(spark, base_dir))
+
+
+def dataset_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _prof().dataset_stats(stages.split_reports(spark, base_dir))
+
+
+def data_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _prof().data_summary(stages.clean(spark, base_dir))
+
+
+def recent_activity(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _prof().recent_activity(stages.clean(spark, base_dir))
+
+
+def latest_incidents(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _prof().latest_incidents(stages.clean(spark, base_dir))
+
+
+def hour_heatmap(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _prof().hour_heatmap(stages.clean(spark, base_dir))
+
+
+def cell_time_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _prof().cell_time_profile(stages.clean(spark, base_dir))
+
+
+# ---------------------------------------------------------------- coverage and lattice routes
+
+def nearest_unit(spark: SparkSession, base_dir: str) -> DataFrame:
+    from roadrisk.operators.coverage import nearest_unit as nearest
+    return nearest(grid_risk(spark, base_dir), read_table(spark, base_dir, "response_units"))
+
+
+def coverage_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
+    from roadrisk.operators.coverage import coverage_metrics as metrics
+    return metrics(nearest_unit(spark, base_dir))
+
+
+def unit_risk_levels(spark: SparkSession, base_dir: str) -> DataFrame:
+    from roadrisk.operators.coverage import unit_risk_levels as levels
+    return levels(grid_risk(spark, base_dir), read_table(spark, base_dir, "response_units"))
+
+
+def stage_units(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Twelve units placed by weighted k-median over cells at or above the median severity risk."""
+    from roadrisk.operators.coverage import stage_units as stage
+    cells = grid_risk(spark, base_dir)
+    median = cells.agg(F.percentile("severity_risk", 0.5).alias("_m"))
+    locs = cells.crossJoin(F.broadcast(median)).where(F.col("severity_risk") >= F.col("_m")).select(
+        F.col("center_lat").alias("lat"), F.col("center_lon").alias("lon"), F.col("severity_risk").alias("weight"))
+    return stage(locs)
+
+
+def snap_units_to_grid(spark: SparkSession, base_dir: str) -> DataFrame:
+    from roadrisk.operators.lattice import snap_to_lattice
+    return snap_to_lattice(read_table(spark, base_dir, "response_units")).select("unit_id", "grid_row", "grid_col",
+                                                                                  "node")
+
+
+def risk_weighted_grid_edges(spark: SparkSession, base_dir: str) -> DataFrame:
+    from roadrisk.operators.lattice import lattice_edges, risk_weighted_edges
+    return risk_weighted_edges(lattice_edges(spark), grid_risk(spark, base_dir))
+
+
+def unit_to_hotspot_paths(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+    """Cheapest risk-weighted lattice route from each in-service unit to each of the k riskiest cells."""
+    from roadrisk.operators.lattice import cheapest_routes, lattice_edges, risk_weighted_edges, snap_to_lattice, \
+        trace_paths
+    cells = grid_risk(spark, base_dir).checkpoint(eager=True)
+    edges = risk_weighted_edges(lattice_edges(spark), cells)
+    units = snap_to_lattice(read_table(spark, base_dir, "response_units")).where(
+        F.coalesce(F.col("in_service"), F.lit(False)) & F.col("node").isNotNull()).select("unit_id", "node")
+    targets = cells.orderBy(F.desc("severity_risk"), F.asc("cell_id")).limit(k).select(
+        F.col("cell_id").alias("target"))
+    routes = cheapest_routes(units.select(F.col("node").alias("origin")), edges)
+    pairs = units.select(F.col("node").alias("origin")).distinct().crossJoin(F.broadcast(targets))
+    paths = trace_paths(routes, pairs)
+    return units.join(paths, units.node == paths.origin).select(
+        "unit_id", F.col("target").cast("int").alias("target_cell"), "cost", "path")
