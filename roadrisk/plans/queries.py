@@ -439,3 +439,137 @@ def unit_to_hotspot_paths(spark: SparkSession, base_dir: str, k: int = 10) -> Da
     paths = trace_paths(routes, pairs)
     return units.join(paths, units.node == paths.origin).select(
         "unit_id", F.col("target").cast("int").alias("target_cell"), "cost", "path")
+
+
+# ---------------------------------------------------------------- other models
+
+def train_high_risk_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
+    from roadrisk.ml.classifier import train_high_risk_classifier as fit
+    data = incident_training_set(spark, base_dir).checkpoint(eager=True)
+    return fit(data, run_folder(spark, "classifier"))
+
+
+def train_cell_count_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    from roadrisk.ml.classifier import train_cell_count_model as fit
+    profile = cell_time_profile(spark, base_dir).checkpoint(eager=True)
+    return fit(profile, run_folder(spark, "cell-count"))
+
+
+# ---------------------------------------------------------------- approximate summaries
+
+def _segmented_clean(spark: SparkSession, base_dir: str) -> DataFrame:
+    from roadrisk.operators.windows import with_segment
+    return with_segment(stages.clean(spark, base_dir))
+
+
+def approx_distinct_segments_per_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    from roadrisk.operators.approx import distinct_per_day
+    return distinct_per_day(_segmented_clean(spark, base_dir))
+
+
+def approx_duration_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    from roadrisk.functions.scoring import coarse_category
+    from roadrisk.functions.timeparts import minutes_between
+    from roadrisk.operators.approx import quantiles_per_group
+    clean = stages.clean(spark, base_dir)
+    m = minutes_between(F.col("published_date"), F.col("traffic_report_status_date_time"))
+    rows = clean.select(coarse_category(F.col("issue_reported")).alias("category"),
+                        F.when(m > 480.0, F.lit(480.0)).otherwise(m).alias("duration_minutes"))
+    return quantiles_per_group(rows, "category", "duration_minutes")
+
+
+def frequent_segments_approx(spark: SparkSession, base_dir: str) -> DataFrame:
+    from roadrisk.operators.approx import frequent_items
+    return frequent_items(_segmented_clean(spark, base_dir), "segment_id")
+
+
+# ---------------------------------------------------------------- landing, exports, current state
+
+def land_feed_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Land page files into raw rows (written as a table) and quarantine unparseable pages."""
+    from roadrisk.sources.feed_pages import land_pages
+    out = run_folder(spark, "landing")
+    rows, bad = land_pages(read_table(spark, base_dir, "feed_pages"))
+    rows.write.mode("overwrite").parquet(f"{out}/raw_reports")
+    bad.write.mode("overwrite").parquet(f"{out}/quarantine")
+    return spark.read.parquet(f"{out}/raw_reports")
+
+
+def export_incidents_csv(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Clean incidents written as CSV with a header and read back with the clean schema."""
+    from pyspark.sql import types as T
+
+    from roadrisk.operators.cleaning import CLEAN_SCHEMA
+    from roadrisk.sources.sinks import read_csv_table, write_table
+    out = run_folder(spark, "csv")
+    clean = stages.clean(spark, base_dir).drop("ingest_seq")
+    write_table(clean, out, "csv")
+    schema = T.StructType([T.StructField(f.name, T.StringType() if f.name == "location" else f.dataType)
+                           for f in CLEAN_SCHEMA.fields if f.name != "ingest_seq"])
+    return read_csv_table(spark, out, schema)
+
+
+def export_incidents_json_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each split of clean incidents written as JSON records in its own folder and read back."""
+    from roadrisk.operators.cleaning import CLEAN_SCHEMA
+    from roadrisk.sources.sinks import read_json_table, write_table
+    out = run_folder(spark, "json")
+    clean = stages.clean(spark, base_dir)
+    write_table(clean, out, "json", partition_by=["split"])
+    back = read_json_table(spark, out, CLEAN_SCHEMA)
+    return back.select("split", "traffic_report_id", "published_date", "issue_reported", "location", "latitude",
+                       "longitude", "address", "severity")
+
+
+def upsert_report_status(spark: SparkSession, base_dir: str, batches: int = 4) -> DataFrame:
+    """Merge the reports in ingest_seq-ordered batches into the current-state table; return the final state."""
+    from roadrisk.operators.upsert import merge_batch
+    raw = stages.raw_reports(spark, base_dir)
+    lo, hi = raw.agg(F.min("ingest_seq"), F.max("ingest_seq")).first()
+    out = run_folder(spark, "current")
+    state = None
+    if lo is None:
+        return merge_batch(spark, out, raw, 0)
+    width = (hi - lo) // batches + 1
+    for i in range(batches):
+        part = raw.where((F.col("ingest_seq") >= lo + i * width) & (F.col("ingest_seq") < lo + (i + 1) * width))
+        state = merge_batch(spark, out, part, i)
+    return state
+
+
+# ---------------------------------------------------------------- streaming
+
+def _stream_paths(spark: SparkSession, name: str) -> tuple[str, str]:
+    root = run_folder(spark, name)
+    return f"{root}/out", f"{root}/checkpoint"
+
+
+def stream_dedup_reports(spark: SparkSession, base_dir: str) -> DataFrame:
+    from roadrisk.sources.tables import table_path
+    from roadrisk.streaming.jobs import DEDUP_COLUMNS, dedup_reports_stream
+    out, ck = _stream_paths(spark, "stream-dedup")
+    return dedup_reports_stream(spark, table_path(base_dir, "incident_reports"), out, ck).select(*DEDUP_COLUMNS)
+
+
+def stream_incident_weather(spark: SparkSession, base_dir: str) -> DataFrame:
+    from roadrisk.sources.tables import table_path
+    from roadrisk.streaming.jobs import incident_weather_stream
+    out, ck = _stream_paths(spark, "stream-weather")
+    return incident_weather_stream(spark, table_path(base_dir, "incident_reports"), _weather(spark, base_dir), out,
+                                   ck)
+
+
+def stream_feed_page_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+    from roadrisk.sources.tables import table_path
+    from roadrisk.streaming.jobs import feed_page_stream
+    out, ck = _stream_paths(spark, "stream-pages")
+    rows = feed_page_stream(spark, table_path(base_dir, "feed_pages"), out, ck)
+    return rows.select("ingest_seq", "page_id", "position", "traffic_report_id", "published_date", "issue_reported",
+                       "address")
+
+
+def stream_segment_window_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    from roadrisk.sources.tables import table_path
+    from roadrisk.streaming.jobs import segment_window_counts_stream
+    out, ck = _stream_paths(spark, "stream-windows")
+    return segment_window_counts_stream(spark, table_path(base_dir, "incident_reports"), out, ck)
