@@ -97,6 +97,8 @@ def add_history(windows: DataFrame, cfg: WindowConfig = WindowConfig(), group_co
     segment's rows up to t; terms older than :func:`ema_terms` rows are below
     double precision and are folded from a bounded frame.
     """
+    if "_severity_sum_dec" not in windows.columns:
+        windows = windows.withColumn("_severity_sum_dec", F.col("severity_sum").cast(_SEV_DEC))
     w = Window.partitionBy(*group_cols, "segment_id").orderBy("window_start")
     cols = {}
     for n in cfg.rolling_sizes:
