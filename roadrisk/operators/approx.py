@@ -10,10 +10,18 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def distinct_per_day(rows: DataFrame, key: str = "segment_id", rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct ``key`` values per publish day."""
+def distinct_per_day(rows: DataFrame, key: str = "segment_id", lg_config_k: int = 14) -> DataFrame:
+    """HyperLogLog estimate of distinct ``key`` values per publish day.
+
+    Uses the DataSketches HLL sketch: small days are counted exactly in its
+    list and set modes, large ones within about 1 % (lgConfigK 14), with a
+    fixed few kilobytes per group. The sketches merge, so per-day sketches
+    can also be rolled up to weeks or months without rescanning.
+    """
+    # The sketch skips empty strings, so every value gets a one-character prefix (an injective mapping).
+    sketch = F.hll_sketch_agg(F.concat(F.lit("#"), F.col(key)), lg_config_k)
     return rows.groupBy(F.to_date("published_date").alias("day")).agg(
-        F.approx_count_distinct(key, rsd).cast("bigint").alias("distinct_segments"))
+        F.hll_sketch_estimate(sketch).cast("bigint").alias("distinct_segments"))
 
 
 def quantiles_per_group(rows: DataFrame, group: str, value: str, accuracy: int = 10000) -> DataFrame:
