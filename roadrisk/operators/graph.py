@@ -313,12 +313,17 @@ NODE_FEATURE_COLUMNS = ["segment_id", "segment_lat", "segment_lon", "incident_de
                         "clustering_coefficient"]
 
 
-def node_features(vertices: DataFrame, und: DataFrame, cfg: GraphConfig = GraphConfig()) -> DataFrame:
-    """Vertex table left-joined with degree, PageRank, betweenness and clustering; gaps become 0."""
+def node_features(vertices: DataFrame, und: DataFrame, cfg: GraphConfig = GraphConfig(),
+                  halve_betweenness: bool = False) -> DataFrame:
+    """Vertex table left-joined with degree, PageRank, betweenness and clustering; gaps become 0.
+
+    Betweenness here uses the common normalisation 1 / ((n-1)(n-2)) over
+    ordered source-target pairs (a path centre of three vertices scores 1).
+    """
     ids = vertices.select("segment_id")
     deg = degree_metrics(ids, und)
     pr = pagerank(ids, und, cfg)
-    bc = betweenness(ids, und, cfg)
+    bc = betweenness(ids, und, cfg, halve=halve_betweenness)
     cl = clustering(ids, und).select("segment_id", "clustering_coefficient")
     out = vertices.join(deg, "segment_id", "left").join(pr, "segment_id", "left").join(bc, "segment_id", "left") \
         .join(cl, "segment_id", "left")
