@@ -63,7 +63,7 @@ def frequent_items(rows: DataFrame, key: str, support: float = 0.01, error: floa
                            T.StructField("rows", T.LongType())])
     summaries = rows.select(F.col(key).alias("key")).mapInPandas(misra_gries, schema)
     summaries = summaries.persist()
-    total = summaries.agg(F.sum("rows").alias("_n"))
+    total = summaries.agg(F.sum("rows")).scalar()
     merged = summaries.where(F.col("rows") == 0).groupBy("key").agg(F.sum("estimate").alias("estimate"))
-    out = merged.crossJoin(F.broadcast(total)).where(F.col("estimate") >= F.lit(support - error) * F.col("_n"))
+    out = merged.where(F.col("estimate") >= F.lit(support - error) * total)
     return out.select(F.col("key").alias(key), F.col("estimate").cast("bigint").alias("estimated_count"))

@@ -85,13 +85,14 @@ def coverage_metrics(nearest: DataFrame, minutes_per_degree: float = 200.0, q: f
     """Response-time summary of locations: mean, max, share under 10 and 15 minutes, risk-weighted and high-risk means."""
     m = F.col("distance_deg") * F.lit(minutes_per_degree)
     rows = nearest.select(m.alias("minutes"), "risk")
-    p = rows.agg(F.percentile("risk", q).alias("_p"))
-    return rows.crossJoin(F.broadcast(p)).agg(
+    p = rows.agg(F.percentile("risk", q)).scalar()
+    rows = rows.withColumn("_high", F.col("risk") > p)
+    return rows.agg(
         F.avg("minutes").alias("mean_minutes"), F.max("minutes").alias("max_minutes"),
         (F.lit(100.0) * F.avg((F.col("minutes") < 10).cast("double"))).alias("pct_under_10"),
         (F.lit(100.0) * F.avg((F.col("minutes") < 15).cast("double"))).alias("pct_under_15"),
         (F.sum(F.col("risk") * F.col("minutes")) / F.sum("risk")).alias("risk_weighted_minutes"),
-        F.avg(F.when(F.col("risk") > F.col("_p"), F.col("minutes"))).alias("high_risk_mean_minutes"))
+        F.avg(F.when(F.col("_high"), F.col("minutes"))).alias("high_risk_mean_minutes"))
 
 
 def unit_risk_levels(locations: DataFrame, units: DataFrame, radius: float = 0.03) -> DataFrame:

@@ -91,11 +91,10 @@ def both_directions(und: DataFrame, value: str = "weight") -> DataFrame:
 
 def degree_metrics(ids: DataFrame, und: DataFrame) -> DataFrame:
     """Degree, degree centrality degree/(n-1) and the sum of incident edge weights; isolated vertices get 0."""
-    n = F.col("_n")
     per = both_directions(und).groupBy(F.col("src").alias("segment_id")).agg(
         F.count(F.lit(1)).alias("degree"), F.sum("weight").alias("weighted_degree"))
-    count = ids.agg(F.count(F.lit(1)).alias("_n"))
-    out = ids.join(per, "segment_id", "left").crossJoin(F.broadcast(count))
+    n = ids.agg(F.count(F.lit(1))).scalar()
+    out = ids.join(per, "segment_id", "left")
     return out.select(
         "segment_id",
         F.coalesce("degree", F.lit(0)).cast("bigint").alias("degree"),
@@ -158,8 +157,8 @@ def clustering(ids: DataFrame, und: DataFrame) -> DataFrame:
     value to its three corners.
     """
     deg = both_directions(und).groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("d"))
-    maxw = und.agg(F.max("weight").alias("_maxw"))
-    e = (und.crossJoin(F.broadcast(maxw)).select("u", "v", (F.col("weight") / F.col("_maxw")).alias("w"))
+    maxw = und.agg(F.max("weight")).scalar()
+    e = (und.select("u", "v", (F.col("weight") / maxw).alias("w"))
          .join(deg.select(F.col("id").alias("u"), F.col("d").alias("du")), "u")
          .join(deg.select(F.col("id").alias("v"), F.col("d").alias("dv")), "v"))
     lower_u = (F.col("du") < F.col("dv")) | ((F.col("du") == F.col("dv")) & (F.col("u") < F.col("v")))
@@ -168,8 +167,7 @@ def clustering(ids: DataFrame, und: DataFrame) -> DataFrame:
     x = oriented.select("a", F.col("b").alias("b"), F.col("w").alias("w_ab"))
     y = oriented.select("a", F.col("b").alias("c"), F.col("w").alias("w_ac"))
     wedges = x.join(y, "a").where(F.col("b") < F.col("c"))
-    closing = und.crossJoin(F.broadcast(maxw)).select(F.col("u").alias("b"), F.col("v").alias("c"),
-                                                      (F.col("weight") / F.col("_maxw")).alias("w_bc"))
+    closing = und.select(F.col("u").alias("b"), F.col("v").alias("c"), (F.col("weight") / maxw).alias("w_bc"))
     closing = closing.unionByName(closing.select(F.col("c").alias("b"), F.col("b").alias("c"), "w_bc"))
     tri = wedges.join(closing, ["b", "c"]).select(
         "a", "b", "c", F.cbrt(F.col("w_ab") * F.col("w_ac") * F.col("w_bc")).alias("t"))

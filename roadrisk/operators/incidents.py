@@ -111,9 +111,8 @@ def _cells_and_levels(clean: DataFrame, lattice: Lattice) -> DataFrame:
 def _cell_stats(rows: DataFrame) -> DataFrame:
     per_cell = (rows.where(F.col("cell_id").isNotNull()).groupBy("cell_id")
                 .agg(F.count(F.lit(1)).alias("cell_count"), F.avg("severity_level").alias("cell_severity")))
-    busiest = per_cell.agg(F.max("cell_count").alias("_max"))
-    return per_cell.crossJoin(busiest).withColumn(
-        "historical_risk", F.col("cell_count") / F.col("_max")).drop("_max")
+    busiest = per_cell.agg(F.max("cell_count")).scalar()
+    return per_cell.withColumn("historical_risk", F.col("cell_count") / busiest)
 
 
 def with_cell_history(clean: DataFrame, lattice: Lattice = Lattice()) -> DataFrame:
@@ -136,9 +135,9 @@ def grid_risk(clean: DataFrame, lattice: Lattice = Lattice()) -> DataFrame:
     rows = _cells_and_levels(clean, lattice).where(F.col("cell_id").isNotNull())
     per_cell = rows.groupBy("cell_id").agg(F.count(F.lit(1)).alias("incidents"),
                                            F.avg("severity_level").alias("mean_severity_level"))
-    busiest = per_cell.agg(F.max("incidents").alias("_max"))
+    busiest = per_cell.agg(F.max("incidents")).scalar()
     lat_c, lon_c = cell_center(F.col("cell_id"), lattice)
-    out = per_cell.crossJoin(busiest).withColumn("risk", F.col("incidents") / F.col("_max"))
+    out = per_cell.withColumn("risk", F.col("incidents") / busiest)
     return out.select("cell_id", lat_c.alias("center_lat"), lon_c.alias("center_lon"), "incidents",
                       "mean_severity_level", "risk",
                       (F.col("risk") * F.col("mean_severity_level") / F.lit(5.0)).alias("severity_risk"))
@@ -153,17 +152,15 @@ def exact_percentile_from_counts(values: DataFrame, value_col: str, count_col: s
     w = Window.orderBy(value_col)
     cum = values.withColumn("_hi", F.sum(count_col).over(w.rowsBetween(Window.unboundedPreceding, 0))) \
         .withColumn("_lo", F.col("_hi") - F.col(count_col))
-    n = values.agg(F.sum(count_col).alias("_n"))
-    pos = cum.crossJoin(n).withColumn("_pos", F.lit(q) * (F.col("_n") - 1))
-    # Order statistics floor(pos) and floor(pos) + 1, each located by its cumulative range.
-    lo_idx = F.floor(F.col("_pos"))
-    pick = pos.select(value_col, "_lo", "_hi", "_pos", lo_idx.alias("_i"), F.col("_n"))
-    a = pick.where((F.col("_i") >= F.col("_lo")) & (F.col("_i") < F.col("_hi"))).select(
-        F.col(value_col).alias("_a"), "_pos", "_i", "_n")
-    b = pick.where((F.least(F.col("_i") + 1, F.col("_n") - 1) >= F.col("_lo")) &
-                   (F.least(F.col("_i") + 1, F.col("_n") - 1) < F.col("_hi"))).select(F.col(value_col).alias("_b"))
-    both = a.crossJoin(b)
-    return both.select((F.col("_a") + (F.col("_pos") - F.col("_i")) * (F.col("_b") - F.col("_a"))).alias("p"))
+    n = values.agg(F.sum(count_col)).scalar()
+    pos = F.lit(q) * (n - 1)
+    located = cum.select(value_col, "_lo", "_hi", pos.alias("_pos"), F.floor(pos).alias("_i"),
+                         F.least(F.floor(pos) + 1, n - 1).alias("_j"))
+    v, i, j = F.col(value_col), F.col("_i"), F.col("_j")
+    # Order statistics i and i + 1, each found by the cumulative range that holds it.
+    a = F.max(F.when((i >= F.col("_lo")) & (i < F.col("_hi")), v))
+    b = F.max(F.when((j >= F.col("_lo")) & (j < F.col("_hi")), v))
+    return located.agg((a + (F.max("_pos") - F.max("_i")) * (b - a)).alias("p"))
 
 
 def _p75(rows: DataFrame, q: float) -> DataFrame:
@@ -179,9 +176,9 @@ def high_risk_label(history: DataFrame, q: float = 0.75) -> DataFrame:
     computed from the (value, count) table of at most one row per cell.
     """
     rows = history.where(F.col("historical_risk").isNotNull())
-    out = rows.crossJoin(F.broadcast(_p75(rows, q)))
-    return out.select(*ID, "historical_risk", "p75",
-                      (F.col("historical_risk") >= F.col("p75")).cast("int").alias("high_risk"))
+    p75 = _p75(rows, q).scalar()
+    return rows.select(*ID, "historical_risk", p75.alias("p75"),
+                       (F.col("historical_risk") >= p75).cast("int").alias("high_risk"))
 
 
 def interaction_columns(area: StudyArea = StudyArea()) -> dict:
@@ -250,7 +247,7 @@ def incident_training_set(clean: DataFrame, weather: DataFrame, area: StudyArea
     """
     rows = with_cell_history(clean).where(F.col("cell_id").isNotNull())
     rows = with_incident_weather(rows, weather)
-    rows = rows.crossJoin(F.broadcast(_p75(rows, q)))
+    rows = rows.withColumn("p75", _p75(rows, q).scalar())
     cols = {**cyclic_columns(), **daypart_columns(), **spatial_columns(area)}
     cols.update({c: F.col(c) for c in ("cell_count", "cell_severity", "historical_risk")})
     cols.update(interaction_columns(area))

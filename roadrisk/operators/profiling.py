@@ -25,11 +25,11 @@ def issue_distribution(raw: DataFrame, k: int = 15) -> DataFrame:
     """The k most frequent raw issue texts (null counted as UNKNOWN), with share of all rows."""
     issue = F.coalesce(F.col("issue_reported"), F.lit("UNKNOWN"))
     counts = raw.groupBy(issue.alias("issue_reported")).agg(F.count(F.lit(1)).alias("incident_count"))
-    total = raw.agg(F.count(F.lit(1)).alias("_total"))
+    total = raw.agg(F.count(F.lit(1))).scalar()
     order = [F.desc("incident_count"), F.asc("issue_reported")]
-    top = counts.orderBy(*order).limit(k).crossJoin(total)
+    top = counts.orderBy(*order).limit(k)
     return _ranked(top, order).select("rank", "issue_reported", "incident_count",
-                                      (F.col("incident_count") / F.col("_total")).alias("share"))
+                                      (F.col("incident_count") / total).alias("share"))
 
 
 def hourly_distribution(raw: DataFrame) -> DataFrame:
@@ -37,12 +37,12 @@ def hourly_distribution(raw: DataFrame) -> DataFrame:
     ts = parse_wall_clock(F.col("published_date"))
     parsed = raw.select(F.hour(ts).alias("hour")).where(F.col("hour").isNotNull())
     counts = parsed.groupBy("hour").agg(F.count(F.lit(1)).alias("incident_count"))
-    total = parsed.agg(F.count(F.lit(1)).alias("_total"))
+    total = parsed.agg(F.count(F.lit(1))).scalar()
     hours = raw.sparkSession.range(24).select(F.col("id").cast("int").alias("hour"))
-    out = hours.join(counts, "hour", "left").crossJoin(total)
+    out = hours.join(counts, "hour", "left")
     n = F.coalesce(F.col("incident_count"), F.lit(0)).cast("bigint")
     return out.select("hour", n.alias("incident_count"),
-                      F.when(F.col("_total") > 0, n / F.col("_total")).otherwise(F.lit(0.0)).alias("share"))
+                      F.when(total > 0, n / total).otherwise(F.lit(0.0)).alias("share"))
 
 
 def geo_bounds(raw: DataFrame) -> DataFrame:
@@ -74,10 +74,9 @@ def dataset_stats(split_raw: DataFrame) -> DataFrame:
     rows = split_raw.select("split", ts.alias("_ts"))
     agg = rows.rollup("split").agg(F.count(F.lit(1)).alias("rows"), F.min("_ts").alias("first_published"),
                                    F.max("_ts").alias("last_published"), F.grouping("split").alias("_g"))
-    total = rows.agg(F.count(F.lit(1)).alias("_total"))
-    out = agg.crossJoin(total)
-    return out.select(F.when(F.col("_g") == 1, F.lit("all")).otherwise(F.col("split")).alias("split"), "rows",
-                      "first_published", "last_published", (F.col("rows") / F.col("_total")).alias("share"))
+    total = rows.agg(F.count(F.lit(1))).scalar()
+    return agg.select(F.when(F.col("_g") == 1, F.lit("all")).otherwise(F.col("split")).alias("split"), "rows",
+                      "first_published", "last_published", (F.col("rows") / total).alias("share"))
 
 
 def data_summary(clean: DataFrame, lattice: Lattice = Lattice()) -> DataFrame:
@@ -88,29 +87,28 @@ def data_summary(clean: DataFrame, lattice: Lattice = Lattice()) -> DataFrame:
         weekday(F.col("published_date")).cast("string").alias("weekday"),
         F.hour("published_date").cast("string").alias("hour"),
         cell_columns(lattice)["cell_id"].cast("string").alias("cell"), "severity", "published_date")
-    rows.createOrReplaceTempView("_summary_rows")
     dims = ["issue", "category", "weekday", "hour", "cell"]
-    name = "CASE " + " ".join(f"WHEN grouping({d}) = 0 THEN '{d}'" for d in dims) + " ELSE 'total' END"
-    value = "COALESCE(" + ", ".join(f"CASE WHEN grouping({d}) = 0 THEN {d} END" for d in dims) + ", 'all')"
-    sets = ", ".join(["()"] + [f"({d})" for d in dims])
-    out = rows.sparkSession.sql(f"""
-        SELECT {name} AS dimension, {value} AS value, count(*) AS incidents,
-               avg(severity) AS mean_severity, min(published_date) AS first_published,
-               max(published_date) AS last_published, grouping_id() AS _gid, cell AS _cell
-        FROM _summary_rows GROUP BY GROUPING SETS ({sets})""")
+    sets = [[]] + [[F.col(d)] for d in dims]
+    grouped = rows.groupingSets(sets, *[F.col(d) for d in dims]).agg(
+        F.count(F.lit(1)).alias("incidents"), F.avg("severity").alias("mean_severity"),
+        F.min("published_date").alias("first_published"), F.max("published_date").alias("last_published"),
+        *[F.grouping(d).alias(f"_g_{d}") for d in dims])
+    name = F.lit("total")
+    value = F.lit("all")
+    for d in reversed(dims):
+        name = F.when(F.col(f"_g_{d}") == 0, F.lit(d)).otherwise(name)
+        value = F.when(F.col(f"_g_{d}") == 0, F.col(d)).otherwise(value)
+    out = grouped.select(name.alias("dimension"), value.alias("value"), "incidents", "mean_severity",
+                         "first_published", "last_published")
     # A null cell id is not a value of the 'cell' dimension.
-    return out.where(~((F.col("dimension") == "cell") & F.col("_cell").isNull())).drop("_gid", "_cell")
+    return out.where(~((F.col("dimension") == "cell") & F.col("value").isNull()))
 
 
 def recent_activity(clean: DataFrame, as_of: str | None = None, hours: int = 24) -> DataFrame:
     """Incidents in the ``hours`` before ``as_of`` (default: the newest publish time), overall and by category."""
-    if as_of is None:
-        bound = clean.agg(F.max("published_date").alias("_as_of"))
-    else:
-        bound = clean.sparkSession.range(1).select(F.lit(as_of).cast("timestamp_ntz").alias("_as_of"))
-    rows = clean.crossJoin(F.broadcast(bound)).where(
-        (F.col("published_date") > F.col("_as_of") - F.expr(f"INTERVAL {int(hours)} HOURS"))
-        & (F.col("published_date") <= F.col("_as_of")))
+    bound = clean.agg(F.max("published_date")).scalar() if as_of is None else F.lit(as_of).cast("timestamp_ntz")
+    rows = clean.where((F.col("published_date") > bound - F.expr(f"INTERVAL {int(hours)} HOURS"))
+                       & (F.col("published_date") <= bound))
     cat = rows.select(coarse_category(F.col("issue_reported")).alias("category"), "severity")
     grouped = cat.rollup("category").agg(F.count(F.lit(1)).alias("incidents"),
                                          F.avg("severity").alias("mean_severity"), F.grouping("category").alias("_g"))

@@ -224,3 +224,220 @@ ORACLE_SQL: dict[str, str] = {
     "incident_duration": INCIDENT_DURATION_SQL,
     "daypart_flags": DAYPART_FLAGS_SQL,
 }
+
+_LEVEL_CASE = """CASE WHEN contains(issue_reported, 'CRASH URGENT') THEN 5 WHEN contains(issue_reported, 'CRASH') THEN 4
+            WHEN contains(issue_reported, 'CRASH SERVICE ROAD') THEN 3 WHEN contains(issue_reported, 'HAZARD IN ROAD') THEN 3
+            WHEN contains(issue_reported, 'STALL') THEN 2 WHEN contains(issue_reported, 'HAZARD ROAD DEBRIS') THEN 2
+            ELSE 1 END"""
+
+_CATEGORY_CASE = """CASE WHEN contains(issue_reported, 'CRASH') THEN 'CRASH' WHEN contains(issue_reported, 'STALL') THEN 'STALL'
+            WHEN contains(issue_reported, 'HAZARD') THEN 'HAZARD' ELSE 'OTHER' END"""
+
+CELLS_CTE = CLEAN_CTE + f""",
+cells AS (
+    SELECT *, CASE WHEN latitude BETWEEN 30.10 AND 30.52 AND longitude BETWEEN -97.95 AND -97.55
+                   THEN CAST(least(41, floor((latitude - 30.10) / 0.01)) * 40
+                             + least(39, floor((longitude + 97.95) / 0.01)) AS INTEGER) END AS cell_id,
+           {_LEVEL_CASE} AS severity_level
+    FROM clean
+),
+cell_stats AS (
+    SELECT cell_id, count(*) AS cell_count, avg(severity_level) AS cell_severity
+    FROM cells WHERE cell_id IS NOT NULL GROUP BY cell_id
+)"""
+
+ISSUE_CATEGORY_SQL = "WITH" + CLEAN_CTE + f"""
+SELECT split, traffic_report_id, issue_reported, {_CATEGORY_CASE} AS category,
+       CASE issue_reported WHEN 'CRASH' THEN 'collision' WHEN 'CRASH URGENT' THEN 'collision_urgent'
+            WHEN 'CRASH SERVICE ROAD' THEN 'collision_service' WHEN 'STALL' THEN 'vehicle_disabled'
+            WHEN 'BLOCKED DRIV' THEN 'blocked_driveway' WHEN 'HAZARD IN ROAD' THEN 'road_hazard'
+            WHEN 'HAZARD ROAD DEBRIS' THEN 'debris' WHEN 'TRAFFIC IMPEDIMENT' THEN 'impediment'
+            WHEN 'LOOSE LIVESTOCK' THEN 'animal' WHEN 'FLEET ACC/INJURY' THEN 'fleet_accident'
+            WHEN 'TRFC HAZRD DEFCTV TRF SGNL' THEN 'signal_malfunction'
+            WHEN 'TRAFFIC HAZARD SIGNAL LIGHT' THEN 'signal_light' END AS fine_category
+FROM clean"""
+
+INCIDENT_TIME_PARTS_SQL = "WITH" + CLEAN_CTE + """
+SELECT split, traffic_report_id, CAST(year(published_date) AS INTEGER) AS year,
+       CAST(month(published_date) AS INTEGER) AS month, CAST(day(published_date) AS INTEGER) AS day,
+       CAST(hour(published_date) AS INTEGER) AS hour, CAST(minute(published_date) AS INTEGER) AS minute,
+       CAST(isodow(published_date) - 1 AS INTEGER) AS weekday, CAST(isodow(published_date) >= 6 AS INTEGER) AS is_weekend,
+       CASE WHEN hour(published_date) <= 6 THEN 'night' WHEN hour(published_date) <= 10 THEN 'morning_rush'
+            WHEN hour(published_date) <= 15 THEN 'midday' WHEN hour(published_date) <= 19 THEN 'evening_rush'
+            ELSE 'evening' END AS time_period
+FROM clean"""
+
+SEASON_WEEK_SQL = "WITH" + CLEAN_CTE + """
+SELECT split, traffic_report_id,
+       CASE WHEN month(published_date) IN (12, 1, 2) THEN 'winter' WHEN month(published_date) IN (3, 4, 5) THEN 'spring'
+            WHEN month(published_date) IN (6, 7, 8) THEN 'summer' ELSE 'autumn' END AS season,
+       CAST(weekofyear(published_date) AS INTEGER) AS iso_week, CAST(isoyear(published_date) AS INTEGER) AS iso_year
+FROM clean"""
+
+GRID_RISK_SQL = "WITH" + CELLS_CTE + """
+SELECT cell_id, 30.10 + 0.01 * (floor(cell_id / 40) + 0.5) AS center_lat,
+       -97.95 + 0.01 * (cell_id - floor(cell_id / 40) * 40 + 0.5) AS center_lon,
+       cell_count AS incidents, cell_severity AS mean_severity_level,
+       cell_count / max(cell_count) OVER () AS risk,
+       cell_count / max(cell_count) OVER () * cell_severity / 5.0 AS severity_risk
+FROM cell_stats"""
+
+CELL_HISTORY_SQL = "WITH" + CELLS_CTE + """
+SELECT c.split, c.traffic_report_id, c.cell_id, s.cell_count, s.cell_severity,
+       s.cell_count / (SELECT max(cell_count) FROM cell_stats) AS historical_risk
+FROM cells c LEFT JOIN cell_stats s ON c.cell_id = s.cell_id"""
+
+HOUR_HEATMAP_SQL = "WITH" + CELLS_CTE + """
+SELECT cell_id, count(*) AS incidents, avg(latitude) AS mean_lat, avg(longitude) AS mean_lon,
+       avg(severity) AS mean_severity
+FROM cells WHERE hour(published_date) = 17 AND cell_id IS NOT NULL GROUP BY cell_id"""
+
+CELL_TIME_PROFILE_SQL = "WITH" + CELLS_CTE + """
+SELECT cell_id, CAST(hour(published_date) AS INTEGER) AS hour, CAST(isodow(published_date) - 1 AS INTEGER) AS weekday,
+       count(*) AS incidents, avg(latitude) AS mean_lat, avg(longitude) AS mean_lon
+FROM cells WHERE cell_id IS NOT NULL GROUP BY ALL"""
+
+DATASET_STATS_SQL = "WITH" + SPLIT_CTE + f""",
+p AS (SELECT split, {_parse('published_date')} AS ts FROM split_rows)
+SELECT split, count(*) AS rows, min(ts) AS first_published, max(ts) AS last_published,
+       count(*) / (SELECT count(*) FROM p) AS share FROM p GROUP BY split
+UNION ALL
+SELECT 'all', count(*), min(ts), max(ts), 1.0 FROM p"""
+
+LATEST_INCIDENTS_SQL = "WITH" + CLEAN_CTE + """
+SELECT CAST(row_number() OVER (ORDER BY published_date DESC, traffic_report_id ASC NULLS FIRST, split) AS INTEGER)
+           AS rank, split, traffic_report_id, published_date, issue_reported, address, severity
+FROM clean ORDER BY rank LIMIT 100"""
+
+RECENT_ACTIVITY_SQL = "WITH" + CLEAN_CTE + f""",
+r AS (SELECT {_CATEGORY_CASE} AS category, severity FROM clean
+      WHERE published_date > (SELECT max(published_date) FROM clean) - INTERVAL 24 HOUR
+        AND published_date <= (SELECT max(published_date) FROM clean))
+SELECT category, count(*) AS incidents, avg(severity) AS mean_severity FROM r GROUP BY category
+UNION ALL
+SELECT 'ALL', count(*), avg(severity) FROM r"""
+
+TRAIN_WINDOWS_CTE = SEGMENT_WINDOWS_CTE.replace(
+    """           sum(CAST(severity AS DECIMAL(18, 2))) AS severity_sum
+    FROM keyed GROUP BY ALL""",
+    """           sum(CAST(severity AS DECIMAL(18, 2))) AS severity_sum,
+           avg(latitude) AS segment_lat, avg(longitude) AS segment_lon
+    FROM keyed GROUP BY ALL""") + """,
+train AS (
+    SELECT *, 2 * 6371.0 * atan2(sqrt(h), sqrt(1 - h)) AS segment_distance_from_center
+    FROM (SELECT *, pow(sin(radians(30.2672 - segment_lat) / 2), 2)
+                    + cos(radians(segment_lat)) * cos(radians(30.2672))
+                      * pow(sin(radians(-97.7431 - segment_lon) / 2), 2) AS h
+          FROM led WHERE split = 'train' AND next_count IS NOT NULL)
+)"""
+
+SEGMENT_DENSITY_SQL = "WITH" + TRAIN_WINDOWS_CTE + """
+SELECT segment_id, avg(segment_lat) AS segment_lat, avg(segment_lon) AS segment_lon,
+       avg(incident_count) AS incident_density, avg(CAST(severity_sum AS DOUBLE)) AS severity_density
+FROM train GROUP BY segment_id"""
+
+SEGMENT_GEO_STATS_SQL = "WITH" + TRAIN_WINDOWS_CTE + """
+SELECT segment_id, avg(segment_lat) AS segment_lat, avg(segment_lon) AS segment_lon,
+       avg(segment_distance_from_center) AS segment_distance_from_center, count(*) AS windows
+FROM train GROUP BY segment_id"""
+
+SAMPLE_WEIGHTS_SQL = "WITH" + TRAIN_WINDOWS_CTE + """,
+t AS (SELECT segment_id, window_start, CASE WHEN next_count > 0 THEN 1.0 ELSE 0.0 END AS target_has_incident_next,
+             CASE WHEN next_severity >= 0.7 THEN 1.0 ELSE 0.0 END AS target_high_risk_next FROM train),
+c AS (SELECT count(*) AS n, count(*) FILTER (WHERE target_has_incident_next = 1) AS pos,
+             count(*) FILTER (WHERE target_has_incident_next <> 1) AS neg FROM t)
+SELECT segment_id, window_start, target_has_incident_next, target_high_risk_next,
+       CASE WHEN pos > 0 AND neg > 0 THEN
+            n / (2.0 * CASE WHEN target_has_incident_next = 1 THEN pos ELSE neg END)
+            * CASE WHEN target_high_risk_next = 1 THEN 1.5 ELSE 1.0 END
+       ELSE 1.0 END AS weight
+FROM t, c"""
+
+CALENDAR_FLAGS_RULE_SQL = "WITH" + SEGMENT_WINDOWS_CTE + """
+SELECT window_start, CAST(isodow(window_start) >= 6 AS INTEGER) AS is_weekend,
+       CAST(month(window_start) IN (1, 7, 12) AS INTEGER) AS is_holiday,
+       CAST(isodow(window_start) <= 5 AND month(window_start) NOT IN (6, 7, 8) AS INTEGER) AS is_school_day,
+       CAST(day(window_start) % 5 = 0 AND hour(window_start) >= 18 AS INTEGER) AS is_special_event
+FROM (SELECT DISTINCT window_start FROM windows)"""
+
+
+def _measure(prop: str) -> str:
+    return (f"coalesce(try_cast(json_extract(properties, '$.{prop}.value') AS DOUBLE), "
+            f"try_cast(json_extract(properties, '$.{prop}') AS DOUBLE))")
+
+
+FLAT_OBSERVATIONS_CTE = f"""
+flat AS (
+    SELECT observation_id, station_id,
+           {_parse("json_extract_string(properties, '$.timestamp')")} AS observed_at,
+           {_measure('temperature')} AS temperature_c, {_measure('dewpoint')} AS dewpoint_c,
+           {_measure('relativeHumidity')} AS humidity_pct, {_measure('windSpeed')} AS wind_speed_kmh,
+           {_measure('windDirection')} AS wind_direction_deg, {_measure('visibility')} AS visibility_m,
+           {_measure('precipitationLastHour')} AS precip_last_hour_mm,
+           {_measure('barometricPressure')} AS pressure_pa, {_measure('heatIndex')} AS heat_index_c,
+           {_measure('windChill')} AS wind_chill_c,
+           json_extract_string(properties, '$.textDescription') AS text_description, properties
+    FROM weather_observations
+)"""
+
+WEATHER_FEED_CTE = FLAT_OBSERVATIONS_CTE + """,
+distinct_obs AS (
+    SELECT * FROM flat QUALIFY row_number() OVER (PARTITION BY station_id, properties ORDER BY observation_id) = 1
+),
+weather AS (
+    SELECT date_trunc('hour', observed_at) AS window_start, avg(temperature_c) AS temperature_c,
+           avg(humidity_pct) AS humidity_pct, avg(visibility_m) AS visibility_m,
+           avg(wind_speed_kmh) AS wind_speed_kmh, avg(pressure_pa) AS pressure_pa,
+           max(precip_last_hour_mm) AS precipitation_mm
+    FROM distinct_obs WHERE observed_at IS NOT NULL GROUP BY 1
+)"""
+
+FLATTEN_WEATHER_OBSERVATIONS_SQL = "WITH" + FLAT_OBSERVATIONS_CTE + """
+SELECT * EXCLUDE (properties) FROM flat"""
+
+BUILD_WEATHER_FEED_SQL = "WITH" + WEATHER_FEED_CTE + """
+SELECT *, CASE WHEN precipitation_mm > 1.0 THEN 1 ELSE 0 END AS is_raining,
+       CASE WHEN precipitation_mm < 0.5 THEN 1 ELSE 0 END AS is_clear
+FROM weather"""
+
+WEATHER_CONDITION_SQL = "WITH" + FLAT_OBSERVATIONS_CTE + """
+SELECT observation_id, condition,
+       CASE condition WHEN 'FOG' THEN 3.2 WHEN 'ICE' THEN 4.5 WHEN 'FREEZING' THEN 1.5 WHEN 'HEAVY_RAIN' THEN 2.8
+            WHEN 'RAIN' THEN 1.8 WHEN 'EXTREME_HEAT' THEN 1.3 WHEN 'LOW_VISIBILITY' THEN 2.5 ELSE 1.0 END
+           ::DOUBLE AS risk_multiplier
+FROM (SELECT observation_id,
+             CASE WHEN abs(temperature_c - dewpoint_c) < 2.5 AND humidity_pct > 90 THEN 'FOG'
+                  WHEN temperature_c <= 0 AND precip_last_hour_mm > 0 THEN 'ICE'
+                  WHEN temperature_c <= 0 THEN 'FREEZING'
+                  WHEN precip_last_hour_mm > 5 THEN 'HEAVY_RAIN'
+                  WHEN precip_last_hour_mm > 0 THEN 'RAIN'
+                  WHEN temperature_c > 38 THEN 'EXTREME_HEAT'
+                  WHEN visibility_m < 1000 THEN 'LOW_VISIBILITY'
+                  ELSE 'CLEAR' END AS condition
+      FROM flat)"""
+
+JOIN_INCIDENT_WEATHER_SQL = "WITH" + CLEAN_CTE + "," + WEATHER_FEED_CTE + """
+SELECT c.split, c.traffic_report_id, date_trunc('hour', c.published_date) AS window_start, w.temperature_c,
+       w.humidity_pct, w.visibility_m, w.wind_speed_kmh, w.precipitation_mm
+FROM clean c LEFT JOIN weather w ON w.window_start = date_trunc('hour', c.published_date)"""
+
+ORACLE_SQL.update({
+    "issue_category": ISSUE_CATEGORY_SQL,
+    "incident_time_parts": INCIDENT_TIME_PARTS_SQL,
+    "season_week": SEASON_WEEK_SQL,
+    "grid_risk": GRID_RISK_SQL,
+    "cell_history": CELL_HISTORY_SQL,
+    "hour_heatmap": HOUR_HEATMAP_SQL,
+    "cell_time_profile": CELL_TIME_PROFILE_SQL,
+    "dataset_stats": DATASET_STATS_SQL,
+    "latest_incidents": LATEST_INCIDENTS_SQL,
+    "recent_activity": RECENT_ACTIVITY_SQL,
+    "segment_density": SEGMENT_DENSITY_SQL,
+    "segment_geo_stats": SEGMENT_GEO_STATS_SQL,
+    "sample_weights": SAMPLE_WEIGHTS_SQL,
+    "calendar_flags_rule": CALENDAR_FLAGS_RULE_SQL,
+    "flatten_weather_observations": FLATTEN_WEATHER_OBSERVATIONS_SQL,
+    "build_weather_feed": BUILD_WEATHER_FEED_SQL,
+    "weather_condition": WEATHER_CONDITION_SQL,
+    "join_incident_weather": JOIN_INCIDENT_WEATHER_SQL,
+})

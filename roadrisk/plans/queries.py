@@ -407,8 +407,8 @@ def stage_units(spark: SparkSession, base_dir: str) -> DataFrame:
     """Twelve units placed by weighted k-median over cells at or above the median severity risk."""
     from roadrisk.operators.coverage import stage_units as stage
     cells = grid_risk(spark, base_dir)
-    median = cells.agg(F.percentile("severity_risk", 0.5).alias("_m"))
-    locs = cells.crossJoin(F.broadcast(median)).where(F.col("severity_risk") >= F.col("_m")).select(
+    median = cells.agg(F.percentile("severity_risk", 0.5)).scalar()
+    locs = cells.where(F.col("severity_risk") >= median).select(
         F.col("center_lat").alias("lat"), F.col("center_lon").alias("lon"), F.col("severity_risk").alias("weight"))
     return stage(locs)
 
@@ -432,10 +432,12 @@ def unit_to_hotspot_paths(spark: SparkSession, base_dir: str, k: int = 10) -> Da
     edges = risk_weighted_edges(lattice_edges(spark), cells)
     units = snap_to_lattice(read_table(spark, base_dir, "response_units")).where(
         F.coalesce(F.col("in_service"), F.lit(False)) & F.col("node").isNotNull()).select("unit_id", "node")
-    targets = cells.orderBy(F.desc("severity_risk"), F.asc("cell_id")).limit(k).select(
-        F.col("cell_id").alias("target"))
+    # The k target cells (a top-k report, so at most k values) become a literal list.
+    targets = [r.cell_id for r in cells.orderBy(F.desc("severity_risk"), F.asc("cell_id")).limit(k).collect()]
     routes = cheapest_routes(units.select(F.col("node").alias("origin")), edges)
-    pairs = units.select(F.col("node").alias("origin")).distinct().crossJoin(F.broadcast(targets))
+    target_list = F.array(*[F.lit(int(t)) for t in targets]).cast("array<int>")
+    pairs = units.select(F.col("node").alias("origin")).distinct().select(
+        "origin", F.explode(target_list).alias("target"))
     paths = trace_paths(routes, pairs)
     return units.join(paths, units.node == paths.origin).select(
         "unit_id", F.col("target").cast("int").alias("target_cell"), "cost", "path")

@@ -41,13 +41,20 @@ def quarantine(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reason").isNotNull()).select("page_id", "reason")
 
 
-def explode_reports(parsed: DataFrame, first_seq: int = 0) -> DataFrame:
+def explode_reports(parsed: DataFrame, first_seq: int = 0, block: int = 4096) -> DataFrame:
     """One row per report object of the valid pages, numbered by (page_id, position) from ``first_seq``."""
     valid = parsed.where(F.col("reason").isNull())
-    sizes = valid.select("page_id", F.size("reports").alias("_n"))
-    offsets = sizes.withColumn(
-        "_offset", F.sum("_n").over(Window.orderBy("page_id").rowsBetween(Window.unboundedPreceding, -1)))
-    offsets = offsets.select("page_id", F.coalesce("_offset", F.lit(0)).alias("_offset"))
+    sizes = valid.select("page_id", F.size("reports").alias("_n"), F.floor(F.col("page_id") / block).alias("_b"))
+    # Running offsets in two levels: per block of page ids (a table `block` times smaller than the page
+    # table, ordered in one task), then per page within its block (one window partition per block).
+    before = Window.unboundedPreceding
+    blocks = sizes.groupBy("_b").agg(F.sum("_n").alias("_bn"))
+    blocks = blocks.withColumn("_boff", F.coalesce(F.sum("_bn").over(Window.orderBy("_b").rowsBetween(before, -1)),
+                                                   F.lit(0)))
+    within = F.coalesce(F.sum("_n").over(Window.partitionBy("_b").orderBy("page_id").rowsBetween(before, -1)),
+                        F.lit(0))
+    offsets = sizes.withColumn("_in", within).join(blocks.select("_b", "_boff"), "_b").select(
+        "page_id", (F.col("_boff") + F.col("_in")).alias("_offset"))
     rows = valid.select("page_id", F.posexplode("reports").alias("position", "r"))
     out = rows.join(offsets, "page_id")
     return out.select((F.col("_offset") + F.col("position") + F.lit(first_seq)).cast("bigint").alias("ingest_seq"),
