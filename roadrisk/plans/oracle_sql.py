@@ -441,3 +441,74 @@ ORACLE_SQL.update({
     "weather_condition": WEATHER_CONDITION_SQL,
     "join_incident_weather": JOIN_INCIDENT_WEATHER_SQL,
 })
+
+CYCLIC_TIME_FEATURES_SQL = "WITH" + CLEAN_CTE + """
+SELECT split, traffic_report_id,
+       sin(2 * pi() * hour(published_date) / 24) AS hour_sin, cos(2 * pi() * hour(published_date) / 24) AS hour_cos,
+       sin(2 * pi() * (isodow(published_date) - 1) / 7) AS weekday_sin,
+       cos(2 * pi() * (isodow(published_date) - 1) / 7) AS weekday_cos,
+       sin(2 * pi() * month(published_date) / 12) AS month_sin, cos(2 * pi() * month(published_date) / 12) AS month_cos
+FROM clean"""
+
+_DIST_TO_CENTER = "sqrt(pow(latitude - 30.2672, 2) + pow(longitude + 97.7431, 2))"
+
+SPATIAL_FEATURES_SQL = "WITH" + CLEAN_CTE + f""",
+n AS (SELECT *, (latitude - 30.10) / 0.52 AS lat_norm, (longitude + 98.10) / 0.66 AS lon_norm FROM clean)
+SELECT split, traffic_report_id, lat_norm, lon_norm, {_DIST_TO_CENTER} AS dist_to_center,
+       abs(longitude + 97.74) AS dist_to_corridor,
+       CAST(2 * CAST(lat_norm > 0.5 AS INTEGER) + CAST(lon_norm > 0.5 AS INTEGER) AS INTEGER) AS quadrant
+FROM n"""
+
+HIGH_RISK_LABEL_SQL = "WITH" + CELLS_CTE + """,
+h AS (SELECT c.split, c.traffic_report_id, s.cell_count / (SELECT max(cell_count) FROM cell_stats) AS historical_risk
+      FROM cells c JOIN cell_stats s ON c.cell_id = s.cell_id),
+p AS (SELECT quantile_cont(historical_risk, 0.75) AS p75 FROM h)
+SELECT split, traffic_report_id, historical_risk, p75, CAST(historical_risk >= p75 AS INTEGER) AS high_risk
+FROM h, p"""
+
+INTERACTION_FEATURES_SQL = "WITH" + CELLS_CTE + f""",
+h AS (SELECT c.split, c.traffic_report_id, s.cell_count / (SELECT max(cell_count) FROM cell_stats) AS historical_risk,
+             CAST(hour(published_date) BETWEEN 7 AND 9 OR hour(published_date) BETWEEN 16 AND 19 AS INTEGER) AS rush,
+             CAST(hour(published_date) >= 22 OR hour(published_date) <= 5 AS INTEGER) AS night,
+             CAST(isodow(published_date) >= 6 AS INTEGER) AS weekend,
+             {_DIST_TO_CENTER} AS dist_to_center
+      FROM cells c LEFT JOIN cell_stats s ON c.cell_id = s.cell_id)
+SELECT split, traffic_report_id, historical_risk * rush AS risk_rush, historical_risk * night AS risk_night,
+       historical_risk * weekend AS risk_weekend, rush * (1 - least(dist_to_center, 0.1) / 0.1) AS downtown_rush
+FROM h"""
+
+WEATHER_RISK_FACTOR_SQL = "WITH" + CLEAN_CTE + "," + WEATHER_FEED_CTE + """,
+j AS (SELECT c.split, c.traffic_report_id, coalesce(w.temperature_c, 25.0) AS t, coalesce(w.visibility_m, 16000.0) AS vis,
+             coalesce(w.precipitation_mm, 0.0) AS p
+      FROM clean c LEFT JOIN weather w ON w.window_start = date_trunc('hour', c.published_date)),
+f AS (SELECT split, traffic_report_id, CAST(p > 0 AS INTEGER) AS is_rain, CAST(vis < 1000 AS INTEGER) AS is_low_visibility,
+             CAST(t > 38 OR t < 0 AS INTEGER) AS is_extreme_temp FROM j)
+SELECT *, CAST(CASE WHEN is_rain = 1 THEN 1.8 ELSE 1.0 END * CASE WHEN is_low_visibility = 1 THEN 2.5 ELSE 1.0 END
+               * CASE WHEN is_extreme_temp = 1 THEN 1.5 ELSE 1.0 END AS DOUBLE) AS weather_risk
+FROM f"""
+
+NEARBY_INCIDENT_PAIRS_SQL = "WITH" + CLEAN_CTE + """,
+one AS (
+    SELECT traffic_report_id AS id, published_date AS ts, radians(latitude) AS phi, radians(longitude) AS lmb
+    FROM clean WHERE traffic_report_id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY traffic_report_id
+                               ORDER BY CASE split WHEN 'train' THEN 0 WHEN 'validation' THEN 1 ELSE 2 END) = 1
+),
+pairs AS (
+    SELECT a.id AS id_a, b.id AS id_b,
+           pow(sin((b.phi - a.phi) / 2), 2) + cos(a.phi) * cos(b.phi) * pow(sin((b.lmb - a.lmb) / 2), 2) AS h,
+           abs(epoch_us(b.ts - a.ts)) / 60000000.0 AS minutes_apart
+    FROM one a JOIN one b ON a.id < b.id
+        AND b.ts BETWEEN a.ts - INTERVAL 60 MINUTE AND a.ts + INTERVAL 60 MINUTE
+)
+SELECT id_a, id_b, 2 * 6371.0 * atan2(sqrt(h), sqrt(1 - h)) AS distance_km, minutes_apart
+FROM pairs WHERE 2 * 6371.0 * atan2(sqrt(h), sqrt(1 - h)) <= 0.5"""
+
+ORACLE_SQL.update({
+    "cyclic_time_features": CYCLIC_TIME_FEATURES_SQL,
+    "spatial_features": SPATIAL_FEATURES_SQL,
+    "high_risk_label": HIGH_RISK_LABEL_SQL,
+    "interaction_features": INTERACTION_FEATURES_SQL,
+    "weather_risk_factor": WEATHER_RISK_FACTOR_SQL,
+    "nearby_incident_pairs": NEARBY_INCIDENT_PAIRS_SQL,
+})
