@@ -512,3 +512,73 @@ ORACLE_SQL.update({
     "weather_risk_factor": WEATHER_RISK_FACTOR_SQL,
     "nearby_incident_pairs": NEARBY_INCIDENT_PAIRS_SQL,
 })
+
+RISK_CELLS_CTE = CELLS_CTE + """,
+risk_cells AS (
+    SELECT cell_id, 30.10 + 0.01 * (floor(cell_id / 40) + 0.5) AS center_lat,
+           -97.95 + 0.01 * (cell_id - floor(cell_id / 40) * 40 + 0.5) AS center_lon,
+           cell_count / max(cell_count) OVER () * cell_severity / 5.0 AS severity_risk
+    FROM cell_stats
+),
+nearest AS (
+    SELECT r.cell_id, u.unit_id,
+           sqrt(pow(r.center_lat - u.latitude, 2) + pow(r.center_lon - u.longitude, 2)) AS distance_deg,
+           r.severity_risk AS risk
+    FROM risk_cells r JOIN response_units u
+        ON u.in_service AND u.latitude IS NOT NULL AND u.longitude IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY r.cell_id ORDER BY distance_deg, u.unit_id) = 1
+)"""
+
+NEAREST_UNIT_SQL = "WITH" + RISK_CELLS_CTE + """
+SELECT cell_id, unit_id, distance_deg, risk FROM nearest"""
+
+COVERAGE_METRICS_SQL = "WITH" + RISK_CELLS_CTE + """,
+m AS (SELECT *, 200 * distance_deg AS minutes FROM nearest)
+SELECT avg(minutes) AS mean_minutes, max(minutes) AS max_minutes,
+       100.0 * avg(CASE WHEN minutes < 10 THEN 1.0 ELSE 0.0 END) AS pct_under_10,
+       100.0 * avg(CASE WHEN minutes < 15 THEN 1.0 ELSE 0.0 END) AS pct_under_15,
+       sum(risk * minutes) / sum(risk) AS risk_weighted_minutes,
+       (SELECT avg(minutes) FROM m WHERE risk > (SELECT quantile_cont(risk, 0.75) FROM m)) AS high_risk_mean_minutes
+FROM m"""
+
+UNIT_RISK_LEVELS_SQL = "WITH" + RISK_CELLS_CTE + """,
+per_unit AS (
+    SELECT u.unit_id, count(r.cell_id) AS nearby, coalesce(avg(r.severity_risk), 0.0) AS mean_risk
+    FROM response_units u LEFT JOIN risk_cells r
+        ON sqrt(pow(r.center_lat - u.latitude, 2) + pow(r.center_lon - u.longitude, 2)) < 0.03
+    GROUP BY u.unit_id
+)
+SELECT unit_id, nearby, mean_risk,
+       CASE WHEN mean_risk > 0.7 THEN 'HIGH' WHEN mean_risk > 0.4 THEN 'MEDIUM' ELSE 'LOW' END AS level
+FROM per_unit"""
+
+SEGMENT_KNN_EDGES_SQL = "WITH" + TRAIN_WINDOWS_CTE + """,
+v AS (SELECT segment_id, avg(segment_lat) AS lat, avg(segment_lon) AS lon FROM train GROUP BY segment_id),
+h AS (
+    SELECT a.segment_id AS src, b.segment_id AS dst,
+           pow(sin(radians(b.lat - a.lat) / 2), 2)
+           + cos(radians(a.lat)) * cos(radians(b.lat)) * pow(sin(radians(b.lon - a.lon) / 2), 2) AS h
+    FROM v a JOIN v b ON a.segment_id <> b.segment_id
+),
+d AS (SELECT src, dst, 2 * 6371.0 * atan2(sqrt(h), sqrt(1 - h)) AS distance_km FROM h)
+SELECT src, dst, distance_km, greatest(0.1, 1.0 / (distance_km + 0.05)) AS weight
+FROM d WHERE distance_km <= 0.555
+QUALIFY row_number() OVER (PARTITION BY src ORDER BY distance_km, dst) <= 10"""
+
+EXPOSURE_KEYS_SQL = "WITH" + SEGMENT_WINDOWS_CTE + "," + WEATHER_FEED_CTE + f""",
+loop_keys AS (SELECT DISTINCT upper({_strip('address')}) AS segment_id, window_start FROM loop_readings),
+k AS (SELECT DISTINCT segment_id, window_start FROM windows)
+SELECT k.segment_id, k.window_start,
+       CAST(EXISTS (SELECT 1 FROM weather w WHERE w.window_start = k.window_start) AS INTEGER) AS has_weather,
+       CAST(EXISTS (SELECT 1 FROM loop_keys l WHERE l.segment_id = k.segment_id AND l.window_start = k.window_start)
+            AS INTEGER) AS has_loop,
+       CAST(EXISTS (SELECT 1 FROM calendar_hours c WHERE c.window_start = k.window_start) AS INTEGER) AS has_calendar
+FROM k"""
+
+ORACLE_SQL.update({
+    "nearest_unit": NEAREST_UNIT_SQL,
+    "coverage_metrics": COVERAGE_METRICS_SQL,
+    "unit_risk_levels": UNIT_RISK_LEVELS_SQL,
+    "segment_knn_edges": SEGMENT_KNN_EDGES_SQL,
+    "exposure_keys": EXPOSURE_KEYS_SQL,
+})
