@@ -49,7 +49,7 @@ def segment_windows(clean: DataFrame, cfg: WindowConfig = WindowConfig(), area:
     out = keyed.groupBy(*group_cols, "segment_id", "window_start").agg(
         F.count("traffic_report_id").alias("incident_count"),
         F.sum(sev).alias("_severity_sum_dec"),
-        F.avg(sev).cast("double").alias("severity_mean"),
+        (F.sum(sev).cast("double") / F.count(F.lit(1))).alias("severity_mean"),
         F.sum(F.col("is_crash").cast("bigint")).alias("crash_count"),
         F.sum(F.col("is_hazard").cast("bigint")).alias("hazard_count"),
         F.sum(F.col("is_stall").cast("bigint")).alias("stall_count"),

@@ -582,3 +582,79 @@ ORACLE_SQL.update({
     "segment_knn_edges": SEGMENT_KNN_EDGES_SQL,
     "exposure_keys": EXPOSURE_KEYS_SQL,
 })
+
+FILTER_INCIDENTS_SQL = "WITH" + CLEAN_CTE + """
+SELECT split, traffic_report_id, published_date, issue_reported, latitude, longitude, severity FROM clean
+WHERE published_date BETWEEN TIMESTAMP '2025-01-01 00:00:00' AND TIMESTAMP '2025-06-30 23:59:59'
+  AND issue_reported IN ('CRASH', 'COLLISION', 'STALL')
+  AND latitude BETWEEN 30.20 AND 30.45 AND longitude BETWEEN -97.90 AND -97.60"""
+
+_ROLLING = ",\n           ".join(
+    [f"avg(incident_count) OVER (w ROWS BETWEEN {n - 1} PRECEDING AND CURRENT ROW) AS rolling_incident_mean_{n}h"
+     for n in (1, 4, 12, 24)]
+    + [f"CAST(sum(sev_dec) OVER (w ROWS BETWEEN {n - 1} PRECEDING AND CURRENT ROW) AS DOUBLE) AS rolling_severity_sum_{n}h"
+       for n in (1, 4, 12, 24)])
+
+BUILD_SEGMENT_FEATURE_TABLE_SQL = "WITH" + SEGMENT_WINDOWS_CTE + "," + WEATHER_FEED_CTE + f""",
+loop_distinct AS (SELECT DISTINCT detector_id, address, window_start, avg_speed_kmh, vehicle_count FROM loop_readings),
+loop_feed AS (
+    SELECT upper({_strip('address')}) AS segment_id, window_start, avg(avg_speed_kmh) AS avg_speed_kmh,
+           CAST(sum(vehicle_count) AS DOUBLE) AS vehicle_count,
+           CASE WHEN avg(avg_speed_kmh) IS NULL THEN NULL
+                ELSE greatest(0.0, least(1.0, 1.0 - avg(avg_speed_kmh) / 70.0)) END AS congestion_index
+    FROM loop_distinct GROUP BY ALL
+),
+calendar AS (
+    SELECT window_start, CAST(max(is_weekend) AS INTEGER) AS is_weekend, CAST(max(is_holiday) AS INTEGER) AS is_holiday,
+           CAST(max(is_school_day) AS INTEGER) AS is_school_day,
+           CAST(max(is_special_event) AS INTEGER) AS is_special_event
+    FROM calendar_hours GROUP BY window_start
+),
+fw AS (
+    SELECT split, segment_id, window_start, count(traffic_report_id) AS incident_count,
+           sum(CAST(severity AS DECIMAL(18, 2))) AS sev_dec,
+           CAST(sum(CAST(severity AS DECIMAL(18, 2))) AS DOUBLE) / count(*) AS severity_mean,
+           sum(is_crash) AS crash_count, sum(is_hazard) AS hazard_count, sum(is_stall) AS stall_count,
+           avg(latitude) AS segment_lat, avg(longitude) AS segment_lon
+    FROM keyed GROUP BY ALL
+),
+numbered AS (SELECT *, row_number() OVER (PARTITION BY split, segment_id ORDER BY window_start) AS rn FROM fw),
+ema AS (
+    SELECT a.split, a.segment_id, a.window_start,
+           sum(pow(0.7, a.rn - b.rn) * b.incident_count) / sum(pow(0.7, a.rn - b.rn)) AS ema_incident_count
+    FROM numbered a JOIN numbered b ON a.split = b.split AND a.segment_id = b.segment_id AND b.rn <= a.rn
+    GROUP BY ALL
+),
+hist AS (
+    SELECT n.*, e.ema_incident_count,
+           {_ROLLING},
+           lead(incident_count) OVER w AS next_count, lead(sev_dec) OVER w AS next_sev,
+           pow(sin(radians(30.2672 - segment_lat) / 2), 2)
+           + cos(radians(segment_lat)) * cos(radians(30.2672)) * pow(sin(radians(-97.7431 - segment_lon) / 2), 2) AS h
+    FROM numbered n JOIN ema e USING (split, segment_id, window_start)
+    WINDOW w AS (PARTITION BY split, segment_id ORDER BY window_start)
+)
+SELECT x.split, x.segment_id, x.window_start, x.incident_count, CAST(x.sev_dec AS DOUBLE) AS severity_sum, x.severity_mean,
+       x.crash_count, x.hazard_count, x.stall_count, x.segment_lat, x.segment_lon,
+       2 * 6371.0 * atan2(sqrt(x.h), sqrt(1 - x.h)) AS segment_distance_from_center,
+       wx.temperature_c, wx.humidity_pct, wx.visibility_m, wx.wind_speed_kmh, wx.pressure_pa,
+       CASE WHEN wx.window_start IS NULL THEN NULL WHEN wx.precipitation_mm > 1.0 THEN 1 ELSE 0 END AS is_raining,
+       CASE WHEN wx.window_start IS NULL THEN NULL WHEN wx.precipitation_mm < 0.5 THEN 1 ELSE 0 END AS is_clear,
+       wx.precipitation_mm, lf.avg_speed_kmh, lf.vehicle_count, lf.congestion_index,
+       cal.is_weekend, cal.is_holiday, cal.is_school_day, cal.is_special_event,
+       x.rolling_incident_mean_1h, x.rolling_incident_mean_4h, x.rolling_incident_mean_12h,
+       x.rolling_incident_mean_24h, x.rolling_severity_sum_1h, x.rolling_severity_sum_4h, x.rolling_severity_sum_12h,
+       x.rolling_severity_sum_24h, x.ema_incident_count, CAST(x.next_count AS DOUBLE) AS target_incident_count_next,
+       CAST(x.next_sev AS DOUBLE) AS target_severity_next,
+       CASE WHEN x.next_count > 0 THEN 1.0 ELSE 0.0 END AS target_has_incident_next,
+       CASE WHEN x.next_sev >= 0.7 THEN 1.0 ELSE 0.0 END AS target_high_risk_next
+FROM hist x
+LEFT JOIN weather wx ON wx.window_start = x.window_start
+LEFT JOIN loop_feed lf ON lf.segment_id = x.segment_id AND lf.window_start = x.window_start
+LEFT JOIN calendar cal ON cal.window_start = x.window_start
+WHERE x.next_count IS NOT NULL"""
+
+ORACLE_SQL.update({
+    "filter_incidents": FILTER_INCIDENTS_SQL,
+    "build_segment_feature_table": BUILD_SEGMENT_FEATURE_TABLE_SQL,
+})
