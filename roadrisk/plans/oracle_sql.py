@@ -658,3 +658,33 @@ ORACLE_SQL.update({
     "filter_incidents": FILTER_INCIDENTS_SQL,
     "build_segment_feature_table": BUILD_SEGMENT_FEATURE_TABLE_SQL,
 })
+
+SEGMENT_RISK_TREND_SQL = "WITH" + SEGMENT_WINDOWS_CTE + """,
+hourly AS (
+    SELECT segment_id, window_start, count(traffic_report_id) AS n, sum(CAST(severity AS DECIMAL(18, 2))) AS sev
+    FROM keyed GROUP BY ALL
+),
+occupied AS (
+    SELECT segment_id, CAST(date_trunc('month', window_start) AS DATE) AS month, sum(n) AS incidents,
+           count(*) AS windows, count(*) FILTER (WHERE sev >= 0.7) AS high_risk_windows,
+           CAST(sum(sev) AS DOUBLE) AS severity_sum
+    FROM hourly GROUP BY ALL
+),
+months AS (
+    SELECT segment_id, month FROM occupied
+    UNION
+    SELECT segment_id, CAST(month + INTERVAL 1 MONTH AS DATE) FROM occupied
+    WHERE month < (SELECT max(month) FROM occupied)
+)
+SELECT m.segment_id, m.month, coalesce(o.incidents, 0) AS incidents, coalesce(o.windows, 0) AS windows,
+       coalesce(o.high_risk_windows, 0) AS high_risk_windows, coalesce(o.severity_sum, 0.0) AS severity_sum,
+       coalesce(p.incidents, 0) AS prev_incidents, coalesce(o.incidents, 0) - coalesce(p.incidents, 0) AS incident_change,
+       coalesce(p.high_risk_windows, 0) AS prev_high_risk_windows,
+       coalesce(o.high_risk_windows, 0) - coalesce(p.high_risk_windows, 0) AS high_risk_change
+FROM months m
+LEFT JOIN occupied o ON o.segment_id = m.segment_id AND o.month = m.month
+LEFT JOIN occupied p ON p.segment_id = m.segment_id AND p.month = CAST(m.month - INTERVAL 1 MONTH AS DATE)"""
+
+ORACLE_SQL.update({
+    "segment_risk_trend": SEGMENT_RISK_TREND_SQL,
+})

@@ -575,3 +575,38 @@ def stream_segment_window_counts(spark: SparkSession, base_dir: str) -> DataFram
     from roadrisk.streaming.jobs import segment_window_counts_stream
     out, ck = _stream_paths(spark, "stream-windows")
     return segment_window_counts_stream(spark, table_path(base_dir, "incident_reports"), out, ck)
+
+
+# ---------------------------------------------------------------- monitoring
+
+def segment_risk_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per segment and month: incidents, occupied and high-risk hourly windows, and the change from the month before.
+
+    Windows are taken over clean incidents of all splits together, so an hour
+    cut by a split boundary is one window.
+    """
+    from roadrisk.operators.trends import segment_month_trend
+    cfg = WindowConfig()
+    windows = segment_windows(stages.clean(spark, base_dir), cfg, StudyArea(), group_cols=())
+    return segment_month_trend(windows, cfg.high_risk_threshold)
+
+
+def hotspot_calibration(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per decile of predicted next-window severity on test windows: mean prediction against mean observed severity."""
+    from roadrisk.operators.trends import calibration_by_decile, decile_edges
+    from roadrisk.plans.model_stage import scored_windows
+    test = scored_windows(spark, base_dir, ("test",))
+    return calibration_by_decile(test, decile_edges(test))
+
+
+def unit_coverage_after_staging(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Coverage metrics of the risk cells with the current in-service units and with the staged units, side by side."""
+    from roadrisk.operators.coverage import coverage_metrics as metrics
+    from roadrisk.operators.coverage import nearest_unit as nearest
+    cells = grid_risk(spark, base_dir)
+    staged = stage_units(spark, base_dir).select(
+        F.col("unit").cast("bigint").alias("unit_id"), "latitude", "longitude", F.lit(True).alias("in_service"))
+    current = metrics(nearest(cells, read_table(spark, base_dir, "response_units")))
+    after = metrics(nearest(cells, staged))
+    return (current.select(F.lit("current").alias("scenario"), "*")
+            .unionByName(after.select(F.lit("staged").alias("scenario"), "*")))
