@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 LOCATION = T.StructType([
@@ -111,3 +112,22 @@ def read_optional_table(spark: SparkSession, base_dir: str | None, name: str) ->
         if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
             return None
         raise
+
+
+def read_report_json(spark: SparkSession, path: str, json_array: bool = True) -> DataFrame:
+    """Raw reports from the feed's own JSON files, typed like ``incident_reports``.
+
+    ``json_array=True`` reads files that each hold one JSON array of report
+    objects (the feed's export format); such a file is parsed whole by one
+    task, so many files parallelise but one file does not. JSON Lines
+    (``json_array=False``, one object per line) splits inside a file and is
+    the format to land at scale. Numbers given for text fields keep their
+    literal text. ``ingest_seq`` numbers the rows in scan order: unique,
+    increasing within a file, and stable across re-reads of the same files.
+    """
+    fields = T.StructType([f for f in RAW_REPORT.fields if f.name != "ingest_seq"])
+    reader = spark.read.schema(fields).option("mode", "PERMISSIVE")
+    if json_array:
+        reader = reader.option("multiLine", True)
+    rows = reader.json(path)
+    return rows.select(F.monotonically_increasing_id().alias("ingest_seq"), *RAW_REPORT_FIELDS)

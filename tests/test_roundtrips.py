@@ -58,3 +58,42 @@ def test_approx_distinct_per_day_within_five_percent(spark, sf001):
              .agg(F.count_distinct("segment_id").alias("n")).collect()}
     assert got.keys() == exact.keys()
     assert all(abs(got[d] - exact[d]) <= 0.05 * exact[d] for d in exact)
+
+
+def _raw_rows(df):
+    from roadrisk.sources.tables import RAW_REPORT_FIELDS
+    return _rows(df.select(*RAW_REPORT_FIELDS), RAW_REPORT_FIELDS)
+
+
+def test_report_json_readers_match_the_raw_table(spark, odd, tmp_path):
+    import json
+
+    from roadrisk.sources.tables import RAW_REPORT_FIELDS, read_report_json, read_table
+    raw = read_table(spark, odd, "incident_reports")
+    lines_dir = str(tmp_path / "lines")
+    raw.drop("ingest_seq").write.json(lines_dir, ignoreNullFields=False)
+    from_lines = read_report_json(spark, lines_dir, json_array=False)
+    assert _raw_rows(from_lines) == _raw_rows(raw)
+    assert from_lines.select("ingest_seq").distinct().count() == raw.count()
+
+    array_dir = tmp_path / "arrays"
+    array_dir.mkdir()
+    rows = [r.asDict(recursive=True) for r in raw.orderBy("ingest_seq").select(*RAW_REPORT_FIELDS).collect()]
+    half = len(rows) // 2
+    for i, part in enumerate((rows[:half], rows[half:])):
+        (array_dir / f"page-{i}.json").write_text(json.dumps(part, indent=1))
+    from_arrays = read_report_json(spark, str(array_dir))
+    assert _raw_rows(from_arrays) == _raw_rows(raw)
+
+
+def test_report_json_keeps_number_text_and_missing_fields(spark, tmp_path):
+    from roadrisk.sources.tables import read_report_json
+    # A made-up two-report page: numeric coordinates, a missing agency, and a nested point.
+    page = ('[{"traffic_report_id": "A1", "published_date": "2024-05-01T08:00:00.000Z", "latitude": 30.25,'
+            ' "longitude": -97.75, "location": {"type": "Point", "coordinates": [-97.75, 30.25]}},'
+            ' {"traffic_report_id": "A2", "issue_reported": "Crash", "latitude": "30.3", "agency": "X"}]')
+    (tmp_path / "page.json").write_text(page)
+    got = {r.traffic_report_id: r for r in read_report_json(spark, str(tmp_path / "page.json")).collect()}
+    assert got["A1"].latitude == "30.25" and got["A1"].longitude == "-97.75" and got["A1"].agency is None
+    assert list(got["A1"].location.coordinates) == [-97.75, 30.25]
+    assert got["A2"].issue_reported == "Crash" and got["A2"].latitude == "30.3" and got["A2"].location is None
