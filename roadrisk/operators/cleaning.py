@@ -117,17 +117,36 @@ def tag_rules(deduped: DataFrame, cfg: CleaningConfig = CleaningConfig(), group_
     )
 
 
-def mark_stale(tagged: DataFrame, cfg: CleaningConfig = CleaningConfig(), group_cols: tuple[str, ...] = ("split",)
-               ) -> DataFrame:
+def newest_valid(rules: DataFrame, group_cols: tuple[str, ...] = ("split",)) -> DataFrame:
+    """Per group, the newest publish time of a valid row (one row per split)."""
+    return (rules.where(F.col("_reason").isNull()).groupBy(*group_cols)
+            .agg(F.max("published_date").alias("_newest")))
+
+
+def newest_by_split(rules: DataFrame) -> dict[str, str]:
+    """:func:`newest_valid` per split, brought to the driver as exact timestamp text (three rows at most)."""
+    rows = newest_valid(rules).select("split", F.col("_newest").cast("string").alias("t")).collect()
+    return {r["split"]: r["t"] for r in rows if r["t"] is not None}
+
+
+def mark_stale(tagged: DataFrame, cfg: CleaningConfig = CleaningConfig(), group_cols: tuple[str, ...] = ("split",),
+               newest: dict[str, str] | None = None) -> DataFrame:
     """Add ``_stale``: a valid row older than its group's newest valid row minus the retention.
 
-    The per-group maxima form a table with one row per split, so the join
-    back is a broadcast of a handful of rows.
+    With ``newest`` (split to newest valid publish time, from
+    :func:`newest_by_split`) the cutoffs are literals, so the plan reads and
+    deduplicates the raw rows once. Without it the per-group maxima are
+    aggregated in the same plan and joined back as a broadcast of a handful
+    of rows; that evaluates the tagged rows twice unless they are persisted.
     """
     valid = F.col("_reason").isNull()
-    newest = (tagged.where(valid).groupBy(*group_cols)
-              .agg(F.max("published_date").alias("_newest")))
-    joined = tagged.join(F.broadcast(newest), list(group_cols), "left")
+    if newest is not None and tuple(group_cols) == ("split",):
+        newest_col = F.lit(None).cast("timestamp_ntz")
+        for split, ts in sorted(newest.items()):
+            newest_col = F.when(F.col("split") == F.lit(split), F.lit(ts).cast("timestamp_ntz")).otherwise(newest_col)
+        joined = tagged.withColumn("_newest", newest_col)
+    else:
+        joined = tagged.join(F.broadcast(newest_valid(tagged, group_cols)), list(group_cols), "left")
     cutoff = F.col("_newest") - F.expr(f"INTERVAL {int(cfg.retention_days)} DAYS")
     return joined.withColumn("_stale", valid & (F.col("published_date") < cutoff)).drop("_newest")
 
@@ -144,10 +163,16 @@ def enforce_schema(df: DataFrame, schema: T.StructType = CLEAN_SCHEMA) -> DataFr
     return df.select(*cols, *extras)
 
 
-def tagged_incidents(split_raw: DataFrame, cfg: CleaningConfig = CleaningConfig()) -> DataFrame:
-    """Deduplicate per split, tag every kept row with its first failed rule and staleness."""
+def tagged_rules(split_raw: DataFrame, cfg: CleaningConfig = CleaningConfig()) -> DataFrame:
+    """Deduplicate per split and tag every kept row with its first failed rule."""
     deduped = dedup_first(split_raw, ["split", "traffic_report_id"], copies_col="_copies")
-    return mark_stale(tag_rules(deduped, cfg), cfg)
+    return tag_rules(deduped, cfg)
+
+
+def tagged_incidents(split_raw: DataFrame, cfg: CleaningConfig = CleaningConfig(),
+                     newest: dict[str, str] | None = None) -> DataFrame:
+    """Deduplicate per split, tag every kept row with its first failed rule and staleness."""
+    return mark_stale(tagged_rules(split_raw, cfg), cfg, newest=newest)
 
 
 def clean_from_tagged(tagged: DataFrame) -> DataFrame:

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadrisk.config import CleaningConfig, WindowConfig
-from roadrisk.operators.cleaning import CLEAN_SCHEMA, clean_from_tagged, cleaning_report, tagged_incidents
+from roadrisk.operators.cleaning import (CLEAN_SCHEMA, clean_from_tagged, cleaning_report, mark_stale,
+                                         newest_by_split, tagged_rules)
 from roadrisk.operators.split import SPLITS
 from roadrisk.operators.windows import FEATURE_COLUMNS, feature_table, segment_windows
 from roadrisk.sources.sinks import write_table
@@ -24,18 +25,20 @@ CLEAN_COLUMNS = [f.name for f in CLEAN_SCHEMA.fields]
 def clean_job(split_raw: DataFrame, out_dir: str, cfg: CleaningConfig = CleaningConfig()) -> tuple[DataFrame, DataFrame]:
     """Clean split reports; write ``clean/`` partitioned by split and ``cleaning_report/``.
 
-    The tagged rows are persisted once, so the clean table and the report
-    come from one evaluation of the dedup and parsing work.
+    The rule-tagged rows are persisted once: the retention cutoffs, the
+    clean table and the report all come from one evaluation of the dedup and
+    parsing work.
     """
     spark = split_raw.sparkSession
-    tagged = tagged_incidents(split_raw, cfg).persist(StorageLevel.MEMORY_AND_DISK)
+    rules = tagged_rules(split_raw, cfg).persist(StorageLevel.MEMORY_AND_DISK)
+    tagged = mark_stale(rules, cfg, newest=newest_by_split(rules))
     try:
         clean_path = os.path.join(out_dir, "clean")
         report_path = os.path.join(out_dir, "cleaning_report")
         write_table(clean_from_tagged(tagged), clean_path, "parquet", partition_by=["split"])
         write_table(cleaning_report(tagged), report_path, "parquet")
     finally:
-        tagged.unpersist()
+        rules.unpersist()
     clean = spark.read.parquet(clean_path).select(*CLEAN_COLUMNS)
     return clean, spark.read.parquet(report_path)
 

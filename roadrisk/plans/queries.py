@@ -588,7 +588,10 @@ def segment_risk_trend(spark: SparkSession, base_dir: str) -> DataFrame:
     from roadrisk.operators.trends import segment_month_trend
     cfg = WindowConfig()
     windows = segment_windows(stages.clean(spark, base_dir), cfg, StudyArea(), group_cols=())
-    return segment_month_trend(windows, cfg.high_risk_threshold)
+    # The newest clean row of each split is never stale, so the newest valid time is the end of the data.
+    newest = stages.newest_valid_times(spark, base_dir)
+    last = max(newest.values()) if newest else None
+    return segment_month_trend(windows, cfg.high_risk_threshold, last)
 
 
 def hotspot_calibration(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -11,13 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadrisk.config import CleaningConfig, StudyArea, WindowConfig
-from roadrisk.operators.cleaning import clean_from_tagged, tagged_incidents
+from roadrisk.operators.cleaning import clean_from_tagged, newest_by_split, tagged_incidents, tagged_rules
 from roadrisk.operators.feeds import calendar_feed, loop_detector_feed, weather_feed
 from roadrisk.operators.split import assign_split
 from roadrisk.operators.windows import feature_table, segment_windows
 from roadrisk.sources.tables import read_optional_table, read_table
 
 _SPLIT_CACHE: dict[tuple, DataFrame] = {}
+_NEWEST_CACHE: dict[tuple, dict[str, str]] = {}
 
 
 def raw_reports(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -33,8 +34,17 @@ def split_reports(spark: SparkSession, base_dir: str, cfg: CleaningConfig = Clea
     return _SPLIT_CACHE[key]
 
 
+def newest_valid_times(spark: SparkSession, base_dir: str, cfg: CleaningConfig = CleaningConfig()) -> dict[str, str]:
+    """Per split, the newest valid publish time that the retention rule counts back from (one small job per input)."""
+    key = (spark.sparkContext.applicationId, base_dir, cfg)
+    if key not in _NEWEST_CACHE:
+        _NEWEST_CACHE[key] = newest_by_split(tagged_rules(split_reports(spark, base_dir, cfg), cfg))
+    return _NEWEST_CACHE[key]
+
+
 def tagged(spark: SparkSession, base_dir: str, cfg: CleaningConfig = CleaningConfig()) -> DataFrame:
-    return tagged_incidents(split_reports(spark, base_dir, cfg), cfg)
+    """Deduplicated, rule-tagged reports with staleness; the retention cutoffs are literals, so one scan feeds it."""
+    return tagged_incidents(split_reports(spark, base_dir, cfg), cfg, newest_valid_times(spark, base_dir, cfg))
 
 
 def clean(spark: SparkSession, base_dir: str, cfg: CleaningConfig = CleaningConfig()) -> DataFrame:
