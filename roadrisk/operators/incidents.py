@@ -108,20 +108,31 @@ def _cells_and_levels(clean: DataFrame, lattice: Lattice) -> DataFrame:
     return clean.withColumns({**cell_columns(lattice), "severity_level": severity_level(F.col("issue_reported"))})
 
 
-def _cell_stats(rows: DataFrame) -> DataFrame:
+def cell_stats(rows: DataFrame) -> DataFrame:
+    """Per occupied lattice cell: incident count, mean severity level and count relative to the busiest cell.
+
+    The table has at most one row per lattice cell whatever the data size. It
+    is written once as a reliable checkpoint in the shared checkpoint folder,
+    so the busiest-cell maximum, the percentile and every join that use it
+    read this small table instead of re-running the incident pipeline.
+    """
+    from roadrisk.session import checkpoint_root
+    checkpoint_root(rows.sparkSession)
     per_cell = (rows.where(F.col("cell_id").isNotNull()).groupBy("cell_id")
                 .agg(F.count(F.lit(1)).alias("cell_count"), F.avg("severity_level").alias("cell_severity")))
+    per_cell = per_cell.checkpoint(eager=True)
     busiest = per_cell.agg(F.max("cell_count")).scalar()
     return per_cell.withColumn("historical_risk", F.col("cell_count") / busiest)
 
 
-def with_cell_history(clean: DataFrame, lattice: Lattice = Lattice()) -> DataFrame:
+def with_cell_history(clean: DataFrame, lattice: Lattice = Lattice(), stats: DataFrame | None = None) -> DataFrame:
     """Clean rows plus cell id, severity level and their cell's count, mean level and relative risk.
 
     The per-cell table has at most one row per lattice cell, so it is broadcast.
     """
     rows = _cells_and_levels(clean, lattice)
-    return rows.join(F.broadcast(_cell_stats(rows)), "cell_id", "left")
+    stats = cell_stats(rows) if stats is None else stats
+    return rows.join(F.broadcast(stats), "cell_id", "left")
 
 
 def cell_history(clean: DataFrame, lattice: Lattice = Lattice()) -> DataFrame:
@@ -132,15 +143,12 @@ def cell_history(clean: DataFrame, lattice: Lattice = Lattice()) -> DataFrame:
 
 def grid_risk(clean: DataFrame, lattice: Lattice = Lattice()) -> DataFrame:
     """Per occupied cell: incidents, mean severity level, relative risk and severity-scaled risk, with its centre."""
-    rows = _cells_and_levels(clean, lattice).where(F.col("cell_id").isNotNull())
-    per_cell = rows.groupBy("cell_id").agg(F.count(F.lit(1)).alias("incidents"),
-                                           F.avg("severity_level").alias("mean_severity_level"))
-    busiest = per_cell.agg(F.max("incidents")).scalar()
+    stats = cell_stats(_cells_and_levels(clean, lattice))
     lat_c, lon_c = cell_center(F.col("cell_id"), lattice)
-    out = per_cell.withColumn("risk", F.col("incidents") / busiest)
-    return out.select("cell_id", lat_c.alias("center_lat"), lon_c.alias("center_lon"), "incidents",
-                      "mean_severity_level", "risk",
-                      (F.col("risk") * F.col("mean_severity_level") / F.lit(5.0)).alias("severity_risk"))
+    return stats.select("cell_id", lat_c.alias("center_lat"), lon_c.alias("center_lon"),
+                        F.col("cell_count").alias("incidents"), F.col("cell_severity").alias("mean_severity_level"),
+                        F.col("historical_risk").alias("risk"),
+                        (F.col("historical_risk") * F.col("cell_severity") / F.lit(5.0)).alias("severity_risk"))
 
 
 def exact_percentile_from_counts(values: DataFrame, value_col: str, count_col: str, q: float) -> DataFrame:
@@ -163,20 +171,25 @@ def exact_percentile_from_counts(values: DataFrame, value_col: str, count_col: s
     return located.agg((a + (F.max("_pos") - F.max("_i")) * (b - a)).alias("p"))
 
 
-def _p75(rows: DataFrame, q: float) -> DataFrame:
-    counts = rows.where(F.col("historical_risk").isNotNull()).groupBy("historical_risk").agg(
-        F.count(F.lit(1)).alias("_c"))
+def _p75(stats: DataFrame, q: float) -> DataFrame:
+    """The q-th percentile of historical risk over incidents on the lattice, from the per-cell table.
+
+    Every incident of a cell carries the cell's risk, so the (value, count)
+    table is the cell table summed by value.
+    """
+    counts = stats.groupBy("historical_risk").agg(F.sum("cell_count").alias("_c"))
     return exact_percentile_from_counts(counts, "historical_risk", "_c", q).withColumnRenamed("p", "p75")
 
 
-def high_risk_label(history: DataFrame, q: float = 0.75) -> DataFrame:
+def high_risk_label(clean: DataFrame, q: float = 0.75, lattice: Lattice = Lattice()) -> DataFrame:
     """1 when the incident's cell risk reaches the q-th percentile of risk over incidents.
 
     The percentile is exact: incidents share their cell's value, so it is
     computed from the (value, count) table of at most one row per cell.
     """
-    rows = history.where(F.col("historical_risk").isNotNull())
-    p75 = _p75(rows, q).scalar()
+    stats = cell_stats(_cells_and_levels(clean, lattice))
+    rows = with_cell_history(clean, lattice, stats).where(F.col("historical_risk").isNotNull())
+    p75 = _p75(stats, q).scalar()
     return rows.select(*ID, "historical_risk", p75.alias("p75"),
                        (F.col("historical_risk") >= p75).cast("int").alias("high_risk"))
 
@@ -245,9 +258,10 @@ def incident_training_set(clean: DataFrame, weather: DataFrame, area: StudyArea
     and the percentile are tiny broadcast tables, and the weather joins on
     the hour, so no join on the incident key is needed.
     """
-    rows = with_cell_history(clean).where(F.col("cell_id").isNotNull())
+    stats = cell_stats(_cells_and_levels(clean, Lattice()))
+    rows = with_cell_history(clean, Lattice(), stats).where(F.col("cell_id").isNotNull())
     rows = with_incident_weather(rows, weather)
-    rows = rows.withColumn("p75", _p75(rows, q).scalar())
+    rows = rows.withColumn("p75", _p75(stats, q).scalar())
     cols = {**cyclic_columns(), **daypart_columns(), **spatial_columns(area)}
     cols.update({c: F.col(c) for c in ("cell_count", "cell_severity", "historical_risk")})
     cols.update(interaction_columns(area))

@@ -37,7 +37,8 @@ def hourly_distribution(raw: DataFrame) -> DataFrame:
     ts = parse_wall_clock(F.col("published_date"))
     parsed = raw.select(F.hour(ts).alias("hour")).where(F.col("hour").isNotNull())
     counts = parsed.groupBy("hour").agg(F.count(F.lit(1)).alias("incident_count"))
-    total = parsed.agg(F.count(F.lit(1))).scalar()
+    # The total is the sum of at most 24 counts, so it reuses the grouping instead of a second pass.
+    total = counts.agg(F.sum("incident_count")).scalar()
     hours = raw.sparkSession.range(24).select(F.col("id").cast("int").alias("hour"))
     out = hours.join(counts, "hour", "left")
     n = F.coalesce(F.col("incident_count"), F.lit(0)).cast("bigint")
@@ -74,7 +75,8 @@ def dataset_stats(split_raw: DataFrame) -> DataFrame:
     rows = split_raw.select("split", ts.alias("_ts"))
     agg = rows.rollup("split").agg(F.count(F.lit(1)).alias("rows"), F.min("_ts").alias("first_published"),
                                    F.max("_ts").alias("last_published"), F.grouping("split").alias("_g"))
-    total = rows.agg(F.count(F.lit(1))).scalar()
+    # The overall row of the rollup is the total; the rollup has at most four rows, so an unpartitioned window is free.
+    total = F.max(F.when(F.col("_g") == 1, F.col("rows"))).over(Window.partitionBy())
     return agg.select(F.when(F.col("_g") == 1, F.lit("all")).otherwise(F.col("split")).alias("split"), "rows",
                       "first_published", "last_published", (F.col("rows") / total).alias("share"))
 

@@ -14,7 +14,7 @@ from roadrisk.operators import cleaning as clean_ops
 from roadrisk.operators import feeds as feed_ops
 from roadrisk.operators.windows import DENSE_COLUMNS, add_history, dense_windows, segment_windows
 from roadrisk.plans import jobs, stages
-from roadrisk.session import run_folder
+from roadrisk.session import checkpoint_root, run_folder
 from roadrisk.sources.tables import read_table
 from roadrisk.sources.weather import FORECAST_COLUMNS, OBSERVATION_COLUMNS, flatten_forecast, flatten_observations
 
@@ -116,7 +116,10 @@ def segment_geo_stats(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def sample_weights(spark: SparkSession, base_dir: str) -> DataFrame:
     from roadrisk.ml.weights import class_balance_weights
-    rows = stages.train_rows(spark, base_dir)
+    # Class sizes need every row before any weight is known: write the narrow train rows once and read them twice.
+    checkpoint_root(spark)
+    rows = stages.train_rows(spark, base_dir).select("segment_id", "window_start", "target_has_incident_next",
+                                                      "target_high_risk_next").checkpoint(eager=True)
     return class_balance_weights(rows).select("segment_id", "window_start", "target_has_incident_next",
                                               "target_high_risk_next", "weight")
 
@@ -125,6 +128,7 @@ def sample_weights(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _graph(spark: SparkSession, base_dir: str):
     from roadrisk.operators import graph as g
+    checkpoint_root(spark)
     vertices = g.segment_vertices(stages.train_rows(spark, base_dir)).checkpoint(eager=True)
     directed = g.knn_edges(vertices)
     und = g.undirected_edges(directed).checkpoint(eager=True)
@@ -133,7 +137,9 @@ def _graph(spark: SparkSession, base_dir: str):
 
 def segment_knn_edges(spark: SparkSession, base_dir: str) -> DataFrame:
     from roadrisk.operators import graph as g
-    vertices = g.segment_vertices(stages.train_rows(spark, base_dir))
+    # The vertex table (one row per training segment) feeds three sides of the blocked join: materialise it once.
+    checkpoint_root(spark)
+    vertices = g.segment_vertices(stages.train_rows(spark, base_dir)).checkpoint(eager=True)
     return g.knn_edges(vertices).select("src", "dst", "distance_km", "weight")
 
 
@@ -302,7 +308,7 @@ def grid_risk(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def high_risk_label(spark: SparkSession, base_dir: str) -> DataFrame:
     inc = _inc()
-    return inc.high_risk_label(inc.cell_history(stages.clean(spark, base_dir)))
+    return inc.high_risk_label(stages.clean(spark, base_dir))
 
 
 def _weather(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -371,7 +377,13 @@ def data_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def recent_activity(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _prof().recent_activity(stages.clean(spark, base_dir))
+    """Clean incidents in the 24 hours up to the newest one, overall and by category.
+
+    The newest clean publish time is the newest valid time of the retention
+    rule (never stale), so the bound costs no pass over the incidents.
+    """
+    newest = stages.newest_valid_times(spark, base_dir)
+    return _prof().recent_activity(stages.clean(spark, base_dir), max(newest.values()) if newest else None)
 
 
 def latest_incidents(spark: SparkSession, base_dir: str) -> DataFrame:
