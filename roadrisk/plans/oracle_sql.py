@@ -688,3 +688,63 @@ LEFT JOIN occupied p ON p.segment_id = m.segment_id AND p.month = CAST(m.month -
 ORACLE_SQL.update({
     "segment_risk_trend": SEGMENT_RISK_TREND_SQL,
 })
+
+CLEANING_REPORT_SQL = "WITH" + SPLIT_CTE + f""",
+firsts AS (
+    SELECT *, count(*) OVER (PARTITION BY split, traffic_report_id) AS copies
+    FROM split_rows
+    QUALIFY row_number() OVER (PARTITION BY split, traffic_report_id ORDER BY ingest_seq) = 1
+),
+t AS (
+    SELECT split, copies, {_parse('published_date')} AS pub,
+           upper({_strip("coalesce(issue_reported, 'UNKNOWN')")}) AS issue,
+           issue_reported IS NULL AS null_issue, agency IS NULL AS null_agency, address IS NULL AS null_address,
+           traffic_report_status_date_time IS NOT NULL
+               AND {_parse('traffic_report_status_date_time')} IS NULL AS bad_status,
+           CASE WHEN published_date IS NULL OR latitude IS NULL OR longitude IS NULL THEN 'missing_critical'
+                WHEN {_parse('published_date')} IS NULL THEN 'bad_published'
+                WHEN NOT coalesce(try_cast(latitude AS DOUBLE) BETWEEN 30.10 AND 30.62
+                                  AND try_cast(longitude AS DOUBLE) BETWEEN -98.10 AND -97.44, FALSE)
+                    THEN 'bad_coordinates' END AS reason
+    FROM firsts
+),
+s AS (
+    SELECT *, reason IS NULL
+              AND pub < max(CASE WHEN reason IS NULL THEN pub END) OVER (PARTITION BY split) - INTERVAL 730 DAY AS stale
+    FROM t
+)
+SELECT split, sum(copies) AS rows_in, sum(copies) - count(*) AS duplicates,
+       count(*) FILTER (WHERE reason = 'missing_critical') AS missing_critical,
+       count(*) FILTER (WHERE reason IS DISTINCT FROM 'missing_critical' AND null_issue) AS filled_issue,
+       count(*) FILTER (WHERE reason IS DISTINCT FROM 'missing_critical' AND null_agency) AS filled_agency,
+       count(*) FILTER (WHERE reason IS DISTINCT FROM 'missing_critical' AND null_address) AS filled_address,
+       count(*) FILTER (WHERE reason = 'bad_published') AS bad_published,
+       count(*) FILTER (WHERE (reason IS NULL OR reason = 'bad_coordinates') AND bad_status) AS bad_status_time,
+       count(*) FILTER (WHERE reason = 'bad_coordinates') AS bad_coordinates,
+       count(DISTINCT CASE WHEN reason IS NULL THEN issue END) AS distinct_issues,
+       count(*) FILTER (WHERE reason IS NULL AND stale) AS stale,
+       count(*) FILTER (WHERE reason IS NULL AND NOT stale) AS rows_out,
+       100.0 * count(*) FILTER (WHERE reason IS NULL AND NOT stale) / sum(copies) AS retention_pct
+FROM s GROUP BY split"""
+
+_SUMMARY_AGGS = ("count(*) AS incidents, avg(severity) AS mean_severity, min(published_date) AS first_published, "
+                 "max(published_date) AS last_published")
+
+DATA_SUMMARY_SQL = "WITH" + CELLS_CTE + f""",
+d AS (
+    SELECT severity, published_date, issue_reported AS issue, {_CATEGORY_CASE} AS category,
+           CAST(isodow(published_date) - 1 AS VARCHAR) AS weekday, CAST(hour(published_date) AS VARCHAR) AS hour,
+           CAST(cell_id AS VARCHAR) AS cell
+    FROM cells
+)
+SELECT 'total' AS dimension, 'all' AS value, {_SUMMARY_AGGS} FROM d
+UNION ALL SELECT 'issue', issue, {_SUMMARY_AGGS} FROM d GROUP BY issue
+UNION ALL SELECT 'category', category, {_SUMMARY_AGGS} FROM d GROUP BY category
+UNION ALL SELECT 'weekday', weekday, {_SUMMARY_AGGS} FROM d GROUP BY weekday
+UNION ALL SELECT 'hour', hour, {_SUMMARY_AGGS} FROM d GROUP BY hour
+UNION ALL SELECT 'cell', cell, {_SUMMARY_AGGS} FROM d WHERE cell IS NOT NULL GROUP BY cell"""
+
+ORACLE_SQL.update({
+    "cleaning_report": CLEANING_REPORT_SQL,
+    "data_summary": DATA_SUMMARY_SQL,
+})
