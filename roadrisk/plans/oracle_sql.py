@@ -748,3 +748,15 @@ ORACLE_SQL.update({
     "cleaning_report": CLEANING_REPORT_SQL,
     "data_summary": DATA_SUMMARY_SQL,
 })
+
+FLATTEN_FORECAST_PERIODS_SQL = f"""
+WITH periods AS (SELECT forecast_id, grid_point, issued_at, unnest(periods) AS p FROM forecast_documents)
+SELECT forecast_id, p.number AS number, grid_point, issued_at, {_parse('p.start_time')} AS start_time,
+       {_parse('p.end_time')} AS end_time, p.temperature_f AS temperature_f, p.wind_speed AS wind_speed,
+       p.wind_direction AS wind_direction, p.short_forecast AS short_forecast,
+       p.precip_probability.value AS precip_probability
+FROM periods"""
+
+ORACLE_SQL.update({
+    "flatten_forecast_periods": FLATTEN_FORECAST_PERIODS_SQL,
+})
