@@ -1,5 +1,6 @@
 """Sinks round trip exactly; approximate summaries stay within their stated error."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from roadrisk.operators.approx import frequent_items
@@ -97,3 +98,52 @@ def test_report_json_keeps_number_text_and_missing_fields(spark, tmp_path):
     assert got["A1"].latitude == "30.25" and got["A1"].longitude == "-97.75" and got["A1"].agency is None
     assert list(got["A1"].location.coordinates) == [-97.75, 30.25]
     assert got["A2"].issue_reported == "Crash" and got["A2"].latitude == "30.3" and got["A2"].location is None
+
+
+def _python_landing(pages):
+    """Brute-force landing: Python's json module, numbers kept as their literal text."""
+    import json
+
+    from roadrisk.sources.feed_pages import REPORT_OBJECT
+    fields = REPORT_OBJECT.fieldNames()
+    rows, bad, seq = [], set(), 0
+    for page_id, body in sorted(pages, key=lambda p: p[0]):
+        try:
+            doc = json.loads(body, parse_float=str, parse_int=str)
+        except (TypeError, ValueError):
+            bad.add(page_id)
+            continue
+        if not isinstance(doc, list) or not all(isinstance(o, dict) for o in doc):
+            bad.add(page_id)
+            continue
+        for pos, obj in enumerate(doc):
+            vals = []
+            for f in fields:
+                v = obj.get(f)
+                if f == "location" and v is not None:
+                    coords = v.get("coordinates")
+                    v = (v.get("type"), None if coords is None else tuple(float(c) for c in coords))
+                elif isinstance(v, bool):
+                    v = "true" if v else "false"
+                vals.append(v)
+            rows.append((seq, page_id, pos, *vals))
+            seq += 1
+    return rows, bad
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_page_landing_matches_python_json(spark, request, which):
+    from roadrisk.sources.feed_pages import LANDED_COLUMNS, land_pages
+    from roadrisk.sources.tables import read_table
+    base = request.getfixturevalue(which)
+    pages = read_table(spark, base, "feed_pages")
+    want_rows, want_bad = _python_landing([(r.page_id, r.body) for r in pages.select("page_id", "body").collect()])
+    rows, bad = land_pages(pages)
+
+    def norm(r):
+        loc = r["location"]
+        loc = None if loc is None else (loc["type"], None if loc["coordinates"] is None else tuple(loc["coordinates"]))
+        return tuple(loc if c == "location" else r[c] for c in LANDED_COLUMNS)
+
+    assert sorted(norm(r) for r in rows.collect()) == sorted(want_rows)
+    assert {r.page_id for r in bad.collect()} == want_bad
