@@ -129,13 +129,16 @@ def pagerank(ids: DataFrame, und: DataFrame, cfg: GraphConfig = GraphConfig()) -
     dangling = ranks.where("_dangling").agg(F.sum("pagerank")).first()[0] or 0.0
     try:
         for _ in range(cfg.pagerank_max_rounds):
-            contrib = (ranks.join(trans, ranks.segment_id == trans.src)
-                       .groupBy(F.col("dst").alias("segment_id")).agg(F.sum(F.col("pagerank") * F.col("p")).alias("_c")))
-            new = (ranks.select("segment_id", "_dangling", F.col("pagerank").alias("_old"))
-                   .join(contrib, "segment_id", "left")
-                   .select("segment_id", "_dangling", "_old",
-                           (F.lit(d) * (F.coalesce("_c", F.lit(0.0)) + F.lit(dangling / n)) + F.lit((1.0 - d) / n))
-                           .alias("pagerank")))
+            # Each vertex's own row (carrying its old rank) and the shares sent along its in-edges meet in one
+            # aggregation: a single shuffle per round.
+            sent = ranks.join(trans, ranks.segment_id == trans.src).select(
+                F.col("dst").alias("segment_id"), (F.col("pagerank") * F.col("p")).alias("_c"),
+                F.lit(None).cast("double").alias("_old"), F.lit(None).cast("boolean").alias("_dangling"))
+            own = ranks.select("segment_id", F.lit(0.0).alias("_c"), F.col("pagerank").alias("_old"), "_dangling")
+            summed = own.unionByName(sent).groupBy("segment_id").agg(
+                F.sum("_c").alias("_c"), F.max("_old").alias("_old"), F.max("_dangling").alias("_dangling"))
+            new = summed.select("segment_id", "_dangling", "_old",
+                                (F.lit(d) * (F.col("_c") + F.lit(dangling / n)) + F.lit((1.0 - d) / n)).alias("pagerank"))
             new = rounds.keep(new)
             stats = new.agg(F.sum(F.abs(F.col("pagerank") - F.col("_old"))).alias("err"),
                             F.sum(F.when(F.col("_dangling"), F.col("pagerank"))).alias("dm")).first()
