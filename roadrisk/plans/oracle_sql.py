@@ -760,3 +760,25 @@ FROM periods"""
 ORACLE_SQL.update({
     "flatten_forecast_periods": FLATTEN_FORECAST_PERIODS_SQL,
 })
+
+STREAM_INCIDENT_WEATHER_SQL = "WITH" + WEATHER_FEED_CTE + f""",
+firsts AS (
+    SELECT * FROM incident_reports WHERE traffic_report_id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY traffic_report_id ORDER BY ingest_seq) = 1
+),
+cleaned AS (
+    SELECT traffic_report_id, {_parse('published_date')} AS published_date,
+           upper({_strip("coalesce(issue_reported, 'UNKNOWN')")}) AS issue
+    FROM firsts
+    WHERE published_date IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL
+      AND {_parse('published_date')} IS NOT NULL
+      AND try_cast(latitude AS DOUBLE) BETWEEN 30.10 AND 30.62 AND try_cast(longitude AS DOUBLE) BETWEEN -98.10 AND -97.44
+)
+SELECT c.traffic_report_id, c.published_date, c.issue AS issue_reported,
+       CAST({_SEVERITY_CASE.replace('CASE issue', 'CASE c.issue')} AS DOUBLE) AS severity,
+       w.temperature_c, w.precipitation_mm, w.visibility_m
+FROM cleaned c LEFT JOIN weather w ON w.window_start = date_trunc('hour', c.published_date)"""
+
+ORACLE_SQL.update({
+    "stream_incident_weather": STREAM_INCIDENT_WEATHER_SQL,
+})
