@@ -782,3 +782,17 @@ FROM cleaned c LEFT JOIN weather w ON w.window_start = date_trunc('hour', c.publ
 ORACLE_SQL.update({
     "stream_incident_weather": STREAM_INCIDENT_WEATHER_SQL,
 })
+
+SEGMENT_TREND_ALERTS_SQL = """
+WITH trend AS (""" + SEGMENT_RISK_TREND_SQL + """),
+last AS (SELECT max(month) AS m FROM trend WHERE windows > 0),
+recent AS (SELECT t.* FROM trend t, last WHERE t.month BETWEEN CAST(last.m - INTERVAL 2 MONTH AS DATE) AND last.m)
+SELECT segment_id, CAST((SELECT m FROM last) - INTERVAL 2 MONTH AS DATE) AS from_month, (SELECT m FROM last) AS to_month,
+       sum(incidents) AS incidents, sum(high_risk_windows) AS high_risk_windows,
+       arg_max(high_risk_windows, month) AS last_month_high_risk_windows, sum(high_risk_change) AS high_risk_rise
+FROM recent GROUP BY segment_id
+HAVING count(*) FILTER (WHERE high_risk_change > 0) = 3"""
+
+ORACLE_SQL.update({
+    "segment_trend_alerts": SEGMENT_TREND_ALERTS_SQL,
+})

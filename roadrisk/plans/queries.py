@@ -606,6 +606,15 @@ def segment_risk_trend(spark: SparkSession, base_dir: str) -> DataFrame:
     return segment_month_trend(windows, cfg.high_risk_threshold, last)
 
 
+def segment_trend_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Segments whose high-risk hourly windows rose in each of the last three months of the data: a drift alert list."""
+    from roadrisk.operators.trends import rising_segments
+    newest = stages.newest_valid_times(spark, base_dir)
+    if not newest:
+        return rising_segments(segment_risk_trend(spark, base_dir), "1970-01-01 00:00:00")
+    return rising_segments(segment_risk_trend(spark, base_dir), max(newest.values()))
+
+
 def hotspot_calibration(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per decile of predicted next-window severity on test windows: mean prediction against mean observed severity."""
     from roadrisk.operators.trends import calibration_by_decile, decile_edges

@@ -85,3 +85,30 @@ def test_coverage_after_staging_matches_brute_force(spark, sf001):
         want = _coverage(cells, units)
         for k, v in want.items():
             assert getattr(got[scenario], k) == pytest.approx(v, rel=1e-9), (scenario, k)
+
+
+def test_rising_segments_need_a_rise_in_every_recent_month(spark):
+    rows = [  # segment, month, incidents, high-risk windows, change in high-risk windows
+        ("up", "2024-03-01", 2, 1, 1), ("up", "2024-04-01", 3, 2, 1), ("up", "2024-05-01", 5, 4, 2),
+        ("flat", "2024-03-01", 2, 1, 1), ("flat", "2024-04-01", 2, 1, 0), ("flat", "2024-05-01", 4, 3, 2),
+        ("gap", "2024-03-01", 1, 1, 1), ("gap", "2024-05-01", 1, 1, 1),
+        ("old", "2024-01-01", 1, 1, 1), ("old", "2024-02-01", 2, 2, 1), ("old", "2024-03-01", 3, 3, 1),
+    ]
+    trend = spark.createDataFrame(
+        [(s, dt.date.fromisoformat(m), n, h, c) for s, m, n, h, c in rows],
+        "segment_id string, month date, incidents bigint, high_risk_windows bigint, high_risk_change bigint")
+    got = trends.rising_segments(trend, "2024-05-20 10:00:00").collect()
+    assert [(r.segment_id, r.from_month.isoformat(), r.to_month.isoformat(), r.incidents, r.high_risk_windows,
+             r.last_month_high_risk_windows, r.high_risk_rise) for r in got] == \
+        [("up", "2024-03-01", "2024-05-01", 10, 7, 4, 4)]
+
+
+def test_trend_alerts_match_reference_sql_where_segments_rise(spark):
+    import os
+
+    from roadrisk.plans.oracle_sql import SEGMENT_TREND_ALERTS_SQL
+    from tests.compare import assert_same_rows
+    base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    df = queries.segment_trend_alerts(spark, base)
+    assert df.count() > 0
+    assert_same_rows(df, base, SEGMENT_TREND_ALERTS_SQL)
