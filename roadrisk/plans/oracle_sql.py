@@ -796,3 +796,25 @@ HAVING count(*) FILTER (WHERE high_risk_change > 0) = 3"""
 ORACLE_SQL.update({
     "segment_trend_alerts": SEGMENT_TREND_ALERTS_SQL,
 })
+
+WEEKLY_CELL_RISK_DRIFT_SQL = "WITH" + CELLS_CTE + """,
+weekly AS (
+    SELECT cell_id, CAST(date_trunc('week', published_date) AS DATE) AS week_start, count(*) AS incidents
+    FROM cells WHERE cell_id IS NOT NULL GROUP BY ALL
+),
+hist AS (
+    SELECT *, coalesce(sum(incidents) OVER w, 0) AS s, coalesce(sum(incidents * incidents) OVER w, 0) AS ss,
+           count(*) OVER w AS history_weeks
+    FROM weekly
+    WINDOW w AS (PARTITION BY cell_id ORDER BY (week_start - DATE '1970-01-05') // 7
+                 RANGE BETWEEN 8 PRECEDING AND 1 PRECEDING)
+)
+SELECT cell_id, week_start, incidents, history_weeks, s / 8.0 AS trailing_mean,
+       sqrt(greatest(ss / 8.0 - (s / 8.0) * (s / 8.0), 0.0)) AS trailing_std,
+       CASE WHEN sqrt(greatest(ss / 8.0 - (s / 8.0) * (s / 8.0), 0.0)) > 0
+            THEN (incidents - s / 8.0) / sqrt(greatest(ss / 8.0 - (s / 8.0) * (s / 8.0), 0.0)) END AS z_score
+FROM hist"""
+
+ORACLE_SQL.update({
+    "weekly_cell_risk_drift": WEEKLY_CELL_RISK_DRIFT_SQL,
+})

@@ -615,6 +615,14 @@ def segment_trend_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
     return rising_segments(segment_risk_trend(spark, base_dir), max(newest.values()))
 
 
+def weekly_cell_risk_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per lattice cell and week: clean incidents against the cell's 8 preceding weeks, with a z-score."""
+    from roadrisk.operators.incidents import cell_columns
+    from roadrisk.operators.trends import weekly_cell_drift
+    clean = stages.clean(spark, base_dir)
+    return weekly_cell_drift(clean.select("published_date", cell_columns()["cell_id"].alias("cell_id")))
+
+
 def hotspot_calibration(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per decile of predicted next-window severity on test windows: mean prediction against mean observed severity."""
     from roadrisk.operators.trends import calibration_by_decile, decile_edges

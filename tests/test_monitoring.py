@@ -112,3 +112,24 @@ def test_trend_alerts_match_reference_sql_where_segments_rise(spark):
     df = queries.segment_trend_alerts(spark, base)
     assert df.count() > 0
     assert_same_rows(df, base, SEGMENT_TREND_ALERTS_SQL)
+
+
+def test_weekly_drift_counts_empty_weeks_as_zero(spark):
+    h = dt.datetime
+    # Cell 7: two incidents in each of weeks 1..8 except week 5, then six in week 9. Cell 9: one flat week pair.
+    rows = [(7, h(2024, 1, 1) + dt.timedelta(weeks=w, hours=i)) for w in range(8) if w != 4 for i in range(2)]
+    rows += [(7, h(2024, 3, 1, 12) + dt.timedelta(hours=i)) for i in range(6)]       # the Friday of week 9
+    rows += [(9, h(2024, 1, 1)), (9, h(2024, 1, 8)), (None, h(2024, 1, 8))]           # off-lattice row ignored
+    cells = spark.createDataFrame(rows, "cell_id int, published_date timestamp_ntz")
+    got = {(r.cell_id, r.week_start.isoformat()): r for r in trends.weekly_cell_drift(cells).collect()}
+    last = got[(7, "2024-02-26")]
+    xs = [2, 2, 2, 2, 0, 2, 2, 2]
+    mean = sum(xs) / 8
+    std = math.sqrt(sum(x * x for x in xs) / 8 - mean * mean)
+    assert (last.incidents, last.history_weeks) == (6, 7)
+    assert last.trailing_mean == pytest.approx(mean) and last.trailing_std == pytest.approx(std)
+    assert last.z_score == pytest.approx((6 - mean) / std)
+    first = got[(7, "2024-01-01")]
+    assert (first.history_weeks, first.trailing_mean, first.trailing_std, first.z_score) == (0, 0.0, 0.0, None)
+    assert got[(9, "2024-01-08")].trailing_mean == pytest.approx(1 / 8)
+    assert all(k[0] is not None for k in got)
