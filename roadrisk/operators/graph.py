@@ -10,9 +10,17 @@ and cut lineage with reliable checkpoints.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from roadrisk.config import EARTH_RADIUS_KM, GraphConfig, StudyArea
+from roadrisk.functions.geo import haversine_km
+from roadrisk.operators.iterate import IterationLimitError
+from roadrisk.operators.iterate import Rounds as _Rounds
+
 
 def segment_vertices(train_windows: DataFrame) -> DataFrame:
     """Per training segment: mean centroid, mean incidents and mean severity per occupied window."""
@@ -24,16 +32,6 @@ def segment_vertices(train_windows: DataFrame) -> DataFrame:
     )
 
 
-import math
-
-from pyspark import StorageLevel
-from pyspark.sql import Window
-
-from roadrisk.config import EARTH_RADIUS_KM, GraphConfig, StudyArea
-from roadrisk.functions.geo import haversine_km
-from roadrisk.operators.iterate import IterationLimitError, Rounds as _Rounds
-
-
 def cell_sizes(cfg: GraphConfig = GraphConfig(), area: StudyArea = StudyArea()) -> tuple[float, float]:
     """Blocking-cell sizes in degrees, at least one radius wide on both axes anywhere in the area."""
     km_per_deg = EARTH_RADIUS_KM * math.pi / 180.0

@@ -31,8 +31,6 @@ def test_json_lines_round_trip_keeps_every_value(spark, odd):
 
 
 def test_unknown_sink_format_is_an_error(spark, odd):
-    import pytest
-
     from roadrisk.sources.sinks import write_table
     with pytest.raises(ValueError):
         write_table(stages.clean(spark, odd), "/tmp/never-written", "xml")
