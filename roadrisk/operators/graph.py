@@ -329,3 +329,13 @@ def node_features(vertices: DataFrame, und: DataFrame, cfg: GraphConfig = GraphC
     return out.fillna(0, subset=["degree"]).fillna(
         0.0, subset=["degree_centrality", "weighted_degree", "pagerank", "betweenness_centrality",
                      "clustering_coefficient"]).select(*NODE_FEATURE_COLUMNS)
+
+
+def with_density_degree(nodes: DataFrame) -> DataFrame:
+    """Add ``density_degree`` = degree * incident_density to a node-feature table.
+
+    An alternative to ``weighted_degree`` (the sum of incident edge weights)
+    that scales a segment's connectivity by how busy it is; isolated
+    segments get 0.
+    """
+    return nodes.withColumn("density_degree", F.col("degree").cast("double") * F.col("incident_density"))

@@ -170,3 +170,10 @@ def test_knn_edges_match_brute_force(spark):
     assert got == want
     plan = g.knn_edges(_vertices(spark, pts))._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_density_degree_scales_degree_by_incident_density(spark):
+    nodes = spark.createDataFrame([("a", 3, 0.5), ("b", 0, 2.0), ("c", 2, None)],
+                                  "segment_id string, degree bigint, incident_density double")
+    got = {r.segment_id: r.density_degree for r in g.with_density_degree(nodes).collect()}
+    assert got == {"a": 1.5, "b": 0.0, "c": None}
