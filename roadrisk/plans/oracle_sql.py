@@ -818,3 +818,37 @@ FROM hist"""
 ORACLE_SQL.update({
     "weekly_cell_risk_drift": WEEKLY_CELL_RISK_DRIFT_SQL,
 })
+
+STREAM_SEGMENT_WINDOW_COUNTS_SQL = f"""
+WITH typed AS (
+    SELECT traffic_report_id, ingest_seq, {_parse('published_date')} AS published_date,
+           upper({_strip("coalesce(issue_reported, 'UNKNOWN')")}) AS issue,
+           try_cast(latitude AS DOUBLE) AS latitude, try_cast(longitude AS DOUBLE) AS longitude,
+           coalesce(address, 'UNKNOWN') AS address
+    FROM incident_reports
+    WHERE published_date IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL
+),
+valid AS (
+    SELECT * FROM typed
+    WHERE published_date IS NOT NULL AND latitude BETWEEN 30.10 AND 30.62 AND longitude BETWEEN -98.10 AND -97.44
+),
+counted AS (
+    SELECT * FROM valid WHERE traffic_report_id IS NULL
+    UNION ALL
+    SELECT * FROM valid WHERE traffic_report_id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY traffic_report_id ORDER BY ingest_seq) = 1
+),
+keyed AS (
+    SELECT traffic_report_id, CAST({_SEVERITY_CASE} AS DECIMAL(18, 2)) AS severity,
+           CASE WHEN upper({_strip('address')}) = 'UNKNOWN'
+                THEN CAST(round_even(latitude, 3) AS VARCHAR) || '_' || CAST(round_even(longitude, 3) AS VARCHAR)
+                ELSE upper({_strip('address')}) END AS segment_id,
+           date_trunc('hour', published_date) AS window_start
+    FROM counted
+)
+SELECT segment_id, window_start, count(traffic_report_id) AS incident_count, CAST(sum(severity) AS DOUBLE) AS severity_sum
+FROM keyed GROUP BY ALL"""
+
+ORACLE_SQL.update({
+    "stream_segment_window_counts": STREAM_SEGMENT_WINDOW_COUNTS_SQL,
+})
