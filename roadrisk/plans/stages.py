@@ -2,7 +2,9 @@
 
 Queries over the same input in one session reuse the same split boundaries
 (the split is the only stage that runs jobs while planning), so composing
-several queries does not repeat that work.
+several queries does not repeat that work. The retention cutoffs (newest
+valid time per split) are cached the same way. After new files land in a
+folder the session has read, :func:`forget_input` drops these caches.
 """
 
 from __future__ import annotations
@@ -21,6 +23,20 @@ _SPLIT_CACHE: dict[tuple, DataFrame] = {}
 _NEWEST_CACHE: dict[tuple, dict[str, str]] = {}
 
 
+def forget_input(spark: SparkSession, base_dir: str) -> None:
+    """Drop this session's cached split boundaries, retention cutoffs and trained model for ``base_dir``.
+
+    Call it when new files land in a folder the session has already read, so
+    the next query recomputes them from the current contents.
+    """
+    app = spark.sparkContext.applicationId
+    for cache in (_SPLIT_CACHE, _NEWEST_CACHE):
+        for key in [k for k in cache if k[0] == app and k[1] == base_dir]:
+            del cache[key]
+    from roadrisk.plans import model_stage
+    model_stage.forget(spark, base_dir)
+
+
 def raw_reports(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "incident_reports")
 

@@ -31,3 +31,14 @@ def test_spatial_joins_are_equi_joins(spark, sf001):
     for df in (queries.nearby_incident_pairs(spark, sf001), queries.segment_knn_edges(spark, sf001)):
         text = plan_text(df)
         assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
+
+
+def test_forgetting_an_input_recomputes_its_split_and_cutoffs(spark, odd):
+    from roadrisk.plans import stages
+    first = stages.split_reports(spark, odd)
+    cutoffs = stages.newest_valid_times(spark, odd)
+    assert stages.split_reports(spark, odd) is first
+    stages.forget_input(spark, odd)
+    again = stages.split_reports(spark, odd)
+    assert again is not first
+    assert stages.newest_valid_times(spark, odd) == cutoffs
