@@ -1,10 +1,10 @@
 """Shared, lazily built stages of the incident pipeline for one input folder.
 
-Queries over the same input in one session reuse the same split boundaries
-(the split is the only stage that runs jobs while planning), so composing
-several queries does not repeat that work. The retention cutoffs (newest
-valid time per split) are cached the same way. After new files land in a
-folder the session has read, :func:`forget_input` drops these caches.
+Two stages run small jobs while planning: the split boundaries and the
+retention cutoffs (newest valid time per split). Queries over the same
+input in one session reuse both, so composing several queries does not
+repeat that work. After new files land in a folder the session has read,
+:func:`forget_input` drops these caches.
 """
 
 from __future__ import annotations
