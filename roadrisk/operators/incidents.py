@@ -155,7 +155,9 @@ def exact_percentile_from_counts(values: DataFrame, value_col: str, count_col: s
     """Exact percentile with linear interpolation at position q (n - 1), from a (value, count) table.
 
     Works on the distinct values only, so its cost follows the number of
-    distinct values, not the number of rows. Returns one row with ``p``.
+    distinct values, not the number of rows. The running count is one
+    unpartitioned window, so the value table must be small: callers pass the
+    per-cell table, at most one row per lattice cell. Returns one row with ``p``.
     """
     w = Window.orderBy(value_col)
     cum = values.withColumn("_hi", F.sum(count_col).over(w.rowsBetween(Window.unboundedPreceding, 0))) \
