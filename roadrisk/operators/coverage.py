@@ -95,6 +95,30 @@ def coverage_metrics(nearest: DataFrame, minutes_per_degree: float = 200.0, q: f
         F.avg(F.when(F.col("_high"), F.col("minutes"))).alias("high_risk_mean_minutes"))
 
 
+def coverage_by_hour(hourly_cells: DataFrame, nearest: DataFrame, minutes_per_degree: float = 200.0,
+                     q: float = 0.75) -> DataFrame:
+    """Per hour of day: :func:`coverage_metrics` of that hour's risk cells, weighted by that hour's risk.
+
+    ``hourly_cells`` has ``hour, cell_id, severity_risk``; ``nearest`` has one
+    row per cell with ``distance_deg`` (null without an in-service unit). The
+    high-risk threshold is the exact q-th percentile of risk within each hour,
+    a group of at most one value per lattice cell.
+    """
+    rows = hourly_cells.join(nearest.select("cell_id", "distance_deg"), "cell_id").select(
+        "hour", (F.col("distance_deg") * F.lit(minutes_per_degree)).alias("minutes"),
+        F.col("severity_risk").alias("risk"))
+    cut = rows.groupBy("hour").agg(F.percentile("risk", q).alias("_p"))
+    rows = rows.join(F.broadcast(cut), "hour")
+    return rows.groupBy("hour").agg(
+        F.count(F.lit(1)).alias("cells"),
+        F.avg("minutes").alias("mean_minutes"), F.max("minutes").alias("max_minutes"),
+        (F.lit(100.0) * F.avg((F.col("minutes") < 10).cast("double"))).alias("pct_under_10"),
+        (F.lit(100.0) * F.avg((F.col("minutes") < 15).cast("double"))).alias("pct_under_15"),
+        (F.sum(F.col("risk") * F.col("minutes")) / F.sum(F.when(F.col("minutes").isNotNull(), F.col("risk"))))
+        .alias("risk_weighted_minutes"),
+        F.avg(F.when(F.col("risk") > F.col("_p"), F.col("minutes"))).alias("high_risk_mean_minutes"))
+
+
 def unit_risk_levels(locations: DataFrame, units: DataFrame, radius: float = 0.03) -> DataFrame:
     """Per unit: locations within ``radius`` degrees (strictly), their mean risk and a HIGH/MEDIUM/LOW level.
 

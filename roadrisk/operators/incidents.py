@@ -151,6 +151,21 @@ def grid_risk(clean: DataFrame, lattice: Lattice = Lattice()) -> DataFrame:
                         (F.col("historical_risk") * F.col("cell_severity") / F.lit(5.0)).alias("severity_risk"))
 
 
+def hourly_cell_risk(clean: DataFrame, lattice: Lattice = Lattice()) -> DataFrame:
+    """Per hour of day and occupied lattice cell: severity risk from that hour's incidents only.
+
+    As :func:`grid_risk`, but the count is relative to the busiest cell of
+    the same hour. The window runs over one hour's cells, at most one row per
+    lattice cell.
+    """
+    rows = _cells_and_levels(clean, lattice).where(F.col("cell_id").isNotNull())
+    per = rows.groupBy(F.hour("published_date").alias("hour"), "cell_id").agg(
+        F.count(F.lit(1)).alias("incidents"), F.avg("severity_level").alias("mean_severity_level"))
+    busiest = F.max("incidents").over(Window.partitionBy("hour"))
+    return per.select("hour", "cell_id", "incidents",
+                      (F.col("incidents") / busiest * F.col("mean_severity_level") / F.lit(5.0)).alias("severity_risk"))
+
+
 def exact_percentile_from_counts(values: DataFrame, value_col: str, count_col: str, q: float) -> DataFrame:
     """Exact percentile with linear interpolation at position q (n - 1), from a (value, count) table.
 

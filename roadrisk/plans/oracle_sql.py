@@ -852,3 +852,25 @@ FROM keyed GROUP BY ALL"""
 ORACLE_SQL.update({
     "stream_segment_window_counts": STREAM_SEGMENT_WINDOW_COUNTS_SQL,
 })
+
+UNIT_COVERAGE_BY_HOUR_SQL = "WITH" + RISK_CELLS_CTE + """,
+hourly AS (
+    SELECT CAST(hour(published_date) AS INTEGER) AS hour, cell_id, count(*) AS n, avg(severity_level) AS lvl
+    FROM cells WHERE cell_id IS NOT NULL GROUP BY ALL
+),
+hour_risk AS (SELECT hour, cell_id, n / max(n) OVER (PARTITION BY hour) * lvl / 5.0 AS risk FROM hourly),
+m AS (
+    SELECT h.hour, h.risk, 200 * x.distance_deg AS minutes
+    FROM hour_risk h LEFT JOIN nearest x ON x.cell_id = h.cell_id
+),
+cut AS (SELECT hour, quantile_cont(risk, 0.75) AS p75 FROM m GROUP BY hour)
+SELECT m.hour, count(*) AS cells, avg(minutes) AS mean_minutes, max(minutes) AS max_minutes,
+       100.0 * avg(CASE WHEN minutes < 10 THEN 1.0 WHEN minutes IS NOT NULL THEN 0.0 END) AS pct_under_10,
+       100.0 * avg(CASE WHEN minutes < 15 THEN 1.0 WHEN minutes IS NOT NULL THEN 0.0 END) AS pct_under_15,
+       sum(risk * minutes) / sum(CASE WHEN minutes IS NOT NULL THEN risk END) AS risk_weighted_minutes,
+       avg(CASE WHEN risk > cut.p75 THEN minutes END) AS high_risk_mean_minutes
+FROM m JOIN cut ON cut.hour = m.hour GROUP BY m.hour"""
+
+ORACLE_SQL.update({
+    "unit_coverage_by_hour": UNIT_COVERAGE_BY_HOUR_SQL,
+})

@@ -410,6 +410,13 @@ def coverage_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     return metrics(nearest_unit(spark, base_dir))
 
 
+def unit_coverage_by_hour(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per hour of day: response-time coverage of the occupied cells, weighted by the risk of that hour's incidents."""
+    from roadrisk.operators.coverage import coverage_by_hour
+    near = nearest_unit(spark, base_dir)
+    return coverage_by_hour(_inc().hourly_cell_risk(stages.clean(spark, base_dir)), near)
+
+
 def unit_risk_levels(spark: SparkSession, base_dir: str) -> DataFrame:
     from roadrisk.operators.coverage import unit_risk_levels as levels
     return levels(grid_risk(spark, base_dir), read_table(spark, base_dir, "response_units"))
