@@ -417,6 +417,24 @@ def unit_coverage_by_hour(spark: SparkSession, base_dir: str) -> DataFrame:
     return coverage_by_hour(_inc().hourly_cell_risk(stages.clean(spark, base_dir)), near)
 
 
+def staged_coverage_by_hour(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per scenario (current units, staged units) and hour of day: coverage of the cells weighted by that hour's risk."""
+    from roadrisk.operators.coverage import coverage_by_hour
+    from roadrisk.operators.coverage import nearest_unit as nearest
+    inc = _inc()
+    checkpoint_root(spark)
+    clean = stages.clean(spark, base_dir)
+    cells = inc.grid_risk(clean)
+    # Both scenarios read the same hourly risk table (at most 24 rows per lattice cell): materialise it once.
+    hourly = inc.hourly_cell_risk(clean).checkpoint(eager=True)
+    staged = stage_units(spark, base_dir).select(
+        F.col("unit").cast("bigint").alias("unit_id"), "latitude", "longitude", F.lit(True).alias("in_service"))
+    current = coverage_by_hour(hourly, nearest(cells, read_table(spark, base_dir, "response_units")))
+    after = coverage_by_hour(hourly, nearest(cells, staged))
+    return (current.select(F.lit("current").alias("scenario"), "*")
+            .unionByName(after.select(F.lit("staged").alias("scenario"), "*")))
+
+
 def unit_risk_levels(spark: SparkSession, base_dir: str) -> DataFrame:
     from roadrisk.operators.coverage import unit_risk_levels as levels
     return levels(grid_risk(spark, base_dir), read_table(spark, base_dir, "response_units"))

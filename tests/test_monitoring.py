@@ -133,3 +133,24 @@ def test_weekly_drift_counts_empty_weeks_as_zero(spark):
     assert (first.history_weeks, first.trailing_mean, first.trailing_std, first.z_score) == (0, 0.0, 0.0, None)
     assert got[(9, "2024-01-08")].trailing_mean == pytest.approx(1 / 8)
     assert all(k[0] is not None for k in got)
+
+
+def test_staged_coverage_by_hour_matches_brute_force(spark, sf001):
+    from roadrisk.operators.incidents import hourly_cell_risk
+    from roadrisk.plans import stages
+    got = {(r.scenario, r.hour): r for r in queries.staged_coverage_by_hour(spark, sf001).collect()}
+    centre = {r.cell_id: (r.center_lat, r.center_lon) for r in queries.grid_risk(spark, sf001).collect()}
+    hourly = {}
+    for r in hourly_cell_risk(stages.clean(spark, sf001)).collect():
+        hourly.setdefault(r.hour, []).append((*centre[r.cell_id], r.severity_risk))
+    staged = [(r.latitude, r.longitude) for r in queries.stage_units(spark, sf001).collect()]
+    current = [(r.latitude, r.longitude) for r in spark.read.parquet(f"{sf001}/response_units.parquet").collect()
+               if r.in_service and r.latitude is not None and r.longitude is not None]
+    assert sorted(got) == sorted((s, h) for s in ("current", "staged") for h in hourly)
+    for scenario, units in (("current", current), ("staged", staged)):
+        for hour, cells in hourly.items():
+            want = _coverage(cells, units)
+            row = got[(scenario, hour)]
+            assert row.cells == len(cells)
+            for k, v in want.items():
+                assert getattr(row, k) == pytest.approx(v, rel=1e-9), (scenario, hour, k)
