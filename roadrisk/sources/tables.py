@@ -123,7 +123,10 @@ def read_report_json(spark: SparkSession, path: str, json_array: bool = True) ->
     (``json_array=False``, one object per line) splits inside a file and is
     the format to land at scale. Numbers given for text fields keep their
     literal text. ``ingest_seq`` numbers the rows in scan order: unique,
-    increasing within a file, and stable across re-reads of the same files.
+    increasing within a file, and stable across re-reads of the same files
+    with the same split settings (it encodes the scan partition). To number
+    reports strictly in landing order, land the pages instead
+    (:mod:`roadrisk.sources.feed_pages`).
     """
     fields = T.StructType([f for f in RAW_REPORT.fields if f.name != "ingest_seq"])
     reader = spark.read.schema(fields).option("mode", "PERMISSIVE")
