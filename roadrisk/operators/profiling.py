@@ -37,11 +37,11 @@ def hourly_distribution(raw: DataFrame) -> DataFrame:
     ts = parse_wall_clock(F.col("published_date"))
     parsed = raw.select(F.hour(ts).alias("hour")).where(F.col("hour").isNotNull())
     counts = parsed.groupBy("hour").agg(F.count(F.lit(1)).alias("incident_count"))
-    # The total is the sum of at most 24 counts, so it reuses the grouping instead of a second pass.
-    total = counts.agg(F.sum("incident_count")).scalar()
     hours = raw.sparkSession.range(24).select(F.col("id").cast("int").alias("hour"))
     out = hours.join(counts, "hour", "left")
     n = F.coalesce(F.col("incident_count"), F.lit(0)).cast("bigint")
+    # The total is the sum of the 24 hourly counts: an unpartitioned window over 24 rows, no second pass.
+    total = F.sum(n).over(Window.partitionBy())
     return out.select("hour", n.alias("incident_count"),
                       F.when(total > 0, n / total).otherwise(F.lit(0.0)).alias("share"))
 

@@ -58,6 +58,7 @@ def test_incident_plans_scan_the_raw_reports_once(spark, sf001):
     # Subqueries included: the retention cutoffs are literals and the per-cell statistics a checkpoint, so
     # no query re-runs the deduplication of the raw reports for a maximum, a total or a percentile.
     for name in ("cell_history", "high_risk_label", "interaction_features", "incident_training_set",
-                 "recent_activity", "dataset_stats", "segment_risk_trend", "weekly_cell_risk_drift"):
+                 "recent_activity", "dataset_stats", "hourly_distribution", "segment_risk_trend",
+                 "weekly_cell_risk_drift"):
         assert _raw_report_scans(getattr(queries, name)(spark, sf001)) == 1, name
     assert _raw_report_scans(queries.sample_weights(spark, sf001)) == 0
