@@ -9,6 +9,8 @@ result is exact for any number of units.
 
 from __future__ import annotations
 
+import math
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,10 +33,23 @@ def _bucket(sites: DataFrame, cell: float) -> DataFrame:
                         F.floor(F.col("slon") / cell).alias("cy"))
 
 
-def nearest_site(points: DataFrame, sites: DataFrame, start_cell: float = 0.01, max_rounds: int = 40) -> DataFrame:
+def _spacing(sites: DataFrame) -> float:
+    """Typical distance between sites: the square root of their bounding-box area per site (one small aggregate)."""
+    row = sites.agg(F.count(F.lit(1)).alias("n"), (F.max("slat") - F.min("slat")).alias("h"),
+                    (F.max("slon") - F.min("slon")).alias("w")).first()
+    if not row["n"]:
+        return 0.01
+    area = max((row["h"] or 0.0) * (row["w"] or 0.0), 1e-8)
+    return min(1.0, max(1e-4, math.sqrt(area / row["n"])))
+
+
+def nearest_site(points: DataFrame, sites: DataFrame, start_cell: float | None = None, max_rounds: int = 40
+                 ) -> DataFrame:
     """For each point ``(pid, plat, plon)`` the nearest site ``(sid, slat, slon)``; ties by smaller ``sid``.
 
-    Returns ``pid, sid, distance``; points with no site get nulls.
+    Returns ``pid, sid, distance``; points with no site get nulls. The first
+    probe cell defaults to the sites' typical spacing, so most points resolve
+    in the first round; the result is exact for any start.
     """
     spark = points.sparkSession
     checkpoint_root(spark)
@@ -43,7 +58,7 @@ def nearest_site(points: DataFrame, sites: DataFrame, start_cell: float = 0.01,
     remaining = points.where(F.col("plat").isNotNull() & F.col("plon").isNotNull())
     unplaced = points.where(F.col("plat").isNull() | F.col("plon").isNull()).select("pid")
     found = []
-    cell = start_cell
+    cell = start_cell if start_cell is not None else _spacing(sites)
     try:
         if sites.limit(1).count() > 0:
             for _ in range(max_rounds):
