@@ -169,15 +169,17 @@ def starting_grid(lat_min: float = 30.15, lat_max: float = 30.47, lon_min: float
 
 
 def stage_units(locations: DataFrame, start: list[tuple[int, float, float]] | None = None, max_rounds: int = 30,
-                tol: float = 1e-6, probe_cell: float = 0.05) -> DataFrame:
+                tol: float = 1e-6, probe_cell: float | None = None) -> DataFrame:
     """Weighted k-median: place units to minimise sum(weight * distance to nearest unit).
 
     ``locations`` has ``lat, lon, weight``. Each round assigns locations to
     their nearest unit and moves every unit by one Weiszfeld step over its
     locations (``groupBy(unit).agg``); only the k unit positions reach the
     driver. The objective never rises: a round that would raise it stops
-    the search at the previous positions. Returns ``unit, latitude,
-    longitude, locations, objective`` where objective is the total.
+    the search at the previous positions. ``probe_cell`` is the first cell
+    of each nearest-unit search (default: the units' typical spacing).
+    Returns ``unit, latitude, longitude, locations, objective`` where
+    objective is the total.
     """
     spark = locations.sparkSession
     units = start or starting_grid()
