@@ -16,16 +16,20 @@ counts as empty and has no tokens; repeated rows are encoded alike.
 from __future__ import annotations
 
 import re
-from itertools import chain
+from array import array
+from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Unicode white space, as the tokenizer's normaliser folds it.
-WORD = re.compile("[^\t-\r \x85\xa0  -     　]+")
+WORD = re.compile(r"[^\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
+#: Latin letters that lower-case one to one and never combine with a neighbour of this range.
+LETTERS = re.compile("[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0131-\u017e]+")
 LEAF_CHARS = 16
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 800_000
 ROWS_AT_ONCE = 256
 
 
@@ -83,34 +87,51 @@ class TreeEncoder:
         self.special = {t.content: i for i, t in self.full.get_added_tokens_decoder().items()}
         self.at_special = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
         self.leaf_chars = leaf_chars
-        self.known: dict[str, tuple[int, ...]] = {}
+        self.tokens = {i: t for t, i in self.full.get_vocab().items()}
+        self.known: dict[str, bytes] = {}
+        self.ending = lru_cache(20_000)(self._word)
+        # where letter runs are pieces of their own, they go to the merge table directly, which is several times faster
+        split = self.full.pre_tokenizer.pre_tokenize_str if self.full.pre_tokenizer else lambda text: []
+        alphabet = "".join(filter(LETTERS.match, map(chr, range(0x180))))
+        self.letters = {ord(c): split(c)[0][0] for c in alphabet if split(c)}
+        pieces = [end - start for _, (start, end) in split(f"{alphabet}!{alphabet}")]
+        if self.normalise(alphabet) != alphabet.lower() or pieces != [len(alphabet), 1, len(alphabet)]:
+            self.letters = {}
 
     def _located(self, pieces: list[str]) -> list[list[tuple[int, int, int]]]:
         return [[(t, *at) for t, at in zip(e.ids, e.offsets)]
                 for e in self.bare.encode_batch(pieces, add_special_tokens=False)]
 
-    def _long_word(self, word: str) -> tuple[int, ...]:
+    def _word(self, word: str) -> list[int]:
+        """Ids of one run between white space."""
+        if len(word) <= self.leaf_chars:
+            if self.letters and (run := LETTERS.match(word)) and word[run.end():].isascii():
+                ids = [t.id for t in self.full.model.tokenize(run[0].lower().translate(self.letters))]
+                return ids + self.ending(word[run.end():]) if run.end() < len(word) else ids
+            return self.full.encode(word, add_special_tokens=False).ids
         ids = []
         for piece in self.at_special.split(word) if self.at_special else [word]:
             if piece in self.special:
                 ids.append(self.special[piece])
             elif run := self.normalise(piece):
                 ids += encode_unsplit(run, self._located, self.leaf_chars)
-        return tuple(ids)
+        return ids
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
-        words = [WORD.findall(t) for t in texts]
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known.clear()
-        new = list({w for ws in words for w in ws if w not in self.known})
-        short = [w for w in new if len(w) <= self.leaf_chars]
-        self.known.update(zip(short, (tuple(e.ids) for e in
-                                      self.full.encode_batch_fast(short, add_special_tokens=False))))
-        self.known.update((w, self._long_word(w)) for w in new if len(w) > self.leaf_chars)
-        return [list(chain.from_iterable(map(self.known.__getitem__, ws))) for ws in words]
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        known, encoded = self.known, []
+        if len(known) > REMEMBERED_WORDS:
+            known.clear()
+        for text in texts:
+            words = WORD.findall(text)
+            for word in set(words).difference(known):
+                known[word] = array("i", self._word(word)).tobytes()
+            encoded.append(np.frombuffer(b"".join(map(known.__getitem__, words)), np.int32))
+        return encoded
 
-    def decode(self, ids: list[list[int]]) -> list[str]:
-        return self.full.decode_batch(ids, skip_special_tokens=False)
+    def decode(self, ids: list[np.ndarray]) -> list[str]:
+        if self.full.decoder is None:
+            return [" ".join(map(self.tokens.__getitem__, x.tolist())) for x in ids]
+        return self.full.decode_batch([x.tolist() for x in ids], skip_special_tokens=False)
 
 
 _encoders: dict[tuple[str, int], TreeEncoder] = {}
@@ -136,7 +157,9 @@ def encode_and_decode(docs: DataFrame, tokenizer_file: str, leaf_chars: int = LE
             for k in range(0, batch.num_rows, ROWS_AT_ONCE):
                 part = batch.slice(k, ROWS_AT_ONCE)
                 ids = encoder.encode([t or "" for t in part.column("text").to_pylist()])
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(ids, pa.list_(pa.int32())),
+                ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"),
+                                                  pa.ListArray.from_arrays(ends, np.concatenate(ids)),
                                                   pa.array(encoder.decode(ids), pa.string())],
                                                  ["doc_id", "ids", "decoded"])
 
