@@ -25,11 +25,11 @@ def test_same_ids_and_text_as_the_tokenizer():
         for leaf in (3, 16):
             f.seek(0)
             tree = TreeEncoder(f.read(), leaf)
-            ids = tree.encode(texts)
+            ids = [x.tolist() for x in tree.encode(texts)]
             expected = [e.ids for e in whole.encode_batch(texts, add_special_tokens=False)]
             wrong = [t for t, a, b in zip(texts, ids, expected) if a != b]
             assert not wrong, (len(wrong), wrong[:3])
-            assert tree.decode(ids) == whole.decode_batch(expected, skip_special_tokens=False)
+            assert tree.decode(tree.encode(texts)) == whole.decode_batch(expected, skip_special_tokens=False)
 
 
 def test_null_empty_and_repeated_rows(spark):
