@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from roadrisk.llm.bpe_tokens import encode_and_decode
 from roadrisk.llm.decontamination import contaminated_documents
 from roadrisk.llm.near_duplicates import near_duplicate_groups
+from roadrisk.llm.tables import read_table
 from roadrisk.llm.toxicity import fit_examples, score_toxicity
-from roadrisk.sources.tables import read_table
 
 TOXIC_FROM, QUALITY_FROM = 0.7, 0.3
 TOKENIZER = "word_bpe_49k.json"
