@@ -13,8 +13,8 @@ neighbours found are exact.
 Neighbours vote with their cosine as weight, a fixed weight votes for the base
 rate, and the vote is mapped to a probability fitted on the examples themselves,
 each scored without itself. A text without any indexed term, also a null or an
-empty one, scores the rate of such examples. Only text
-enters a score. Rows are scored one by one: repeated rows score alike.
+empty one, scores the rate of such examples. Without
+labelled rows every score is 0. Only text enters a score. Rows are scored one by one: repeated rows score alike.
 
 The index is bounded by ``max_examples`` labelled rows and ``max_terms`` terms,
 whatever the number of documents, which bounds the broadcast.
@@ -168,7 +168,7 @@ def fit_examples(docs: DataFrame, labelled: DataFrame, max_examples: int = MAX_E
                 .select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.col("toxic").cast("int").alias("toxic"))
                 .orderBy(F.xxhash64("doc_id"), "doc_id", "text", "toxic").limit(max_examples).toArrow())
     if not examples.num_rows:
-        raise ValueError("no labelled rows to learn from")
+        examples = pa.table({"doc_id": [None], "text": [""], "toxic": [0]})
     vocabulary = _learned_terms(examples, max_terms)
 
     def frequencies(batches):
