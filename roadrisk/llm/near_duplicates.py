@@ -8,9 +8,10 @@ coordinates of two sketches concentrates around the Jaccard similarity.
 
 Documents with equal sets form a class, and only its smallest member goes on.
 Bands of the sketch propose pairs: first every member of a band bucket with the
-bucket's smallest one, then only members that are still in different
-components, so a bucket of thousands of near copies costs a pair per member and
-not per pair of members. All proposed pairs are verified on the full sets.
+bucket's leader, then only members that are still in different components.
+Leaders are drawn by several hashes, so the members of a large group of near
+copies meet a handful of different ones and the group connects in the first step,
+at a few pairs per member and not one per pair of members. All proposed pairs are verified on the full sets.
 
 With 24 bands of 5 coordinates a pair at similarity 0.85 shares a band with
 probability above 0.999999. A null or empty text has an empty set and is linked
@@ -30,8 +31,10 @@ from roadrisk.llm.staging import staged
 from roadrisk.llm.textblocks import mix64, shingles_of, text_blocks, words_of
 
 BANDS, BAND_ROWS = 24, 5
+#: Hashes that draw the leaders of buckets.
+DRAWS = 6
 #: Sketches of pairs at the threshold agree in fewer coordinates than this margin allows about once in 10**8 pairs.
-SKETCH_MARGIN = 0.2
+SKETCH_MARGIN = 0.17
 
 
 def similarity_sketch(items: np.ndarray, bounds: np.ndarray, size: int) -> np.ndarray:
@@ -137,11 +140,13 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
                        F.min_by(F.struct("bands", "sketch"), "doc_id").alias("best")).select(*sets, "doc_id", "best.*"),
                   "sets")
     rows = reps.select("doc_id", F.posexplode("bands").alias("band", "bucket"))
-    leaders = (rows.groupBy("band", "bucket").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("last"))
-               .where("a != last").drop("last"))
+    leaders = (rows.groupBy("band", "bucket")
+               .agg(F.min_by("doc_id", F.xxhash64("doc_id", F.col("band") % DRAWS)).alias("a"), F.count("*").alias("n"))
+               .where("n > 1").drop("n"))
     shared = staged(rows.join(leaders, ["band", "bucket"]), "buckets")
-    first = _verified(shared.where("doc_id != a").select("a", F.col("doc_id").alias("b")), reps, docs,
-                      shingle_words, percent)
+    first = _verified(shared.where("doc_id != a").select(F.least("a", "doc_id").alias("a"),
+                                                         F.greatest("a", "doc_id").alias("b")),
+                      reps, docs, shingle_words, percent)
     group = connected_components(first, "a", "b")
     named = shared.join(group.withColumnRenamed("id", "doc_id"), "doc_id", "left").select(
         "band", "bucket", "doc_id", F.coalesce("component_id", "doc_id").alias("part"))
@@ -152,7 +157,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     # a member outside the leader's component still has to meet the others of its bucket; the leader was met above
     rest = (apart.join(named, ["band", "bucket"])
             .where((F.col("part") != F.col("pb")) & ((F.col("part") == F.col("main")) | (F.col("doc_id") < F.col("b"))))
-            .join(leaders, ["band", "bucket"]).where("doc_id != a").select(F.col("doc_id").alias("a"), "b"))
+            .join(leaders, ["band", "bucket"]).where("doc_id != a")
+            .select(F.least("doc_id", "b").alias("a"), F.greatest("doc_id", "b").alias("b")))
     second = _verified(rest, reps, docs, shingle_words, percent)
     group = connected_components(first.union(second), "a", "b").withColumnRenamed("id", "first_id")
     classes = (reps.select(*sets, F.col("doc_id").alias("first_id")).join(group, "first_id", "left")

@@ -142,7 +142,7 @@ def suffix_array(data: np.ndarray) -> np.ndarray:
     what follows, which doubles the sorted depth.
     """
     key = _first_bytes(data)
-    order = np.argsort(key, kind="stable")
+    order = np.argsort(key)
     rank = np.empty(len(data), np.int64)
     new = np.concatenate(([True], key[order][1:] != key[order][:-1]))
     rank[order] = np.flatnonzero(new)[np.cumsum(new) - 1]
@@ -155,7 +155,7 @@ def suffix_array(data: np.ndarray) -> np.ndarray:
         suffix = order[tied]
         follows = np.where(suffix + sorted_to < len(data), rank[np.minimum(suffix + sorted_to, len(data) - 1)] + 1, 0)
         key = rank[suffix] << 32 | follows
-        by_key = np.argsort(key, kind="stable")
+        by_key = np.argsort(key)
         order[tied] = suffix[by_key]
         key = key[by_key]
         new[tied] = np.concatenate(([True], key[1:] != key[:-1]))
@@ -206,10 +206,10 @@ class Shard:
         piece = np.searchsorted(bounds, order, side="right") - 1
         whole = order + LENGTH <= bounds[piece + 1]
         order, piece = order[whole], piece[whole]
-        _, first, self.run = np.unique(run[whole], return_index=True, return_inverse=True)
+        head = np.diff(run[whole], prepend=-1) > 0
+        first, self.run = np.flatnonzero(head), np.cumsum(head) - 1
         self.doc, self.start = docs[piece], starts[piece] + order - bounds[piece]
-        self.first_doc = np.full(len(first), np.iinfo(np.int64).max)
-        np.minimum.at(self.first_doc, self.run, self.doc)
+        self.first_doc = np.minimum.reduceat(self.doc, first)
         windows = np.lib.stride_tricks.sliding_window_view(data, LENGTH)[order[first]]
         self.text = np.ascontiguousarray(windows).view(f"S{LENGTH}").reshape(-1)
 
@@ -304,5 +304,7 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
              .mapInArrow(_candidates, "anchor long, doc_id long, start long, end long, piece binary")
              .repartition("anchor").mapInArrow(_removed, "doc_id long, start long, end long")
              .groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans")))
-    return docs.join(spans, "doc_id", "left").select("doc_id", "text", "spans").mapInArrow(
+    # both joins read the same shuffled documents
+    return named.join(spans, "doc_id", "left").select("doc_id", "text", "spans").unionByName(
+        docs.where("doc_id is null").withColumn("spans", F.lit(None).cast(spans.schema["spans"].dataType))).mapInArrow(
         _cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary, kept_sha256 string")
