@@ -65,5 +65,6 @@ def frequent_items(rows: DataFrame, key: str, support: float = 0.01, error: floa
     summaries = summaries.persist()
     total = summaries.agg(F.sum("rows")).scalar()
     merged = summaries.where(F.col("rows") == 0).groupBy("key").agg(F.sum("estimate").alias("estimate"))
-    out = merged.where(F.col("estimate") >= F.lit(support - error) * total)
+    # row counts come without a key and with estimate 0
+    out = merged.where((F.col("estimate") > 0) & (F.col("estimate") >= F.lit(support - error) * total))
     return out.select(F.col("key").alias(key), F.col("estimate").cast("bigint").alias("estimated_count"))

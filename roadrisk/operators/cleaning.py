@@ -63,14 +63,16 @@ def dedup_first(df: DataFrame, keys: list[str], order_col: str = "ingest_seq",
                 copies_col: str | None = None) -> DataFrame:
     """Keep, per key, the row with the lowest ``order_col``; null keys form one group.
 
-    Rows equal in ``order_col`` must be copies of each other. Optionally
-    keeps the number of rows each kept row stood for in ``copies_col``.
+    Rows equal in ``order_col`` must be copies of each other, so taking each
+    column on its own keeps rows together, and columns that a query does not
+    use are neither read nor shuffled. Optionally keeps the number of rows each kept row stood for in ``copies_col``.
     """
     others = [c for c in df.columns if c not in keys]
-    aggs = [F.min_by(F.struct(*others), F.col(order_col)).alias("_first")]
+    aggs = [F.min(order_col).alias(order_col) if c == order_col else F.min_by(F.struct(c), F.col(order_col))[c].alias(c)
+            for c in others]
     if copies_col:
         aggs.append(F.count(F.lit(1)).alias(copies_col))
-    out = df.groupBy(*keys).agg(*aggs).select(*keys, "_first.*", *([copies_col] if copies_col else []))
+    out = df.groupBy(*keys).agg(*aggs)
     return out.select(*df.columns, *([copies_col] if copies_col else []))
 
 

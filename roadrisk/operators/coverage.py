@@ -73,6 +73,8 @@ def nearest_site(points: DataFrame, sites: DataFrame, start_cell: float | None =
                 if remaining.limit(1).count() == 0:
                     break
                 cell *= 2.0
+            else:
+                raise RuntimeError(f"nearest sites not settled in {max_rounds} rounds; start from a larger cell")
         leftover = remaining.select("pid").unionByName(unplaced)
         out = leftover.select("pid", F.lit(None).cast(sites.schema["sid"].dataType).alias("sid"),
                               F.lit(None).cast("double").alias("distance"))
@@ -168,7 +170,7 @@ def starting_grid(lat_min: float = 30.15, lat_max: float = 30.47, lon_min: float
     return out
 
 
-def stage_units(locations: DataFrame, start: list[tuple[int, float, float]] | None = None, max_rounds: int = 30,
+def stage_units(locations: DataFrame, start: list[tuple[int, float, float]] | None = None, max_rounds: int = 200,
                 tol: float = 1e-6, probe_cell: float | None = None) -> DataFrame:
     """Weighted k-median: place units to minimise sum(weight * distance to nearest unit).
 
@@ -176,7 +178,7 @@ def stage_units(locations: DataFrame, start: list[tuple[int, float, float]] | No
     their nearest unit and moves every unit by one Weiszfeld step over its
     locations (``groupBy(unit).agg``); only the k unit positions reach the
     driver. The objective never rises: a round that would raise it stops
-    the search at the previous positions. ``probe_cell`` is the first cell
+    the search at the previous positions, and a search that does not settle raises. ``probe_cell`` is the first cell
     of each nearest-unit search (default: the units' typical spacing).
     Returns ``unit, latitude, longitude, locations, objective`` where
     objective is the total.
@@ -213,6 +215,8 @@ def stage_units(locations: DataFrame, start: list[tuple[int, float, float]] | No
         units, assigned, best_obj = candidate, new_assigned, obj
         if improved <= tol * max(best_obj, 1e-12):
             break
+    else:
+        raise RuntimeError(f"unit positions did not settle in {max_rounds} rounds")
     served = {r["sid"]: r["n"] for r in assigned.groupBy("sid").agg(F.count(F.lit(1)).alias("n")).collect()}
     assigned.unpersist()
     rows = [(sid, lat, lon, int(served.get(sid, 0)), float(best_obj)) for sid, lat, lon in units]

@@ -9,8 +9,6 @@ specification, so the plan has a single exchange and sort for them.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -82,41 +80,54 @@ def attach_exposures(windows: DataFrame, weather: DataFrame | None = None, loop:
     return out
 
 
-def ema_terms(alpha: float) -> int:
-    """Rows after which older terms of the adjusted EMA weigh below 1e-17 of the newest."""
+#: Rows per block of the moving average; the decay over a block stays well inside double precision.
+EMA_BLOCK = 256
+
+
+def _adjusted_ema(rows: DataFrame, value: str, alpha: float, keys: list[str], out: str) -> DataFrame:
+    """Add sum((1-a)^i x[t-i]) / sum((1-a)^i) over all of a group's rows up to t; ``_row`` counts them from 0.
+
+    Rows are cut into blocks. Inside a block the sum is a running sum of x / decay^i, scaled back; what
+    came before enters through the last block with a positive sum, next to which still earlier
+    blocks vanish in double precision.
+    """
     if alpha >= 1.0:
-        return 1
-    return int(math.ceil(math.log(1e-17) / math.log(1.0 - alpha))) + 8
+        return rows.withColumn(out, F.col(value).cast("double"))
+    decay = F.lit(1.0 - alpha)
+    at = F.col("_row") % EMA_BLOCK
+    running = Window.partitionBy(*keys, "_block").orderBy("window_start").rowsBetween(Window.unboundedPreceding, 0)
+    earlier = Window.partitionBy(*keys).orderBy("_block").rangeBetween(Window.unboundedPreceding, -1)
+    rows = rows.withColumn("_block", F.floor(F.col("_row") / EMA_BLOCK))
+    rows = rows.withColumn("_inside", F.sum(F.col(value) / F.pow(decay, at)).over(running) * F.pow(decay, at))
+    closed = F.when((at == EMA_BLOCK - 1) & (F.col("_inside") > 0), F.struct("_block", "_inside"))
+    rows = rows.withColumn("_before", F.max(closed).over(earlier))
+    gap = (F.col("_block") - F.col("_before._block") - 1) * EMA_BLOCK + at + 1
+    total = F.col("_inside") + F.coalesce(F.col("_before._inside") * F.pow(decay, gap), F.lit(0.0))
+    weights = (1 - F.pow(decay, F.col("_row") + 1)) / alpha
+    return rows.withColumn(out, total / weights).drop("_block", "_inside", "_before")
 
 
 def add_history(windows: DataFrame, cfg: WindowConfig = WindowConfig(), group_cols: tuple[str, ...] = ("split",),
                 targets: bool = True) -> DataFrame:
-    """Rolling means and sums over the last N rows, the adjusted EMA, and next-row targets.
+    """Rolling means and sums over the last N rows, the adjusted EMA over all earlier rows, and next-row targets.
 
-    ``ema_incident_count`` is sum((1-a)^i x[t-i]) / sum((1-a)^i) over the
-    segment's rows up to t; terms older than :func:`ema_terms` rows are below
-    double precision and are folded from a bounded frame.
+    Rolling values are differences of running sums of whole numbers, so they are exact and cost the same
+    for any window length.
     """
     if "_severity_sum_dec" not in windows.columns:
         windows = windows.withColumn("_severity_sum_dec", F.col("severity_sum").cast(_SEV_DEC))
     w = Window.partitionBy(*group_cols, "segment_id").orderBy("window_start")
+    so_far = w.rowsBetween(Window.unboundedPreceding, 0)
+    windows = windows.withColumns({
+        "_row": F.row_number().over(w) - 1,
+        "_count_so_far": F.sum("incident_count").over(so_far),
+        "_severity_so_far": F.sum((F.col("_severity_sum_dec") * 100).cast("bigint")).over(so_far)})
     cols = {}
     for n in cfg.rolling_sizes:
-        frame = w.rowsBetween(1 - n, 0)
-        cols[f"rolling_incident_mean_{n}h"] = F.avg(F.col("incident_count").cast("double")).over(frame)
+        within = F.col("_count_so_far") - F.lag("_count_so_far", n, 0).over(w)
+        cols[f"rolling_incident_mean_{n}h"] = within / F.least(F.col("_row") + 1, F.lit(n))
     for n in cfg.rolling_sizes:
-        frame = w.rowsBetween(1 - n, 0)
-        cols[f"rolling_severity_sum_{n}h"] = F.sum("_severity_sum_dec").over(frame).cast("double")
-    k = ema_terms(cfg.ema_alpha)
-    decay = 1.0 - cfg.ema_alpha
-    recent = F.collect_list(F.col("incident_count").cast("double")).over(w.rowsBetween(1 - k, 0))
-    fold = F.aggregate(
-        recent,
-        F.struct(F.lit(0.0).alias("num"), F.lit(0.0).alias("den")),
-        lambda acc, x: F.struct((acc["num"] * F.lit(decay) + x).alias("num"),
-                                (acc["den"] * F.lit(decay) + F.lit(1.0)).alias("den")),
-    )
-    cols["ema_incident_count"] = fold["num"] / fold["den"]
+        cols[f"rolling_severity_sum_{n}h"] = (F.col("_severity_so_far") - F.lag("_severity_so_far", n, 0).over(w)) / 100
     if targets:
         h = cfg.horizon
         nxt_count = F.lead("incident_count", h).over(w)
@@ -125,7 +136,8 @@ def add_history(windows: DataFrame, cfg: WindowConfig = WindowConfig(), group_co
         cols["target_severity_next"] = nxt_sev.cast("double")
         cols["target_has_incident_next"] = F.when(nxt_count.isNotNull(), (nxt_count > 0).cast("double"))
         cols["_next_sev"] = nxt_sev
-    out = windows.withColumns(cols)
+    out = _adjusted_ema(windows.withColumns(cols), "incident_count", cfg.ema_alpha, [*group_cols, "segment_id"],
+                        "ema_incident_count").drop("_row", "_count_so_far", "_severity_so_far")
     if targets:
         threshold = F.lit(str(cfg.high_risk_threshold)).cast(_SEV_DEC)
         out = (out.withColumn("target_high_risk_next", (F.col("_next_sev") >= threshold).cast("double"))
