@@ -165,6 +165,12 @@ def feature_table(clean: DataFrame, weather: DataFrame | None = None, loop: Data
     return out.select(*names)
 
 
+def newest_windows(features: DataFrame) -> DataFrame:
+    """Each segment's latest window, whatever split it is in."""
+    latest = features.groupBy("segment_id").agg(F.max_by(F.struct(*features.columns), "window_start").alias("w"))
+    return latest.select("w.*")
+
+
 def dense_windows(windows: DataFrame, bin_minutes: int = 60, group_cols: tuple[str, ...] = ("split",)) -> DataFrame:
     """Fill every empty bin between a segment's first and last occupied window.
 

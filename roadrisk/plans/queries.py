@@ -15,6 +15,7 @@ from roadrisk.operators import feeds as feed_ops
 from roadrisk.operators.windows import DENSE_COLUMNS, add_history, dense_windows, segment_windows
 from roadrisk.plans import jobs, stages
 from roadrisk.session import checkpoint_root, run_folder
+from roadrisk.sources.sinks import write_table
 from roadrisk.sources.tables import read_table
 from roadrisk.sources.weather import FORECAST_COLUMNS, OBSERVATION_COLUMNS, flatten_forecast, flatten_observations
 
@@ -52,12 +53,19 @@ def flatten_forecast_periods(spark: SparkSession, base_dir: str) -> DataFrame:
     return flatten_forecast(read_table(spark, base_dir, "forecast_documents")).select(*FORECAST_COLUMNS)
 
 
+def _landed(feed: DataFrame, name: str) -> DataFrame:
+    """Write a feed as Parquet into a fresh shared folder and read it back."""
+    path = run_folder(feed.sparkSession, name)
+    write_table(feed, path)
+    return feed.sparkSession.read.schema(feed.schema).parquet(path)
+
+
 def build_weather_feed(spark: SparkSession, base_dir: str) -> DataFrame:
-    return feed_ops.weather_feed(read_table(spark, base_dir, "weather_observations"))
+    return _landed(feed_ops.weather_feed(read_table(spark, base_dir, "weather_observations")), "weather-feed")
 
 
 def build_loop_detector_feed(spark: SparkSession, base_dir: str) -> DataFrame:
-    return feed_ops.loop_detector_feed(read_table(spark, base_dir, "loop_readings"))
+    return _landed(feed_ops.loop_detector_feed(read_table(spark, base_dir, "loop_readings")), "loop-feed")
 
 
 def build_calendar_feed(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -227,6 +235,18 @@ def top_hotspots(spark: SparkSession, base_dir: str) -> DataFrame:
     return _test_top_k(spark, base_dir).select("window_start", "rank", "segment_id", "prediction")
 
 
+def next_window_hotspots(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every segment's newest window with the severity predicted for the window after it, highest first."""
+    from roadrisk.ml import severity
+    from roadrisk.operators.windows import feature_table, newest_windows
+    from roadrisk.plans.model_stage import trained_model
+    trained = trained_model(spark, base_dir)
+    windows = feature_table(stages.clean(spark, base_dir), *stages.feeds(spark, base_dir), targets=False)
+    rows = severity.prepare(newest_windows(windows), trained.nodes, labelled=False)
+    scored = severity.score(trained.model, rows).select("segment_id", "window_start", "prediction")
+    return scored.orderBy(F.desc("prediction"), "segment_id")
+
+
 def hotspot_precision_at_k(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
     """Per test window: high-risk rows among the top k, over k (precision) and over all high-risk rows (recall)."""
     from roadrisk.plans.model_stage import scored_windows
@@ -539,7 +559,7 @@ def export_incidents_csv(spark: SparkSession, base_dir: str) -> DataFrame:
     from pyspark.sql import types as T
 
     from roadrisk.operators.cleaning import CLEAN_SCHEMA
-    from roadrisk.sources.sinks import read_csv_table, write_table
+    from roadrisk.sources.sinks import read_csv_table
     out = run_folder(spark, "csv")
     clean = stages.clean(spark, base_dir).drop("ingest_seq")
     write_table(clean, out, "csv")
@@ -551,7 +571,7 @@ def export_incidents_csv(spark: SparkSession, base_dir: str) -> DataFrame:
 def export_incidents_json_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each split of clean incidents written as JSON records in its own folder and read back."""
     from roadrisk.operators.cleaning import CLEAN_SCHEMA
-    from roadrisk.sources.sinks import read_json_table, write_table
+    from roadrisk.sources.sinks import read_json_table
     out = run_folder(spark, "json")
     clean = stages.clean(spark, base_dir)
     write_table(clean, out, "json", partition_by=["split"])

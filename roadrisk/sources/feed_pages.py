@@ -24,17 +24,29 @@ REPORT_OBJECT = T.StructType(
 LANDED_COLUMNS = ["ingest_seq", "page_id", "position", *[c for c in REPORT_OBJECT.fieldNames()]]
 
 
+# A bare number given for a coordinate; inside a string value its quotes would be escaped.
+_COORDINATE_NUMBER = r'("(?:latitude|longitude)"\s*:\s*)(-?[0-9][0-9.eE+-]*)'
+
+
 def parse_pages(pages: DataFrame) -> DataFrame:
-    """Add ``reports`` (parsed array, null when the body is not a JSON array of objects) and ``reason``."""
-    parsed = F.from_json(F.col("body"), T.ArrayType(REPORT_OBJECT), {"mode": "PERMISSIVE"})
-    looks_like_array = F.ltrim(F.col("body")).startswith("[")
-    valid_json = F.try_parse_json(F.col("body")).isNotNull()
-    is_array = F.coalesce(F.schema_of_variant(F.try_parse_json(F.col("body"))).startswith("ARRAY"), F.lit(False))
-    ok = looks_like_array & valid_json & is_array & parsed.isNotNull()
-    reason = (F.when(~valid_json, "body is not valid JSON")
-              .when(~(looks_like_array & is_array), "body is not a JSON array")
-              .when(parsed.isNull(), "array elements are not report objects"))
-    return pages.select("page_id", F.when(ok, parsed).alias("reports"), F.when(~ok, reason).alias("reason"))
+    """Add ``reports`` (parsed array, null when the body is not a JSON array of objects) and ``reason``.
+
+    The body is parsed inside brackets of its own, so anything after its array shows as a second element
+    or as invalid JSON. Coordinate numbers are quoted first, which keeps their text as written.
+    """
+    whole = F.try_parse_json(F.concat(F.lit("["), "body", F.lit("]")))
+    one_value = whole.isNotNull() & F.try_variant_get(whole, "$[0]", "variant").isNotNull() & F.try_variant_get(
+        whole, "$[1]", "variant").isNull()
+    elements = F.try_variant_get(whole, "$[0]", "array<variant>")
+    all_objects = F.forall(elements, lambda e: F.coalesce(F.schema_of_variant(e).startswith("OBJECT"), F.lit(False)))
+    reason = (F.when(~F.coalesce(one_value, F.lit(False)), "body is not valid JSON")
+              .when(elements.isNull() | ~F.schema_of_variant(F.try_variant_get(whole, "$[0]", "variant")).startswith("ARRAY"),
+                    "body is not a JSON array")
+              .when(~all_objects, "array elements are not report objects"))
+    quoted = F.regexp_replace("body", _COORDINATE_NUMBER, '$1"$2"')
+    parsed = F.from_json(quoted, T.ArrayType(REPORT_OBJECT), {"mode": "PERMISSIVE"})
+    return (pages.select("page_id", "body", reason.alias("reason"))
+            .select("page_id", F.when(F.col("reason").isNull(), parsed).alias("reports"), "reason"))
 
 
 def quarantine(parsed: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from roadrisk.functions.timeparts import parse_wall_clock
 from roadrisk.ml.severity import regression_and_threshold_metrics
 from roadrisk.ml.weights import class_balance_weights
 from roadrisk.operators.split import assign_split, split_sizes
-from roadrisk.operators.windows import add_history
+from roadrisk.operators.windows import add_history, newest_windows
 
 
 def ts(text):
@@ -126,3 +126,22 @@ def test_regression_and_threshold_metrics(spark):
     assert r.r2 == pytest.approx(0.364486, abs=1e-6)
     assert (r.accuracy, r.precision, r.recall, r.f1) == pytest.approx((0.5, 0.5, 0.5, 0.5))
     assert not math.isnan(r.f1)
+
+
+def test_ema_remembers_counts_from_before_a_long_quiet_spell(spark):
+    counts = [3] + [0] * 700 + [2, 0, 1]
+    start = dt.datetime(2024, 1, 1)
+    df = spark.createDataFrame([("s", start + dt.timedelta(hours=i), c, float(c)) for i, c in enumerate(counts)],
+                               "segment_id string, window_start timestamp_ntz, incident_count long, severity_sum double")
+    rows = add_history(df, WindowConfig(), group_cols=(), targets=False).orderBy("window_start").collect()
+    decay, total, weight = 1 - WindowConfig().ema_alpha, 0.0, 0.0
+    for count, row in zip(counts, rows):
+        total, weight = total * decay + count, weight * decay + 1
+        assert row.ema_incident_count == pytest.approx(total / weight, rel=1e-9)
+    assert rows[700].ema_incident_count > 0
+
+
+def test_newest_window_of_each_segment(spark):
+    rows = [("train", "a", 1, 5.0), ("test", "a", 3, 6.0), ("test", "b", 2, 7.0)]
+    df = spark.createDataFrame(rows, "split string, segment_id string, window_start int, incident_count double")
+    assert sorted(tuple(r) for r in newest_windows(df).collect()) == [rows[1], rows[2]]

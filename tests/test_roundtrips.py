@@ -145,3 +145,14 @@ def test_page_landing_matches_python_json(spark, request, which):
 
     assert sorted(norm(r) for r in rows.collect()) == sorted(want_rows)
     assert {r.page_id for r in bad.collect()} == want_bad
+
+
+def test_page_bodies_at_the_edge_of_the_rule(spark):
+    from roadrisk.sources.feed_pages import land_pages
+    bodies = ['[{"latitude": 30.250, "longitude": -9.7e1, "address": "say \\"latitude\\": 1.50"}]', '[{"address": "a"}] x', "[null]",
+              "[1, 2]", "[]", '{"address": "a"}', "[{}], [{}]", "[{}", None, '[{"latitude": "30.10"}, {}]', "[{}], null"]
+    rows, bad = land_pages(spark.createDataFrame(list(enumerate(bodies)), "page_id long, body string"))
+    got = [(r.ingest_seq, r.page_id, r.position, r.latitude, r.longitude, r.address) for r in rows.orderBy("ingest_seq").collect()]
+    assert got == [(0, 0, 0, "30.250", "-9.7e1", 'say "latitude": 1.50'), (1, 9, 0, "30.10", None, None),
+                   (2, 9, 1, None, None, None)]
+    assert {r.page_id for r in bad.collect()} == {1, 2, 3, 5, 6, 7, 8, 10}
