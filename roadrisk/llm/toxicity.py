@@ -26,6 +26,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -134,9 +135,21 @@ def _rising_means(votes: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np
 def _learned_terms(examples: pa.Table, max_terms: int) -> Vocabulary:
     """The terms whose presence speaks most for toxicity, by chi-square."""
     labels = np.array(examples.column("toxic").to_pylist(), np.float64)
-    stems, levels, toxic = [], [], []
-    for block in text_blocks(examples.column("text")):
+    support = max(3, MIN_SHARE * labels.sum())
+    # a term needs support among the toxic examples, which rules out most stems before all examples are counted
+    seen = [np.zeros(0, np.uint64)]
+    for block in text_blocks(examples.filter(pc.equal(examples.column("toxic"), 1)).column("text")):
         found, rows = _terms(block)
+        order = np.lexsort((rows, found))
+        found, rows = found[order], rows[order]
+        seen.append(found[np.append(True, (found[1:] != found[:-1]) | (rows[1:] != rows[:-1]))[:len(found)]])
+    names, n = np.unique(np.concatenate(seen), return_counts=True)
+    names = names[n >= support]
+    stems, levels, toxic = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0)]
+    for block in text_blocks(examples.column("text")) if len(names) else []:
+        found, rows = _terms(block)
+        known = names[np.minimum(np.searchsorted(names, found), len(names) - 1)] == found
+        found, rows = found[known], rows[known]
         for r in range(len(block)):
             stem, count = np.unique(found[rows == r], return_counts=True)
             for level in LEVELS:
@@ -152,7 +165,7 @@ def _learned_terms(examples: pa.Table, max_terms: int) -> Vocabulary:
     present, positive = np.diff(np.append(first, len(stems))), np.add.reduceat(toxic, first)
     expected = present * labels.mean()
     gain = (positive - expected) ** 2 / np.maximum(expected * (1 - labels.mean()), 1e-9)
-    useful = np.flatnonzero((positive >= max(3, MIN_SHARE * labels.sum())) & (positive > expected))
+    useful = np.flatnonzero((positive >= support) & (positive > expected))
     chosen = first[useful[np.argsort(-gain[useful], kind="stable")[:max_terms]]]
     names, stem = np.unique(stems[chosen], return_inverse=True)
     return Vocabulary(names, stem, levels[chosen])
