@@ -9,7 +9,7 @@ equals the left side's and its last the right side's. Two encodings that share a
 token can be spliced there without changing either, so the joined result equals
 the encoding of the whole run, at the cost of a few tokens per join.
 
-Ids of short words are remembered per Python worker up to a bound. A null text
+Ids of words are remembered up to a bound and forgotten when a task ends. A null text
 counts as empty and has no tokens; repeated rows are encoded alike.
 """
 
@@ -29,7 +29,7 @@ WORD = re.compile(r"[^\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\
 #: Latin letters that lower-case one to one and never combine with a neighbour of this range.
 LETTERS = re.compile("[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0131-\u017e]+")
 LEAF_CHARS = 16
-REMEMBERED_WORDS = 800_000
+REMEMBERED_WORDS = 250_000
 ROWS_AT_ONCE = 256
 
 
@@ -162,6 +162,7 @@ def encode_and_decode(docs: DataFrame, tokenizer_file: str, leaf_chars: int = LE
                                                   pa.ListArray.from_arrays(ends, np.concatenate(ids)),
                                                   pa.array(encoder.decode(ids), pa.string())],
                                                  ["doc_id", "ids", "decoded"])
+        encoder.known.clear()
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
         run, "doc_id long, ids array<int>, decoded string")

@@ -34,6 +34,8 @@ from roadrisk.llm.textblocks import text_blocks, words_of
 
 PREFIX_BYTES = (5, 6, 7, 8)
 LEVELS = (1, 2, 4, 8)
+#: Text per block while fitting, which runs on the driver.
+FIT_BYTES = 256 << 10
 MAX_EXAMPLES, MAX_TERMS, NEIGHBOURS, BLOCK = 6000, 512, 15, 64
 #: Weight of the vote for the base rate, in units of a neighbour with cosine 1.
 PRIOR_WEIGHT = 0.5
@@ -138,7 +140,7 @@ def _learned_terms(examples: pa.Table, max_terms: int) -> Vocabulary:
     support = max(3, MIN_SHARE * labels.sum())
     # a term needs support among the toxic examples, which rules out most stems before all examples are counted
     seen = [np.zeros(0, np.uint64)]
-    for block in text_blocks(examples.filter(pc.equal(examples.column("toxic"), 1)).column("text")):
+    for block in text_blocks(examples.filter(pc.equal(examples.column("toxic"), 1)).column("text"), FIT_BYTES):
         found, rows = _terms(block)
         order = np.lexsort((rows, found))
         found, rows = found[order], rows[order]
@@ -146,7 +148,7 @@ def _learned_terms(examples: pa.Table, max_terms: int) -> Vocabulary:
     names, n = np.unique(np.concatenate(seen), return_counts=True)
     names = names[n >= support]
     stems, levels, toxic = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0)]
-    for block in text_blocks(examples.column("text")) if len(names) else []:
+    for block in text_blocks(examples.column("text"), FIT_BYTES) if len(names) else []:
         found, rows = _terms(block)
         known = names[np.minimum(np.searchsorted(names, found), len(names) - 1)] == found
         found, rows = found[known], rows[known]
@@ -197,7 +199,7 @@ def fit_examples(docs: DataFrame, labelled: DataFrame, max_examples: int = MAX_E
     for row in df.collect():
         seen[row.term] = row.n
     idf = np.log((1 + seen[-1]) / (1 + seen[:-1])).astype(np.float32)
-    present = np.concatenate([_present(b, vocabulary) for b in text_blocks(examples.column("text"))])
+    present = np.concatenate([_present(b, vocabulary) for b in text_blocks(examples.column("text"), FIT_BYTES)])
     toxic = np.array(examples.column("toxic").to_pylist(), np.float32)
     ids = np.array([-1 if i is None else i for i in examples.column("doc_id").to_pylist()])
     index = ExampleIndex(vocabulary, idf, present, toxic, ids, present[:0], float(toxic.mean()))
