@@ -10,8 +10,8 @@ with a smaller ``doc_id``. Three steps find all such runs:
    anchor. A shard holds a few megabytes; its suffix array is sorted by
    Larsson-Sadakane refinement, and Kasai's common prefixes tell which suffixes
    share ``LENGTH`` bytes and which document has them first.
-3. A task with more passages than fit one shard builds several and looks the runs
-   of each up in the others by binary search, so memory stays bounded by the runs.
+3. Passages arrive sorted by anchor. Where those of one anchor do not fit one shard,
+   the runs of each of its shards are looked up in the others by binary search.
 
 Copies inside one block of documents are settled before anything is sent. The
 result follows from the input alone: a passage is judged by the original texts, not
@@ -27,6 +27,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from roadrisk.llm.textblocks import TextBlock, mix64, range_hashes, text_blocks
 
@@ -145,7 +146,7 @@ def suffix_array(data: np.ndarray) -> np.ndarray:
     order = np.argsort(key)
     rank = np.empty(len(data), np.int64)
     new = np.concatenate(([True], key[order][1:] != key[order][:-1]))
-    rank[order] = np.flatnonzero(new)[np.cumsum(new) - 1]
+    rank[order] = np.maximum.accumulate(np.where(new, np.arange(len(data)), 0))
     sorted_to = 8
     while sorted_to < len(data):
         alone = new & np.append(new[1:], True)
@@ -159,112 +160,133 @@ def suffix_array(data: np.ndarray) -> np.ndarray:
         order[tied] = suffix[by_key]
         key = key[by_key]
         new[tied] = np.concatenate(([True], key[1:] != key[:-1]))
-        heads = np.flatnonzero(new)
-        rank[order[tied]] = heads[np.searchsorted(heads, tied, side="right") - 1]
+        rank[order[tied]] = np.maximum.accumulate(np.where(new[tied], tied, 0))
         sorted_to *= 2
     return order
 
 
-def common_prefixes(data: np.ndarray, order: np.ndarray, bounds: np.ndarray, limit: int = LENGTH) -> np.ndarray:
+def common_prefixes(data: np.ndarray, order: np.ndarray, limit: int = LENGTH, strand: int = 128) -> np.ndarray:
     """Bytes that each suffix in ``order`` shares with the one before it, up to ``limit``.
 
-    Kasai's rule: the next position shares at least one byte less than this one. The passages between
-    ``bounds`` are followed side by side, one position at a time.
+    Kasai's rule: the next position shares at least one byte less than this one. The data is followed in
+    strands of equal length side by side, one position at a time, and compared eight bytes at once.
     """
     n = len(data)
-    place = np.empty(n, np.int64)
+    place, before = np.empty(n, np.int64), np.full(n, -1)
     place[order] = np.arange(n)
+    before[order[1:]] = order[:-1]
+    eight = np.append(_first_bytes(data), np.zeros(limit + 8, np.uint64))
+    byte_steps = np.uint64(1) << np.arange(0, 64, 8, dtype=np.uint64)
     shared = np.zeros(n, np.int64)
-    by_size = np.argsort(-np.diff(bounds), kind="stable")
-    start, size = bounds[:-1][by_size], np.diff(bounds)[by_size]
-    h = np.zeros(len(start), np.int64)
-    padded = np.append(data.astype(np.int16), -1)
-    for t in range(int(size[0]) if len(size) else 0):
-        going = int(np.searchsorted(-size, -t, side="left"))
-        i = start[:going] + t
-        p = place[i]
-        j = order[p - 1]
-        h = np.where(p > 0, np.maximum(h[:going] - 1, 0), 0)
-        grow = np.flatnonzero(p > 0)
+    h = np.zeros(-(-n // strand), np.int64)
+    for t in range(min(strand, n)):
+        i = np.arange(t, n, strand)
+        j = before[i]
+        h = np.where(j >= 0, np.maximum(h[:len(i)] - 1, 0), 0)
+        grow = np.flatnonzero(j >= 0)
         while len(grow):
-            a, b = i[grow] + h[grow], j[grow] + h[grow]
-            same = (h[grow] < limit) & (a < n) & (b < n) & (padded[np.minimum(a, n)] == padded[np.minimum(b, n)])
-            grow = grow[same]
-            h[grow] += 1
-        shared[p] = h
+            same = 8 - np.searchsorted(byte_steps, eight[i[grow] + h[grow]] ^ eight[j[grow] + h[grow]], side="right")
+            h[grow] += same
+            grow = grow[(same == 8) & (h[grow] < limit)]
+        h = np.minimum(h, np.minimum(limit, n - np.maximum(i, j)))
+        shared[place[i]] = h
     return shared
 
 
 class Shard:
-    """The distinct runs of a few megabytes of passages, sorted, with the first document of each."""
+    """The distinct runs of a few megabytes of passages, sorted, with the first document of each.
 
-    def __init__(self, pieces: list[bytes], docs: np.ndarray, starts: np.ndarray):
-        data = np.frombuffer(b"".join(pieces), np.uint8)
-        bounds = np.concatenate(([0], np.cumsum([len(p) for p in pieces])))
+    Every text stands in the suffix array once; ``which`` names the text that a document has at ``starts``.
+    """
+
+    def __init__(self, texts: list[bytes], which: np.ndarray, docs: np.ndarray, starts: np.ndarray):
+        self.which, self.docs, self.starts = which, docs, starts
+        self.bounds = np.concatenate(([0], np.cumsum([len(t) for t in texts])))
+        self.text_doc = np.full(len(texts), np.iinfo(np.int64).max)
+        np.minimum.at(self.text_doc, which, docs)
+        data = np.frombuffer(b"".join(texts), np.uint8)
+        text_at = np.repeat(np.arange(len(texts)), np.diff(self.bounds))
         order = suffix_array(data)
-        run = np.cumsum(common_prefixes(data, order, bounds) < LENGTH)
-        piece = np.searchsorted(bounds, order, side="right") - 1
-        whole = order + LENGTH <= bounds[piece + 1]
-        order, piece = order[whole], piece[whole]
+        run = np.cumsum(common_prefixes(data, order) < LENGTH)
+        whole = order + LENGTH <= self.bounds[text_at[order] + 1]
+        self.order = order[whole]
         head = np.diff(run[whole], prepend=-1) > 0
         first, self.run = np.flatnonzero(head), np.cumsum(head) - 1
-        self.doc, self.start = docs[piece], starts[piece] + order - bounds[piece]
+        self.doc = self.text_doc[text_at[self.order]]
         self.first_doc = np.minimum.reduceat(self.doc, first)
-        windows = np.lib.stride_tricks.sliding_window_view(data, LENGTH)[order[first]]
-        self.text = np.ascontiguousarray(windows).view(f"S{LENGTH}").reshape(-1)
+        windows = np.lib.stride_tricks.sliding_window_view(data, LENGTH)[self.order[first]]
+        self.runs = np.ascontiguousarray(windows).view(f"S{LENGTH}").reshape(-1)
 
     def merge(self, other: Shard) -> None:
         """Give runs that both shards hold the earlier of their first documents."""
-        at = np.minimum(np.searchsorted(other.text, self.text), len(other.text) - 1)
-        both = np.flatnonzero(other.text[at] == self.text)
+        at = np.minimum(np.searchsorted(other.runs, self.runs), len(other.runs) - 1)
+        both = np.flatnonzero(other.runs[at] == self.runs)
         least = np.minimum(self.first_doc[both], other.first_doc[at[both]])
         self.first_doc[both] = other.first_doc[at[both]] = least
 
     def removed(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Document, start and end of the stretches covered by runs of an earlier document."""
-        late = self.doc > self.first_doc[self.run]
-        doc, start = self.doc[late], self.start[late]
-        order = np.lexsort((start, doc))
-        doc, start = doc[order], start[order]
-        new = np.ones(len(doc), bool)
-        new[1:] = (doc[1:] != doc[:-1]) | (start[1:] > start[:-1] + LENGTH)
-        return doc[new], start[new], start[np.append(np.flatnonzero(new)[1:], len(doc)) - 1] + LENGTH if len(doc) else start
+        """Document, start and end of the stretches covered by runs of an earlier document.
+
+        The first document of a text loses the runs that an earlier one has; all runs of the later ones are late.
+        """
+        late = np.sort(self.order[self.doc > self.first_doc[self.run]])
+        text = np.searchsorted(self.bounds, late, side="right") - 1
+        new = np.ones(len(late), bool)
+        new[1:] = (text[1:] != text[:-1]) | (late[1:] > late[:-1] + LENGTH)
+        text, start, end = text[new], late[new], late[np.append(new[1:], True)[:len(late)]] + LENGTH
+        own = self.docs == self.text_doc[self.which]
+        low, high = (np.searchsorted(text, self.which[own], side=s) for s in ("left", "right"))
+        holder = np.repeat(np.flatnonzero(own), high - low)
+        span = np.arange(len(holder)) + np.repeat(low - np.cumsum(high - low) + (high - low), high - low)
+        shift = self.starts[holder] - self.bounds[self.which[holder]]
+        size = np.diff(self.bounds)[self.which[~own]]
+        return (np.append(self.docs[holder], self.docs[~own]), np.append(start[span] + shift, self.starts[~own]),
+                np.append(end[span] + shift, self.starts[~own] + size))
 
 
 def _removed(batches):
+    """Removed stretches of passages that come sorted by anchor, so only a shard cut within an anchor has to be merged."""
     shards: list[Shard] = []
-    pieces, docs, starts, size = [], [], [], 0
+    texts, held, size, last = {}, [], 0, None
 
     def close():
-        nonlocal pieces, docs, starts, size
-        if pieces:
-            shard = Shard(pieces, np.concatenate(docs), np.concatenate(starts))
+        nonlocal texts, held, size
+        if held:
+            shard = Shard(list(texts), *np.array(held, np.int64).T)
             for other in shards:
                 shard.merge(other)
             shards.append(shard)
-        pieces, docs, starts, size = [], [], [], 0
+        texts, held, size = {}, [], 0
+
+    def settle():
+        close()
+        # an early shard learns from later ones only what both hold, so settle all of them once more
+        for k, shard in enumerate(shards):
+            for other in shards[k + 1:]:
+                shard.merge(other)
+        for shard in shards:
+            yield _spans(*shard.removed())
+        shards.clear()
 
     for batch in batches:
-        doc, start, end = (batch.column(c).to_numpy() for c in ("doc_id", "start", "end"))
-        texts = batch.column("piece").to_pylist()
-        has_text = np.array([len(t) > 0 for t in texts], bool)
+        anchor, doc, start, end = (batch.column(c).to_numpy() for c in ("anchor", "doc_id", "start", "end"))
+        pieces = batch.column("piece").to_pylist()
+        has_text = np.array([len(t) > 0 for t in pieces], bool)
         yield _spans(doc[~has_text], start[~has_text], end[~has_text])
-        at = np.flatnonzero(has_text)
-        sizes = np.cumsum([len(texts[i]) for i in at])
-        for part in np.split(at, np.searchsorted(sizes, np.arange(SHARD_BYTES, sizes[-1], SHARD_BYTES))) if len(at) else []:
-            pieces += [texts[i] for i in part]
-            docs.append(doc[part])
-            starts.append(start[part])
-            size += sum(len(texts[i]) for i in part)
-            if size >= SHARD_BYTES:
+        for key, *place, piece in zip(anchor.tolist(), doc.tolist(), start.tolist(), pieces):
+            if not piece:
+                continue
+            if key != last and (shards or size >= SHARD_BYTES):
+                yield from settle()
+            elif size >= SHARD_BYTES:
                 close()
-    close()
-    # an early shard learns from later ones only what both hold, so settle all of them once more
-    for k, shard in enumerate(shards):
-        for other in shards[k + 1:]:
-            shard.merge(other)
-    for shard in shards:
-        yield _spans(*shard.removed())
+            last = key
+            if piece not in texts:
+                texts[piece] = len(texts)
+                size += len(piece)
+            held.append((texts[piece], *place))
+            size += 8
+    yield from settle()
 
 
 def _spans(doc, start, end) -> pa.RecordBatch:
@@ -295,14 +317,16 @@ def _cut(batches):
 
 def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     """``doc_id, n_bytes, n_removed, n_spans, kept, kept_sha256`` for each row; ``kept`` holds the remaining bytes."""
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    # a cast that changes nothing would still keep the two joins from sharing one shuffle of the documents
+    is_long = docs.schema["doc_id"].dataType == LongType()
+    docs = docs.select("doc_id" if is_long else F.col("doc_id").cast("long").alias("doc_id"), "text")
     named = docs.where("doc_id is not null")
     shared = (named.mapInArrow(_anchors, "anchor long, doc_id long").repartition("anchor")
               .sortWithinPartitions("anchor", "doc_id").mapInArrow(_shared, "doc_id long, anchor long")
               .groupBy("doc_id").agg(F.collect_list("anchor").alias("anchors")))
     spans = (named.join(shared, "doc_id").select("doc_id", "text", "anchors")
              .mapInArrow(_candidates, "anchor long, doc_id long, start long, end long, piece binary")
-             .repartition("anchor").mapInArrow(_removed, "doc_id long, start long, end long")
+             .repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_removed, "doc_id long, start long, end long")
              .groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans")))
     # both joins read the same shuffled documents
     return named.join(spans, "doc_id", "left").select("doc_id", "text", "spans").unionByName(

@@ -40,7 +40,7 @@ def test_same_bytes_removed_as_by_dictionary(spark, monkeypatch, shard_bytes):
     pieces = [t.encode() for t in texts.values() if len(t.encode()) >= 50]
     docs = [i for i, t in texts.items() if len(t.encode()) >= 50]
     monkeypatch.setattr(rp, "SHARD_BYTES", shard_bytes)
-    batch = rp.pa.RecordBatch.from_pydict({"doc_id": docs, "start": [0] * len(docs), "end": [len(p) for p in pieces], "piece": pieces})
+    batch = rp.pa.RecordBatch.from_pydict({"anchor": [0] * len(docs), "doc_id": docs, "start": [0] * len(docs), "end": [len(p) for p in pieces], "piece": pieces})
     covered: dict[int, set] = {}
     for out in rp._removed([batch]):
         for r in out.to_pylist():
@@ -53,7 +53,7 @@ def test_suffix_array_and_common_prefixes():
     raw = data.tobytes()
     order = rp.suffix_array(data)
     assert order.tolist() == sorted(range(len(raw)), key=lambda i: raw[i:])
-    shared = rp.common_prefixes(data, order, np.array([0, 100, len(raw)]))
+    shared = rp.common_prefixes(data, order, strand=100)
     for k in range(1, len(raw)):
         a, b = raw[order[k - 1]:], raw[order[k]:]
         same = next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
