@@ -7,7 +7,7 @@ with a smaller ``doc_id``. Three steps find all such runs:
    strings inside it, so equal runs have equal anchors wherever they stand. Anchors
    that occur in one document only rule out most of the text.
 2. Passages whose anchor occurs in several documents travel to the shard of their
-   anchor. A shard holds a few megabytes; its suffix array is sorted by
+   anchor. A shard holds half a megabyte; its suffix array is sorted by
    Larsson-Sadakane refinement, and Kasai's common prefixes tell which suffixes
    share ``LENGTH`` bytes and which document has them first.
 3. Passages arrive sorted by anchor. Where those of one anchor do not fit one shard,
@@ -33,7 +33,10 @@ from roadrisk.llm.textblocks import TextBlock, mix64, range_hashes, text_blocks
 
 LENGTH = 50
 GRAM = 16
-SHARD_BYTES = 2 << 20
+#: Text per shard and per block; their arrays should fit the processor's cache.
+SHARD_BYTES = 512 << 10
+#: Anchors are cut to 48 bits, which shuffles less; a chance match only sends a passage on to the exact comparison.
+ANCHOR_BITS = np.uint64(2**48 - 1)
 
 
 def _ahead(x: np.ndarray, by: int) -> np.ndarray:
@@ -71,12 +74,12 @@ def _passages(block: TextBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.
     start = np.flatnonzero(new)
     last = np.append(start[1:], n) - 1
     keep = inside[start]
-    return row[start[keep]], start[keep], last[keep] + LENGTH, least[start[keep]]
+    return row[start[keep]], start[keep], last[keep] + LENGTH, least[start[keep]] & ANCHOR_BITS
 
 
 def _anchors(batches):
     for batch in batches:
-        for block in text_blocks(batch.column("text")):
+        for block in text_blocks(batch.column("text"), SHARD_BYTES):
             row, _, _, anchor = _passages(block)
             if len(row):
                 yield pa.RecordBatch.from_arrays(
@@ -108,7 +111,7 @@ def _candidates(batches):
     """Passages with a shared anchor; repeats within a block come without text, as already removed."""
     for batch in batches:
         ids = batch.column("doc_id").to_numpy()
-        for block in text_blocks(batch.column("text")):
+        for block in text_blocks(batch.column("text"), SHARD_BYTES):
             row, start, end, anchor = _passages(block)
             lists = batch.column("anchors").slice(block.first_row, len(block))
             owner = np.repeat(np.arange(len(block)), np.diff(lists.offsets.to_numpy()))
@@ -194,7 +197,7 @@ def common_prefixes(data: np.ndarray, order: np.ndarray, limit: int = LENGTH, st
 
 
 class Shard:
-    """The distinct runs of a few megabytes of passages, sorted, with the first document of each.
+    """The distinct runs of one shard's passages, sorted, with the first document of each.
 
     Every text stands in the suffix array once; ``which`` names the text that a document has at ``starts``.
     """
