@@ -49,12 +49,30 @@ def test_finds_what_a_plain_search_finds(spark):
     for d, text, *_ in docs:
         for i, item in items:
             whole = raw(item)
-            last = max(len(whole) - 100, 0)
-            if text and any(within(whole[s:s + 100], raw(text)) <= 5 for s in {*range(0, last, 50), last}):
+            if text and any(within(whole[s:s + size], raw(text)) <= size // 20 for size, step in ((100, 50), (50, 10))
+                            for s in {*range(0, max(len(whole) - size, 0), step), max(len(whole) - size, 0)}):
                 expected.add((d, i))
     assert got == expected and len(expected) > 20
 
 
+def test_partial_quotes_and_short_items(spark):
+    item = prose(60)
+    words = item.split()
+    small = " ".join(RNG.choices(["it", "is", "up", "to", "us", "he", "do"], k=40))
+    folded = item.encode()
+    cuts = [folded[s:s + 59].decode(errors="ignore") for s in range(0, len(folded) - 59, 7)]
+    docs = [f"{prose(20)} {cut} {prose(20)}" for cut in cuts if len(cut.encode()) == 59]
+    docs += [f"{prose(9)} {' '.join(words[k:k + 13])}" for k in range(0, 47, 5)]
+    docs += [f"é {' '.join(small.split()[k:k + 13])}. {prose(9)}" for k in range(0, 27, 5)]
+    n = len(docs)
+    docs += ["é: Who wrote  'Emma'?", "who wrote emmas", "Awho wrote emma", "who wrote", prose(60)]
+    frame = spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string")
+    bench = spark.createDataFrame([(1, item), (2, small), (3, "Who wrote Emma?"), (4, "?!")], "item_id long, text string")
+    got = {(r.doc_id, r.item_id): (r.start, r.end) for r in contaminated_documents(frame, bench).collect()}
+    assert set(got) == {(k, 2 if docs[k].startswith("é ") else 1) for k in range(n)} | {(n, 3)}
+    assert got[n, 3] == (3, docs[n].index("'?"))
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, prose(50))], "doc_id long, text string")
     bench = spark.createDataFrame([(1, prose(50))], "item_id long, text string")
