@@ -4,6 +4,9 @@
 the folder of the corpus tables and returns the documents it keeps; the last one
 returns their tokens. :func:`run` writes each stage's result to the shared folder and
 reads it back, so a lost executor never costs more than the current stage.
+
+Decisions hold for single rows: stages that drop documents number the rows first, so
+rows without ``doc_id`` or with a shared one are judged by their own texts.
 """
 
 from __future__ import annotations
@@ -21,27 +24,40 @@ from roadrisk.llm.tables import read_table
 from roadrisk.llm.toxicity import fit_examples, score_toxicity
 
 
-def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    return docs.join(ids.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+ROW = "_row"
+
+
+def _numbered(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The documents with a number for every row, written once so that it stays the same; and the texts under it."""
+    rows = staged(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered")
+    return rows, rows.select(F.col(ROW).alias("doc_id"), "text")
+
+
+def _without(rows: DataFrame, found: DataFrame) -> DataFrame:
+    return rows.join(found.select(F.col("doc_id").alias(ROW)).distinct(), ROW, "left_anti").drop(ROW)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents whose toxicity stays below the threshold; all labels are learnt from."""
     labels = read_table(spark, base_dir, "labels").select("doc_id", "toxic")
     index = fit_examples(docs, docs.select("doc_id", "text").join(labels, "doc_id"))
-    return _without(docs, staged(score_toxicity(docs, index).where(F.col("score") >= TOXIC_FROM).select("doc_id"), "toxic"))
+    rows, texts = _numbered(docs)
+    return _without(rows, staged(score_toxicity(texts, index).where(F.col("score") >= TOXIC_FROM).select("doc_id"), "toxic"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """One document of each group of near duplicates, and one row of it; rows without ``doc_id`` stay."""
-    kept = near_duplicate_groups(docs).where("kept").select("doc_id")
-    return (docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
-            .union(docs.where("doc_id is null")))
+    """One row of each group of near duplicates, that with the smallest ``doc_id``."""
+    rows, texts = _numbered(docs)
+    groups = near_duplicate_groups(texts).select(F.col("doc_id").alias(ROW), "component_id")
+    kept = groups.join(rows.select(ROW, "doc_id"), ROW).groupBy("component_id").agg(
+        F.min_by(ROW, F.struct(F.col("doc_id").isNull(), "doc_id", ROW)).alias(ROW))
+    return rows.join(kept, ROW, "left_semi").drop(ROW)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents without passages of benchmark items."""
-    return _without(docs, staged(contaminated_documents(docs, read_table(spark, base_dir, "benchmark")), "leaks"))
+    rows, texts = _numbered(docs)
+    return _without(rows, staged(contaminated_documents(texts, read_table(spark, base_dir, "benchmark")), "leaks"))
 
 
 def mask_private(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
