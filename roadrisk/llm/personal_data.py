@@ -116,9 +116,13 @@ def _spans(kind: str, pieces: Column, standard: bool) -> Column:
 
 
 def _without_standard(text: Column, kind: str) -> Column:
-    """The text with standard matches blanked out, at unchanged length."""
+    """The text with standard matches that pass their check blanked out, at unchanged length.
+
+    Others stay, as they may be part of another notation: each group of a card number with dots is one.
+    """
     return F.array_join(F.transform(_pieces(text, STANDARD[kind]), lambda p: F.concat(
-        p["gap"], F.coalesce(F.repeat(F.lit("\u0001"), F.length(p["span"])), F.lit("")))), "")
+        p["gap"], F.coalesce(F.when(_valid(kind, p["span"]), F.repeat(F.lit("\u0001"), F.length(p["span"])))
+                             .otherwise(p["span"]), F.lit("")))), "")
 
 
 def candidate_spans(text: Column) -> Column:

@@ -60,6 +60,18 @@ def test_other_notations_are_learnt_from_the_labelers(spark):
     assert not any(extra[i] for i in range(400))
 
 
+def test_card_numbers_with_dots(spark):
+    # all numbers are made up for the test
+    texts = ([f"Order {i} of 20{i % 90 + 10} has {i * 37} parts, see page {i % 70 + 10}" for i in range(300)]
+             + [f"Paid with card 4111 1111 1111 1111 on day {i + 10}" for i in range(20)]
+             + ["Paid by card 4111.1111.1111.1111 today", "4111.1111.1111.1111", "card 4111.1111.1111.1112"])
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    masked = {r.doc_id: r.text for r in mask_personal_data(docs).collect()}
+    assert [masked[i] for i in (320, 321, 322)] == ["Paid by card [card] today", "[card]", texts[322]]
+    spans = {r.doc_id: [(s.kind, s.start, s.end, s.standard) for s in r.spans] for r in find_personal_data(docs).collect()}
+    assert spans[320] == [("card", 13, 32, False)] and not spans[322]
+
+
 def test_query_digests(spark, sf001):
     documents = {r.doc_id: r.text for r in spark.read.parquet(os.path.join(sf001, "documents.parquet")).collect()}
     rows = personal_data_spans(spark, sf001).collect()
