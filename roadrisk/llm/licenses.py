@@ -7,13 +7,18 @@ and the template hold together. ``HASHES`` bands of one minimum each then retrie
 the template with probability above 0.999. A retrieved window is verified by
 counting the template's shingles in it; ``MIN_SHARE`` of them must be there.
 
+Many licences differ in a word or two, such as the version, "Lesser" or "Affero". So
+more than half of the shingles that set a template apart from each similar one must be
+there too. Where a template is part of a longer one, it counts only if the document
+has more copies of it than of the longer one.
+
 Null and empty texts hold no licence. A document that names a licence several times
 has one row for it, as have repeated rows of one ``doc_id``.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +29,18 @@ from roadrisk.llm.textblocks import TextBlock, mix64, text_blocks, words_of
 
 SHINGLE, HASHES, MIN_SHARE = 5, 20, 0.8
 
-#: Notices and texts by SPDX identifier.
+_GNU = [("GPL-2.0", "General Public License", "2"), ("GPL-3.0", "General Public License", "3"),
+        ("LGPL-2.1", "Lesser General Public License", "2.1"), ("LGPL-3.0", "Lesser General Public License", "3"),
+        ("AGPL-3.0", "Affero General Public License", "3")]
+_GNU_DATES = {"GPL-2.0": "June 1991", "GPL-3.0": "29 June 2007", "LGPL-2.1": "February 1999", "LGPL-3.0": "29 June 2007",
+              "AGPL-3.0": "19 November 2007"}
+_BSD = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+        "following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list "
+        "of conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright "
+        "notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided "
+        "with the distribution.")
+
+#: Notices and texts by SPDX identifier; long texts by the passage they open with.
 TEMPLATES = [
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
@@ -35,23 +51,31 @@ TEMPLATES = [
             "conditions: The above copyright notice and this permission notice shall be included in all copies or "
             "substantial portions of the Software."),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
-    ("GPL-3.0", "licensed under the GNU General Public License, version 3"),
-    ("GPL-3.0-or-later", "This program is free software: you can redistribute it and/or modify it under the terms of the "
-                         "GNU General Public License as published by the Free Software Foundation, either version 3 of "
-                         "the License, or (at your option) any later version."),
-    ("GPL-2.0-or-later", "This program is free software; you can redistribute it and/or modify it under the terms of the "
-                         "GNU General Public License as published by the Free Software Foundation; either version 2 of "
-                         "the License, or (at your option) any later version."),
+    ("Apache-2.0", "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/ TERMS AND CONDITIONS FOR USE, "
+                   "REPRODUCTION, AND DISTRIBUTION"),
+    ("MPL-2.0", "Licensed under the Mozilla Public License, Version 2.0"),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    ("MPL-2.0", "Mozilla Public License Version 2.0 1. Definitions 1.1. \"Contributor\" means each individual or legal entity "
+                "that creates, contributes to the creation of, or owns Covered Software."),
+    *((name, f"licensed under the GNU {title}, version {version}") for name, title, version in _GNU),
+    *((name, f"GNU {title} Version {version}, {_GNU_DATES[name]}") for name, title, version in _GNU),
+    *((f"{name}-or-later", "This program is free software: you can redistribute it and/or modify it under the terms of the "
+                           f"GNU {title} as published by the Free Software Foundation, either version {version} of the "
+                           "License, or (at your option) any later version.")
+      for name, title, version in _GNU),
+    ("CC0-1.0", "Licensed under CC0 1.0."),
+    ("CC0-1.0", "Creative Commons Legal Code CC0 1.0 Universal"),
+    ("CC0-1.0", "To the extent possible under law, the author(s) have dedicated all copyright and related and neighboring "
+                "rights to this software to the public domain worldwide."),
+    ("CC-BY-NC-SA-4.0", "Licensed under CC BY-NC-SA 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
             "granted, provided that the above copyright notice and this permission notice appear in all copies."),
-    ("BSD-2-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted "
-                     "provided that the following conditions are met: 1. Redistributions of source code must retain the "
-                     "above copyright notice, this list of conditions and the following disclaimer. 2. Redistributions in "
-                     "binary form must reproduce the above copyright notice, this list of conditions and the following "
-                     "disclaimer in the documentation and/or other materials provided with the distribution."),
+    ("BSD-2-Clause", _BSD),
+    ("BSD-3-Clause", f"{_BSD} 3. Neither the name of the copyright holder nor the names of its contributors may be used to "
+                     "endorse or promote products derived from this software without specific prior written permission."),
 ]
 
 _PLAIN = np.full(256, 32, np.uint8)
@@ -74,12 +98,17 @@ def _shingles(block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass
 class Template:
-    """A licence text: its distinct shingles, the smallest of each hash, and the window it is sought in."""
+    """A licence text: its distinct shingles, the smallest of each hash, and the window it is sought in.
+
+    ``apart`` holds the shingles that each similar text lacks, ``longer`` those that longer texts have besides all of these.
+    """
 
     license_id: str
     shingles: np.ndarray
     minima: np.ndarray
     window: int
+    apart: list[np.ndarray] = field(default_factory=list)
+    longer: list[np.ndarray] = field(default_factory=list)
 
 
 def _templates(texts: list[tuple[str, str]]) -> list[Template]:
@@ -91,9 +120,23 @@ def _templates(texts: list[tuple[str, str]]) -> list[Template]:
                 distinct = np.unique(shingles)
                 minima = np.array([mix64(distinct ^ s).min() for s in _SALTS])
                 made.append(Template(license_id, distinct, minima, 1 << int(np.ceil(np.log2(2 * len(shingles))))))
+    for t in made:
+        for other in made:
+            own = np.setdiff1d(t.shingles, other.shingles)
+            if other.license_id != t.license_id and len(own) <= len(t.shingles) / 2:
+                if len(own):
+                    t.apart.append(own)
+                elif len(other.shingles) > len(t.shingles):
+                    t.longer.append(np.setdiff1d(other.shingles, t.shingles))
     return made
 
 
+def _copies(sought: np.ndarray, shingles: np.ndarray) -> float:
+    """How often a text with the shingles ``sought`` stands among ``shingles``."""
+    found = np.sort(shingles[np.isin(shingles, sought)])
+    return float(np.median(np.searchsorted(found, sought, side="right") - np.searchsorted(found, sought)))
+
+
 def _hits(block: TextBlock, templates: list[Template]):
     """(row, licence, share) of templates that a window of the block contains."""
     shingles, row = _shingles(block)
@@ -101,6 +144,7 @@ def _hits(block: TextBlock, templates: list[Template]):
         return
     sizes = sorted({t.window for t in templates})
     retrieved: dict[int, set[int]] = {k: set() for k in range(len(templates))}
+    low_bits = np.uint64(0xFFFF)
     for salt_at, salt in enumerate(_SALTS):
         hashed, width = mix64(shingles ^ salt), 1
         for size in sizes:
@@ -110,15 +154,23 @@ def _hits(block: TextBlock, templates: list[Template]):
             halves = np.append(hashed, np.full(pad, ~np.uint64(0))).reshape(-1, step // width or 1).min(axis=1)
             hashed, width = halves, step
             windows = np.minimum(halves, np.append(halves[1:], ~np.uint64(0)))
-            for k, t in enumerate(templates):
-                if t.window == size:
-                    retrieved[k].update(np.flatnonzero(windows == t.minima[salt_at]).tolist())
+            sought = {k: t.minima[salt_at] for k, t in enumerate(templates) if t.window == size}
+            # few windows share their low bits with a template, and only those are compared with each
+            possible = np.zeros(1 << 16, bool)
+            possible[[int(m & low_bits) for m in sought.values()]] = True
+            at = np.flatnonzero(possible[windows & low_bits])
+            for k, least in sought.items():
+                retrieved[k].update(at[windows[at] == least].tolist())
     for k, t in enumerate(templates):
         for w in sorted(retrieved[k]):
             part = slice(w * t.window // 2, w * t.window // 2 + t.window)
             for r in np.unique(row[part]):
-                share = np.isin(t.shingles, shingles[part][row[part] == r]).mean()
-                if share >= MIN_SHARE:
+                here = shingles[part][row[part] == r]
+                share = np.isin(t.shingles, here).mean()
+                if share < MIN_SHARE or any(np.isin(own, here).mean() <= 0.5 for own in t.apart):
+                    continue
+                whole = shingles[slice(*np.searchsorted(row, [r, r + 1]))] if t.longer else here
+                if all(_copies(t.shingles, whole) > _copies(rest, whole) for rest in t.longer):
                     yield int(r), t.license_id, float(share)
 
 
