@@ -16,6 +16,7 @@ from roadrisk.llm.near_duplicates import near_duplicate_groups
 from roadrisk.llm.personal_data import KINDS, find_personal_data
 from roadrisk.llm.quality import quality_model, score_quality
 from roadrisk.llm.repeated_passages import remove_repeated_passages
+from roadrisk.llm.repeated_word_runs import remove_repeated_word_runs
 from roadrisk.llm.tables import read_table
 from roadrisk.llm.toxicity import fit_examples, score_toxicity
 
@@ -107,3 +108,8 @@ def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
 def document_licenses(spark: SparkSession, base_dir: str) -> DataFrame:
     """Licences that documents name or quote."""
     return license_notices(read_table(spark, base_dir, "documents"))
+
+
+def repeated_word_runs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What is left of every document without the runs of 13 words of earlier documents."""
+    return remove_repeated_word_runs(read_table(spark, base_dir, "documents")).drop("kept")

@@ -17,8 +17,15 @@ import pyarrow.compute as pc
 
 BLOCK_BYTES = 2 << 20
 
-_SPACE = np.zeros(256, dtype=bool)
-_SPACE[[0x20, *range(0x09, 0x0E)]] = True
+
+def byte_set(values) -> np.ndarray:
+    """A mask over all byte values."""
+    mask = np.zeros(256, dtype=bool)
+    mask[list(values)] = True
+    return mask
+
+
+_SPACE = byte_set([0x20, *range(0x09, 0x0E)])
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _BYTE_VALUE = np.random.default_rng(20240607).integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
@@ -92,11 +99,15 @@ def range_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.nda
                  + (end - start).astype(np.uint64))
 
 
-def words_of(block: TextBlock, prefixes: tuple[int, ...] = ()) -> Words | tuple[Words, dict[int, np.ndarray]]:
-    """Words of a block; with ``prefixes``, also the hash of each word's first so many bytes (whole if shorter)."""
-    data = _LOWER[block.data]
+def words_of(block: TextBlock, prefixes: tuple[int, ...] = (), lower: bool = True, between: np.ndarray = _SPACE
+             ) -> Words | tuple[Words, dict[int, np.ndarray]]:
+    """Words of a block; with ``prefixes``, also the hash of each word's first so many bytes (whole if shorter).
+
+    ``between`` is the set of bytes that part words; without ``lower``, letters stay as they are.
+    """
+    data = _LOWER[block.data] if lower else block.data
     inside = np.zeros(len(data) + 2, bool)
-    inside[1:-1] = ~_SPACE[data]
+    inside[1:-1] = ~between[data]
     begins = inside[1:-1] & ~inside[:-2]
     ends = inside[1:-1] & ~inside[2:]
     edges = block.offsets[(block.offsets > 0) & (block.offsets < len(data))]
