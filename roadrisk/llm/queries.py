@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadrisk.llm.bpe_tokens import encode_and_decode
+from roadrisk.llm.collocations import collocations
 from roadrisk.llm.decontamination import contaminated_documents
 from roadrisk.llm.embedding_duplicates import embedding_duplicates
 from roadrisk.llm.language import fit_language, identify_language
@@ -18,10 +19,12 @@ from roadrisk.llm.quality import quality_model, score_quality
 from roadrisk.llm.repeated_passages import remove_repeated_passages
 from roadrisk.llm.repeated_word_runs import remove_repeated_word_runs
 from roadrisk.llm.tables import read_table
+from roadrisk.llm.tokenizer_alignment import alignment_strength, read_vocabularies
 from roadrisk.llm.toxicity import fit_examples, score_toxicity
 
 TOXIC_FROM, QUALITY_FROM = 0.7, 0.3
 TOKENIZER = "word_bpe_49k.json"
+ALIGNED_TOKENIZERS = "byte_bpe_50k.json", "piece_bpe_32k.model"
 
 
 def _fold(doc_id: Column, folds: int) -> Column:
@@ -113,3 +116,14 @@ def document_licenses(spark: SparkSession, base_dir: str) -> DataFrame:
 def repeated_word_runs(spark: SparkSession, base_dir: str) -> DataFrame:
     """What is left of every document without the runs of 13 words of earlier documents."""
     return remove_repeated_word_runs(read_table(spark, base_dir, "documents")).drop("kept")
+
+
+def tokenizer_alignment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece vocabulary line up in every document."""
+    vocabularies = read_vocabularies(*(os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ALIGNED_TOKENIZERS))
+    return alignment_strength(read_table(spark, base_dir, "documents"), vocabularies)
+
+
+def phrase_collocations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each language's strongest phrases of two to five words among those that occur a hundred times."""
+    return collocations(read_table(spark, base_dir, "documents"), min_count=100, top=2000)
