@@ -2,12 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
 def distinct_per_day(rows: DataFrame, key: str = "segment_id", lg_config_k: int = 14) -> DataFrame:
@@ -32,39 +28,13 @@ def quantiles_per_group(rows: DataFrame, group: str, value: str, accuracy: int =
                       F.col("_q")[2].alias("p99"))
 
 
-def frequent_items(rows: DataFrame, key: str, support: float = 0.01, error: float = 0.0005) -> DataFrame:
-    """Keys holding at least ``support`` of all rows, with counts underestimated by at most ``error`` * n.
+def frequent_items(rows: DataFrame, key: str, support: float = 0.01, tracked: int = 10000) -> DataFrame:
+    """Keys holding at least ``support`` of all rows, from a frequent-items sketch of ``tracked`` counters.
 
-    Each partition keeps a Misra-Gries summary of 1/error counters (bounded
-    memory per task); summaries are summed by key, which keeps the error
-    bound, and keys whose estimate reaches (support - error) * n are
-    returned: every key at or above ``support`` is found and none below
-    ``support - 2 * error`` appears.
+    The sketch is off by at most a few ``tracked``-ths of the rows; keys are kept from a twentieth below ``support`` on, so
+    none at or above it is missed.
     """
-    capacity = int(1.0 / error)
-
-    def misra_gries(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        # Summary of one partition: at most `capacity` counters, each an undercount by at most
-        # rows / (capacity + 1); the partition's row count is reported with a null key.
-        counters = pd.Series(dtype="int64")
-        rows_seen = 0
-        for batch in batches:
-            rows_seen += len(batch)
-            counters = counters.add(batch["key"].value_counts(dropna=False), fill_value=0).astype("int64")
-            if len(counters) > capacity:
-                cut = counters.nlargest(capacity + 1).iloc[-1]
-                counters = counters[counters > cut] - cut
-        out = pd.DataFrame({"key": counters.index.astype(object), "estimate": counters.values.astype("int64"),
-                            "rows": 0})
-        yield pd.concat([out, pd.DataFrame({"key": [None], "estimate": [0], "rows": [rows_seen]})],
-                        ignore_index=True)
-
-    schema = T.StructType([T.StructField("key", T.StringType()), T.StructField("estimate", T.LongType()),
-                           T.StructField("rows", T.LongType())])
-    summaries = rows.select(F.col(key).alias("key")).mapInPandas(misra_gries, schema)
-    summaries = summaries.persist()
-    total = summaries.agg(F.sum("rows")).scalar()
-    merged = summaries.where(F.col("rows") == 0).groupBy("key").agg(F.sum("estimate").alias("estimate"))
-    # row counts come without a key and with estimate 0
-    out = merged.where((F.col("estimate") > 0) & (F.col("estimate") >= F.lit(support - error) * total))
-    return out.select(F.col("key").alias(key), F.col("estimate").cast("bigint").alias("estimated_count"))
+    sketch = rows.agg(F.expr(f"approx_top_k({key}, {int(2 / support)}, {tracked})").alias("top"), F.count(F.lit(1)).alias("n"))
+    found = sketch.select("n", F.explode("top").alias("t"))
+    return found.where(F.col("t.count") >= F.lit(0.95 * support) * F.col("n")).select(
+        F.col("t.item").alias(key), F.col("t.count").cast("bigint").alias("estimated_count"))

@@ -29,7 +29,7 @@ def _probe(points: DataFrame, cell: float) -> DataFrame:
 
 
 def _bucket(sites: DataFrame, cell: float) -> DataFrame:
-    return sites.select("sid", "slat", "slon", F.floor(F.col("slat") / cell).alias("cx"),
+    return sites.select("*", F.floor(F.col("slat") / cell).alias("cx"),
                         F.floor(F.col("slon") / cell).alias("cy"))
 
 
@@ -146,7 +146,6 @@ def unit_risk_levels(locations: DataFrame, units: DataFrame, radius: float = 0.0
     probes = _probe(u.withColumnRenamed("unit_id", "pid"), radius)
     locs = _bucket(locations.select(F.col("cell_id").alias("sid"), F.col("center_lat").alias("slat"),
                                     F.col("center_lon").alias("slon"), "severity_risk"), radius)
-    locs = locs.join(locations.select(F.col("cell_id").alias("sid"), "severity_risk"), "sid")
     near = probes.join(locs, ["cx", "cy"]).where(
         planar_distance(F.col("plat"), F.col("plon"), F.col("slat"), F.col("slon")) < radius)
     per = near.groupBy(F.col("pid").alias("unit_id")).agg(F.count(F.lit(1)).alias("nearby"),

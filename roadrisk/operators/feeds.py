@@ -89,13 +89,33 @@ def calendar_rule(windows: DataFrame) -> DataFrame:
     )
 
 
-def exposure_keys(windows: DataFrame, weather: DataFrame, loop: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Distinct occupied (segment, window) pairs and whether each feed covers them."""
-    pairs = windows.select("segment_id", "window_start").distinct()
-    w = weather.select("window_start").distinct().withColumn("has_weather", F.lit(1))
-    c = calendar.select("window_start").distinct().withColumn("has_calendar", F.lit(1))
-    lp = loop.select("segment_id", "window_start").distinct().withColumn("has_loop", F.lit(1))
-    out = (pairs.join(w, "window_start", "left").join(lp, ["segment_id", "window_start"], "left")
-           .join(c, "window_start", "left"))
-    return out.select("segment_id", "window_start",
-                      *[F.coalesce(F.col(k), F.lit(0)).alias(k) for k in ("has_weather", "has_loop", "has_calendar")])
+def exposure_keys(windows: DataFrame, weather: DataFrame | None, loop: DataFrame | None,
+                  calendar: DataFrame | None) -> DataFrame:
+    """Distinct occupied (segment, window) pairs and whether each feed covers them; an absent feed covers nothing."""
+    out = windows.select("segment_id", "window_start").distinct()
+    for feed, keys, flag in ((weather, ["window_start"], "has_weather"), (loop, ["segment_id", "window_start"], "has_loop"),
+                             (calendar, ["window_start"], "has_calendar")):
+        out = (out.withColumn(flag, F.lit(0)) if feed is None else
+               out.join(feed.select(*keys).distinct().withColumn(flag, F.lit(1)), keys, "left").fillna(0, [flag]))
+    return out.select("segment_id", "window_start", "has_weather", "has_loop", "has_calendar")
+
+
+def forecast_feed(periods: DataFrame) -> DataFrame:
+    """Per hour, the forecast for the hour after it, as known when that next hour began.
+
+    ``periods`` are flattened forecast periods. For each grid point the document issued last by then counts (ties: the
+    highest id), with all its periods starting in that hour; later documents change nothing. Temperature is the mean
+    and rain probability the maximum over all grid points.
+    """
+    ahead = periods.withColumn("_hour", floor_to_bin(F.col("start_time"), 60)).where(F.col("issued_at") <= F.col("_hour"))
+    document = ahead.groupBy("_hour", "grid_point", "issued_at", "forecast_id").agg(
+        F.sum("temperature_f").alias("total"), F.count("temperature_f").alias("n"), F.max("precip_probability").alias("rain"))
+    newest = document.groupBy("_hour", "grid_point").agg(
+        F.max_by(F.struct("total", "n", "rain", "issued_at"), F.struct("issued_at", "forecast_id")).alias("d"))
+    return newest.groupBy(F.expr("_hour - interval 1 hour").alias("window_start")).agg(
+        F.try_divide(F.sum("d.total"), F.sum("d.n")).alias("forecast_temperature_f"),
+        F.max("d.rain").alias("forecast_precip_probability"), F.max("d.issued_at").alias("forecast_issued_at"))
+
+
+FORECAST_FEED_COLUMNS = {"forecast_temperature_f": "double", "forecast_precip_probability": "int",
+                         "forecast_issued_at": "timestamp_ntz"}

@@ -57,11 +57,9 @@ def knn_edges(vertices: DataFrame, cfg: GraphConfig = GraphConfig(), area: Study
                         F.floor(F.col("segment_lon") / dlon).alias("cy")).where(
         F.col("lat").isNotNull() & F.col("lon").isNotNull())
     offsets = F.array(*[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b")) for a in (-1, 0, 1) for b in (-1, 0, 1)])
-    probes = v.select(F.col("id").alias("src"), F.col("lat").alias("slat"), F.col("lon").alias("slon"),
+    probes = v.select(F.col("id").alias("src"), F.col("lat").alias("slat"), F.col("lon").alias("slon"), "cx", "cy",
                       F.explode(offsets).alias("o")).select(
-        "src", "slat", "slon", (F.col("o.a")).alias("da"), (F.col("o.b")).alias("db"))
-    probes = probes.join(v.select("id", "cx", "cy"), probes.src == v.id).select(
-        "src", "slat", "slon", (F.col("cx") + F.col("da")).alias("pcx"), (F.col("cy") + F.col("db")).alias("pcy"))
+        "src", "slat", "slon", (F.col("cx") + F.col("o.a")).alias("pcx"), (F.col("cy") + F.col("o.b")).alias("pcy"))
     targets = v.select(F.col("id").alias("dst"), F.col("lat").alias("dlat"), F.col("lon").alias("dlon"),
                        F.col("cx").alias("pcx"), F.col("cy").alias("pcy"))
     cand = probes.join(targets, ["pcx", "pcy"]).where(F.col("src") != F.col("dst"))
@@ -221,16 +219,14 @@ def choose_sources(ids: DataFrame, k: int, seed: int) -> DataFrame:
         F.col("segment_id").alias("s"))
 
 
-def betweenness(ids: DataFrame, und: DataFrame, cfg: GraphConfig = GraphConfig(), halve: bool = True,
-                max_rounds: int = 100000) -> DataFrame:
+def betweenness(ids: DataFrame, und: DataFrame, cfg: GraphConfig = GraphConfig(), max_rounds: int = 100000) -> DataFrame:
     """Weighted betweenness (Brandes) with the edge weight as length, from up to k sources.
 
     For a batch of sources the state is a (source, vertex) table: shortest
     distances are relaxed until stable, the shortest-path DAG keeps edges
     with d(u) + len = d(v), path counts are pushed forward and dependencies
-    backward over that DAG. Values are divided by (n-1)(n-2) and, when
-    ``halve`` is set, halved because each unordered pair is counted in both
-    directions; sampled sources scale the sums by n / k.
+    backward over that DAG. Sums over ordered pairs are divided by (n-1)(n-2), so the
+    middle of a three-vertex path scores 1; sampled sources scale the sums by n / k.
     """
     spark = ids.sparkSession
     n = ids.count()
@@ -292,8 +288,6 @@ def betweenness(ids: DataFrame, und: DataFrame, cfg: GraphConfig = GraphConfig()
             delta = rounds.keep(dist.select("s", "v").join(back, ["s", "v"], "left")
                                 .select("s", "v", F.coalesce("delta", F.lit(0.0)).alias("delta")))
         scale = 1.0 / ((n - 1) * (n - 2))
-        if halve:
-            scale *= 0.5
         if k < n:
             scale *= n / k
         sums = delta.where(F.col("s") != F.col("v")).groupBy(F.col("v").alias("segment_id")).agg(
@@ -312,17 +306,12 @@ NODE_FEATURE_COLUMNS = ["segment_id", "segment_lat", "segment_lon", "incident_de
                         "clustering_coefficient"]
 
 
-def node_features(vertices: DataFrame, und: DataFrame, cfg: GraphConfig = GraphConfig(),
-                  halve_betweenness: bool = False) -> DataFrame:
-    """Vertex table left-joined with degree, PageRank, betweenness and clustering; gaps become 0.
-
-    Betweenness here uses the common normalisation 1 / ((n-1)(n-2)) over
-    ordered source-target pairs (a path centre of three vertices scores 1).
-    """
+def node_features(vertices: DataFrame, und: DataFrame, cfg: GraphConfig = GraphConfig()) -> DataFrame:
+    """Vertex table left-joined with degree, PageRank, betweenness and clustering; gaps become 0."""
     ids = vertices.select("segment_id")
     deg = degree_metrics(ids, und)
     pr = pagerank(ids, und, cfg)
-    bc = betweenness(ids, und, cfg, halve=halve_betweenness)
+    bc = betweenness(ids, und, cfg)
     cl = clustering(ids, und).select("segment_id", "clustering_coefficient")
     out = vertices.join(deg, "segment_id", "left").join(pr, "segment_id", "left").join(bc, "segment_id", "left") \
         .join(cl, "segment_id", "left")

@@ -16,6 +16,7 @@ from roadrisk.functions.geo import cell_center, cell_id, lattice_col, lattice_ro
 from roadrisk.functions.scoring import coarse_category, fine_category, severity_level
 from roadrisk.functions.timeparts import (cyclic, floor_to_bin, iso_week_and_year, minutes_between, season,
                                           time_period, weekday)
+from roadrisk.operators.components import connected_components
 
 ID = ["split", "traffic_report_id"]
 
@@ -289,6 +290,31 @@ def incident_training_set(clean: DataFrame, weather: DataFrame, area: StudyArea
     return rows.select(*ID, *[cols[c].alias(c) for c in TRAINING_SET_COLUMNS if c not in ID])
 
 
+def one_per_report(clean: DataFrame, *columns: str) -> DataFrame:
+    """``id`` and the given columns of each report id; an id present in several splits has its row of the earliest one."""
+    order = F.when(F.col("split") == "train", 0).when(F.col("split") == "validation", 1).otherwise(2)
+    return (clean.where(F.col("traffic_report_id").isNotNull()).groupBy("traffic_report_id")
+            .agg(F.min_by(F.struct(*columns), order).alias("r")).select(F.col("traffic_report_id").alias("id"), "r.*"))
+
+
+def incident_cascades(clean: DataFrame) -> DataFrame:
+    """Incidents connected by nearby pairs over any number of steps: one row per cascade, named for its earliest incident.
+
+    ``clean`` needs ``segment_id`` too. Incidents without a nearby one are in no cascade.
+    """
+    pairs = nearby_pairs(clean)
+    members = connected_components(pairs.select("id_a", "id_b"), "id_a", "id_b")
+    rows = members.join(one_per_report(clean, "published_date", "segment_id", "severity", "is_crash"), "id")
+    crash = (F.col("is_crash") == 1).cast("bigint")
+    first = F.min(F.struct("published_date", "id", crash.alias("crash")))
+    return rows.groupBy("component").agg(
+        first.alias("first"), F.count(F.lit(1)).alias("incidents"), F.sum(crash).alias("crashes"),
+        F.count_distinct("segment_id").alias("segments"), F.sum(F.col("severity").cast("decimal(20,2)")).cast("double").alias("severity_sum"),
+        F.max("published_date").alias("last_published")).select(
+        F.col("first.id").alias("cascade_id"), "incidents", "crashes", (F.col("crashes") - F.col("first.crash")).alias("secondary_crashes"),
+        "segments", "severity_sum", F.col("first.published_date").alias("first_published"), "last_published")
+
+
 def nearby_pairs(clean: DataFrame, radius_km: float = 0.5, max_minutes: float = 60.0) -> DataFrame:
     """Unordered pairs of incidents within ``radius_km`` and ``max_minutes`` of each other.
 
@@ -303,11 +329,7 @@ def nearby_pairs(clean: DataFrame, radius_km: float = 0.5, max_minutes: float =
     from roadrisk.functions.geo import haversine_km
     from roadrisk.functions.timeparts import micros_since_epoch
 
-    order = F.when(F.col("split") == "train", 0).when(F.col("split") == "validation", 1).otherwise(2)
-    first = (clean.where(F.col("traffic_report_id").isNotNull())
-             .groupBy("traffic_report_id")
-             .agg(F.min_by(F.struct("latitude", "longitude", "published_date"), order).alias("r"))
-             .select(F.col("traffic_report_id").alias("id"), "r.*"))
+    first = one_per_report(clean, "latitude", "longitude", "published_date")
     dlat = radius_km / (EARTH_RADIUS_KM * math.pi / 180.0) * 1.001
     area = StudyArea()
     dlon = dlat / math.cos(math.radians(max(abs(area.lat_min), abs(area.lat_max))))

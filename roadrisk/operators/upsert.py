@@ -15,13 +15,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+#: The columns that reports of the current state show; the table itself keeps all raw columns.
 CURRENT_COLUMNS = ["traffic_report_id", "ingest_seq", "published_date", "issue_reported", "latitude", "longitude",
                    "address", "traffic_report_status", "traffic_report_status_date_time", "agency"]
 
 
 def latest_per_report(rows: DataFrame) -> DataFrame:
     """Highest-ingest_seq row per non-null report id (a map-side combining aggregate)."""
-    others = [c for c in CURRENT_COLUMNS if c != "traffic_report_id"]
+    others = [c for c in rows.columns if c != "traffic_report_id"]
     keyed = rows.where(F.col("traffic_report_id").isNotNull())
     return keyed.groupBy("traffic_report_id").agg(F.max_by(F.struct(*others), F.col("ingest_seq")).alias("r")) \
         .select("traffic_report_id", "r.*")
@@ -30,9 +31,9 @@ def latest_per_report(rows: DataFrame) -> DataFrame:
 def merge_batch(spark: SparkSession, table_path: str, batch: DataFrame, version: int) -> DataFrame:
     """Write snapshot ``version`` = latest rows of (snapshot ``version - 1`` + batch); return it."""
     previous = os.path.join(table_path, f"v{version - 1}")
-    current = batch.select(*CURRENT_COLUMNS)
+    current = batch
     if version > 0:
-        current = spark.read.parquet(previous).select(*CURRENT_COLUMNS).unionByName(current)
+        current = spark.read.schema(batch.schema).parquet(previous).unionByName(batch)
     target = os.path.join(table_path, f"v{version}")
     latest_per_report(current).write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)

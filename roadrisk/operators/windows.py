@@ -9,6 +9,10 @@ specification, so the plan has a single exchange and sort for them.
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterable
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -61,47 +65,62 @@ def segment_windows(clean: DataFrame, cfg: WindowConfig = WindowConfig(), area:
     })
 
 
-def attach_exposures(windows: DataFrame, weather: DataFrame | None = None, loop: DataFrame | None = None,
-                     calendar: DataFrame | None = None) -> DataFrame:
-    """Left-join the optional feeds; an absent feed gives its columns as 0.0.
+@dataclass(frozen=True)
+class Feed:
+    """An exposure feed for segment windows: one row per key, and the columns it adds with their types.
 
-    Weather and calendar are keyed by hour, so they hold at most one row per
-    hour of the span and adaptive execution broadcasts them; the loop feed is
-    keyed by (segment, hour) and joins by shuffle on both keys.
+    Keys are columns of the windows. ``window_start`` names the hour a feed row is for; a window finds the row
+    of the hour that contains it. Without ``rows`` the columns are 0.0.
     """
-    out = windows
-    for feed, cols, keys in ((weather, WEATHER_COLUMNS, ["window_start"]),
-                             (loop, LOOP_COLUMNS, ["segment_id", "window_start"]),
-                             (calendar, CALENDAR_COLUMNS, ["window_start"])):
-        if feed is None:
-            out = out.withColumns({c: F.lit(0.0).cast(t) for c, t in cols.items()})
-        else:
-            out = out.join(feed.select(*keys, *[F.col(c).cast(t).alias(c) for c, t in cols.items()]), keys, "left")
-    return out
+
+    rows: DataFrame | None
+    columns: dict[str, str]
+    keys: tuple[str, ...] = ("window_start",)
+
+
+def attach_feeds(windows: DataFrame, feeds: Iterable[Feed]) -> DataFrame:
+    """Left-join feeds on their keys.
+
+    Feeds keyed by hour hold at most one row per hour of the span and adaptive execution broadcasts them; those
+    keyed by segment too join by shuffle.
+    """
+    out = windows.withColumn("_hour", floor_to_bin(F.col("window_start"), 60))
+    for feed in feeds:
+        if feed.rows is None:
+            out = out.withColumns({c: F.lit(0.0).cast(t) for c, t in feed.columns.items()})
+            continue
+        keys = ["_hour" if k == "window_start" else k for k in feed.keys]
+        out = out.join(feed.rows.select(*[F.col(k).alias(n) for k, n in zip(feed.keys, keys)],
+                                        *[F.col(c).cast(t).alias(c) for c, t in feed.columns.items()]), keys, "left")
+    return out.drop("_hour")
 
 
-#: Rows per block of the moving average; the decay over a block stays well inside double precision.
-EMA_BLOCK = 256
+def exposure_feeds(weather: DataFrame | None = None, loop: DataFrame | None = None,
+                   calendar: DataFrame | None = None) -> list[Feed]:
+    """The three standard feeds."""
+    return [Feed(weather, WEATHER_COLUMNS), Feed(loop, LOOP_COLUMNS, ("segment_id", "window_start")),
+            Feed(calendar, CALENDAR_COLUMNS)]
 
 
 def _adjusted_ema(rows: DataFrame, value: str, alpha: float, keys: list[str], out: str) -> DataFrame:
     """Add sum((1-a)^i x[t-i]) / sum((1-a)^i) over all of a group's rows up to t; ``_row`` counts them from 0.
 
-    Rows are cut into blocks. Inside a block the sum is a running sum of x / decay^i, scaled back; what
-    came before enters through the last block with a positive sum, next to which still earlier
-    blocks vanish in double precision.
+    Rows are cut into blocks over which a value decays to 1e-40. Inside a block the sum is a running sum of
+    x / decay^i, scaled back; what came before enters through the last block with a positive sum, next to
+    which still earlier blocks vanish in double precision.
     """
     if alpha >= 1.0:
         return rows.withColumn(out, F.col(value).cast("double"))
+    block = math.ceil(-40 / math.log10(1.0 - alpha))
     decay = F.lit(1.0 - alpha)
-    at = F.col("_row") % EMA_BLOCK
+    at = F.col("_row") % block
     running = Window.partitionBy(*keys, "_block").orderBy("window_start").rowsBetween(Window.unboundedPreceding, 0)
     earlier = Window.partitionBy(*keys).orderBy("_block").rangeBetween(Window.unboundedPreceding, -1)
-    rows = rows.withColumn("_block", F.floor(F.col("_row") / EMA_BLOCK))
+    rows = rows.withColumn("_block", F.floor(F.col("_row") / block))
     rows = rows.withColumn("_inside", F.sum(F.col(value) / F.pow(decay, at)).over(running) * F.pow(decay, at))
-    closed = F.when((at == EMA_BLOCK - 1) & (F.col("_inside") > 0), F.struct("_block", "_inside"))
+    closed = F.when((at == block - 1) & (F.col("_inside") > 0), F.struct("_block", "_inside"))
     rows = rows.withColumn("_before", F.max(closed).over(earlier))
-    gap = (F.col("_block") - F.col("_before._block") - 1) * EMA_BLOCK + at + 1
+    gap = (F.col("_block") - F.col("_before._block") - 1) * block + at + 1
     total = F.col("_inside") + F.coalesce(F.col("_before._inside") * F.pow(decay, gap), F.lit(0.0))
     weights = (1 - F.pow(decay, F.col("_row") + 1)) / alpha
     return rows.withColumn(out, total / weights).drop("_block", "_inside", "_before")
@@ -156,18 +175,19 @@ FEATURE_COLUMNS = (["split", "segment_id", "window_start", "incident_count", "se
 
 def feature_table(clean: DataFrame, weather: DataFrame | None = None, loop: DataFrame | None = None,
                   calendar: DataFrame | None = None, cfg: WindowConfig = WindowConfig(),
-                  area: StudyArea = StudyArea(), targets: bool = True) -> DataFrame:
-    """Clean incidents to the per-split segment-window feature table."""
+                  area: StudyArea = StudyArea(), targets: bool = True, further: tuple[Feed, ...] = ()) -> DataFrame:
+    """Clean incidents to the per-split segment-window feature table; ``further`` feeds add their columns at the end."""
     windows = segment_windows(clean, cfg, area)
-    enriched = attach_exposures(windows, weather, loop, calendar)
+    enriched = attach_feeds(windows, [*exposure_feeds(weather, loop, calendar), *further])
     out = add_history(enriched, cfg, targets=targets)
     names = [c for c in FEATURE_COLUMNS if targets or c not in TARGETS]
-    return out.select(*names)
+    return out.select(*names, *[c for feed in further for c in feed.columns])
 
 
 def newest_windows(features: DataFrame) -> DataFrame:
-    """Each segment's latest window, whatever split it is in."""
-    latest = features.groupBy("segment_id").agg(F.max_by(F.struct(*features.columns), "window_start").alias("w"))
+    """Each segment's latest window; if several splits hold it, that of the latest split."""
+    order = F.struct("window_start", *[F.col("split") == s for s in ("test", "validation")])
+    latest = features.groupBy("segment_id").agg(F.max_by(F.struct(*features.columns), order).alias("w"))
     return latest.select("w.*")
 
 

@@ -874,3 +874,82 @@ FROM m JOIN cut ON cut.hour = m.hour GROUP BY m.hour"""
 ORACLE_SQL.update({
     "unit_coverage_by_hour": UNIT_COVERAGE_BY_HOUR_SQL,
 })
+
+# The same table in quarter hours: finer windows, the fourth following row as target, feeds by the hour that holds a window.
+BUILD_QUARTER_HOUR_FEATURE_TABLE_SQL = (
+    BUILD_SEGMENT_FEATURE_TABLE_SQL
+    .replace("date_trunc('hour', published_date) AS window_start\n    FROM clean",
+             "time_bucket(INTERVAL 15 MINUTE, published_date) AS window_start\n    FROM clean")
+    .replace("lead(incident_count) OVER w AS next_count, lead(sev_dec)", "lead(incident_count, 4) OVER w AS next_count, lead(sev_dec, 4)")
+    .replace(".window_start = x.window_start", ".window_start = date_trunc('hour', x.window_start)"))
+
+BUILD_FORECAST_FEATURE_TABLE_SQL = f"""
+WITH features AS ({BUILD_SEGMENT_FEATURE_TABLE_SQL}),
+periods AS ({FLATTEN_FORECAST_PERIODS_SQL}),
+known AS (SELECT *, date_trunc('hour', start_time) AS h FROM periods WHERE issued_at <= date_trunc('hour', start_time)),
+newest AS (SELECT * FROM known
+           QUALIFY rank() OVER (PARTITION BY grid_point, h ORDER BY issued_at DESC, forecast_id DESC) = 1),
+ahead AS (SELECT h, avg(temperature_f) AS forecast_temperature_f, max(precip_probability) AS forecast_precip_probability,
+                 max(issued_at) AS forecast_issued_at FROM newest GROUP BY h)
+SELECT f.*, a.forecast_temperature_f, a.forecast_precip_probability, a.forecast_issued_at
+FROM features f LEFT JOIN ahead a ON a.h = f.window_start + INTERVAL 1 HOUR"""
+
+NEIGHBOUR_ACTIVITY_FEATURES_SQL = "WITH" + SEGMENT_WINDOWS_CTE + f""",
+edges AS ({SEGMENT_KNN_EDGES_SQL}),
+around AS (SELECT src AS segment_id, dst AS near FROM edges UNION SELECT dst, src FROM edges),
+heard AS (
+    SELECT l.split, l.segment_id, l.window_start, n.incident_count, n.severity_sum,
+           date_diff('hour', n.window_start, l.window_start) AS ago
+    FROM led l LEFT JOIN around a ON a.segment_id = l.segment_id
+    LEFT JOIN windows n ON n.segment_id = a.near AND n.split = l.split
+         AND n.window_start <= l.window_start AND n.window_start > l.window_start - INTERVAL 24 HOUR
+    WHERE l.next_count IS NOT NULL
+)
+SELECT split, segment_id, window_start,
+       """ + ",\n       ".join(
+    [f"CAST(coalesce(sum(incident_count) FILTER (ago < {n}), 0) AS BIGINT) AS neighbour_incidents_{n}h" for n in (1, 4, 12, 24)]
+    + [f"CAST(coalesce(sum(severity_sum) FILTER (ago < {n}), 0) AS DOUBLE) AS neighbour_severity_{n}h" for n in (1, 4, 12, 24)]) + """
+FROM heard GROUP BY ALL"""
+
+RAIN_CRASH_RATIO_SQL = "WITH" + SEGMENT_WINDOWS_CTE + "," + WEATHER_FEED_CTE + """,
+hours AS (
+    SELECT window_start, precipitation_mm > 1.0 AS rainy,
+           CASE WHEN hour(window_start) <= 6 THEN 'night' WHEN hour(window_start) <= 10 THEN 'morning_rush'
+                WHEN hour(window_start) <= 15 THEN 'midday' WHEN hour(window_start) <= 19 THEN 'evening_rush'
+                ELSE 'evening' END AS time_period
+    FROM weather
+    WHERE precipitation_mm IS NOT NULL AND window_start BETWEEN (SELECT min(window_start) FROM keyed)
+                                                            AND (SELECT max(window_start) FROM keyed)
+),
+exposure AS (SELECT time_period, count(*) FILTER (rainy) AS rain_hours, count(*) FILTER (NOT rainy) AS dry_hours
+             FROM hours GROUP BY time_period),
+counted AS (SELECT segment_id, time_period, count(*) FILTER (rainy) AS rain_crashes, count(*) FILTER (NOT rainy) AS dry_crashes
+            FROM keyed JOIN hours USING (window_start) WHERE is_crash = 1
+            GROUP BY GROUPING SETS ((segment_id, time_period), (time_period)))
+SELECT segment_id, time_period, rain_hours, dry_hours, rain_crashes, dry_crashes,
+       (rain_crashes / nullif(rain_hours, 0)) / nullif(dry_crashes / nullif(dry_hours, 0), 0) AS ratio
+FROM counted JOIN exposure USING (time_period)"""
+
+INCIDENT_CASCADES_SQL = "WITH RECURSIVE" + SEGMENT_WINDOWS_CTE + f""",
+pairs AS ({NEARBY_INCIDENT_PAIRS_SQL}),
+links AS (SELECT id_a AS a, id_b AS b FROM pairs UNION SELECT id_b, id_a FROM pairs),
+reach AS (SELECT a, b FROM links UNION SELECT r.a, l.b FROM reach r JOIN links l ON l.a = r.b),
+members AS (SELECT a AS id, min(b) AS cascade FROM reach GROUP BY a),
+one AS (SELECT * FROM keyed WHERE traffic_report_id IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY traffic_report_id
+                                   ORDER BY CASE split WHEN 'train' THEN 0 WHEN 'validation' THEN 1 ELSE 2 END) = 1),
+placed AS (SELECT *, row_number() OVER (PARTITION BY cascade ORDER BY published_date, id) AS place
+           FROM members JOIN one ON one.traffic_report_id = members.id)
+SELECT max(id) FILTER (place = 1) AS cascade_id, count(*) AS incidents, CAST(sum(is_crash) AS BIGINT) AS crashes,
+       CAST(coalesce(sum(is_crash) FILTER (place > 1), 0) AS BIGINT) AS secondary_crashes, count(DISTINCT segment_id) AS segments,
+       CAST(sum(CAST(severity AS DECIMAL(18, 2))) AS DOUBLE) AS severity_sum, min(published_date) AS first_published,
+       max(published_date) AS last_published
+FROM placed GROUP BY cascade"""
+
+ORACLE_SQL.update({
+    "build_quarter_hour_feature_table": BUILD_QUARTER_HOUR_FEATURE_TABLE_SQL,
+    "build_forecast_feature_table": BUILD_FORECAST_FEATURE_TABLE_SQL,
+    "neighbour_activity_features": NEIGHBOUR_ACTIVITY_FEATURES_SQL,
+    "rain_crash_ratio": RAIN_CRASH_RATIO_SQL,
+    "incident_cascades": INCIDENT_CASCADES_SQL,
+})

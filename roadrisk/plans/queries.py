@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from roadrisk.config import StudyArea, WindowConfig
 from roadrisk.operators import cleaning as clean_ops
 from roadrisk.operators import feeds as feed_ops
-from roadrisk.operators.windows import DENSE_COLUMNS, add_history, dense_windows, segment_windows
+from roadrisk.operators.windows import DENSE_COLUMNS, Feed, add_history, dense_windows, segment_windows
 from roadrisk.plans import jobs, stages
 from roadrisk.session import checkpoint_root, run_folder
 from roadrisk.sources.sinks import write_table
@@ -92,6 +92,38 @@ def build_segment_feature_table(spark: SparkSession, base_dir: str) -> DataFrame
     return jobs.feature_job(clean, out, w, lp, c)
 
 
+def build_quarter_hour_feature_table(spark: SparkSession, base_dir: str, bin_minutes: int = 15, horizon: int = 4) -> DataFrame:
+    """The segment feature table in quarter hours, with targets an hour of occupied windows ahead; feeds stay hourly."""
+    cfg = WindowConfig(bin_minutes=bin_minutes, horizon=horizon)
+    return jobs.feature_job(stages.clean(spark, base_dir), run_folder(spark, "fine-features"), *stages.feeds(spark, base_dir), cfg=cfg)
+
+
+def build_forecast_feature_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The segment feature table with the weather forecast for the hour after each window, as known when that hour began."""
+    documents = read_table(spark, base_dir, "forecast_documents")
+    forecast = Feed(feed_ops.forecast_feed(flatten_forecast(documents)), feed_ops.FORECAST_FEED_COLUMNS)
+    return jobs.feature_job(stages.clean(spark, base_dir), run_folder(spark, "forecast-features"), *stages.feeds(spark, base_dir),
+                            further=(forecast,))
+
+
+def neighbour_activity_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Incidents on neighbouring segments in the last 1 to 24 clock hours before and in each segment window."""
+    from roadrisk.operators.neighbours import neighbour_activity
+    _, _, und = _graph(spark, base_dir)
+    return neighbour_activity(stages.occupied_windows(spark, base_dir), und)
+
+
+def rain_crash_ratio(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many times more often crashes happen in a rainy hour than in a dry one, per segment and time of day."""
+    from roadrisk.operators.rates import rain_crash_ratio as ratio
+    checkpoint_root(spark)
+    # one row per segment and hour: the span of all incidents and the crashes come from the same table
+    hourly = _segmented_clean(spark, base_dir).groupBy("segment_id", "window_start").agg(
+        F.sum(F.col("is_crash").cast("bigint")).alias("crashes")).checkpoint(eager=True)
+    first, last = hourly.agg(F.min("window_start"), F.max("window_start")).first()
+    return ratio(hourly, _weather(spark, base_dir), first, last)
+
+
 def dense_segment_feature_table(spark: SparkSession, base_dir: str) -> DataFrame:
     cfg = WindowConfig()
     windows = segment_windows(stages.clean(spark, base_dir), cfg, StudyArea())
@@ -243,8 +275,11 @@ def next_window_hotspots(spark: SparkSession, base_dir: str) -> DataFrame:
     trained = trained_model(spark, base_dir)
     windows = feature_table(stages.clean(spark, base_dir), *stages.feeds(spark, base_dir), targets=False)
     rows = severity.prepare(newest_windows(windows), trained.nodes, labelled=False)
-    scored = severity.score(trained.model, rows).select("segment_id", "window_start", "prediction")
-    return scored.orderBy(F.desc("prediction"), "segment_id")
+    scored = severity.score(trained.model, rows)
+    # one narrow row per segment: the only global order of the query
+    rank = F.row_number().over(Window.orderBy(F.desc("prediction"), "segment_id")).cast("int")
+    return scored.select(rank.alias("rank"), "segment_id", "split", "window_start", "segment_lat", "segment_lon",
+                         F.col("incident_count").cast("bigint").alias("incident_count"), "severity_sum", "ema_incident_count", "prediction")
 
 
 def hotspot_precision_at_k(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
@@ -357,6 +392,11 @@ def nearby_incident_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
     return _inc().nearby_pairs(stages.clean(spark, base_dir))
 
 
+def incident_cascades(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Incidents that follow each other closely in place and time, grouped over any number of steps."""
+    return _inc().incident_cascades(_segmented_clean(spark, base_dir))
+
+
 def weather_condition(spark: SparkSession, base_dir: str) -> DataFrame:
     from roadrisk.functions.weather import driving_condition
     flat = flatten_observations(read_table(spark, base_dir, "weather_observations"))
@@ -582,18 +622,18 @@ def export_incidents_json_lines(spark: SparkSession, base_dir: str) -> DataFrame
 
 def upsert_report_status(spark: SparkSession, base_dir: str, batches: int = 4) -> DataFrame:
     """Merge the reports in ingest_seq-ordered batches into the current-state table; return the final state."""
-    from roadrisk.operators.upsert import merge_batch
+    from roadrisk.operators.upsert import CURRENT_COLUMNS, merge_batch
     raw = stages.raw_reports(spark, base_dir)
     lo, hi = raw.agg(F.min("ingest_seq"), F.max("ingest_seq")).first()
     out = run_folder(spark, "current")
     state = None
     if lo is None:
-        return merge_batch(spark, out, raw, 0)
+        return merge_batch(spark, out, raw, 0).select(*CURRENT_COLUMNS)
     width = (hi - lo) // batches + 1
     for i in range(batches):
         part = raw.where((F.col("ingest_seq") >= lo + i * width) & (F.col("ingest_seq") < lo + (i + 1) * width))
         state = merge_batch(spark, out, part, i)
-    return state
+    return state.select(*CURRENT_COLUMNS)
 
 
 # ---------------------------------------------------------------- streaming

@@ -36,10 +36,10 @@ def test_four_segments_on_a_meridian(spark):
     pr = {r.segment_id: r.pagerank for r in g.pagerank(ids, und).collect()}
     assert [pr[k] for k in "ABCD"] == pytest.approx([0.344666, 0.463320, 0.144394, 0.047619], abs=1e-4)
     assert sum(pr.values()) == pytest.approx(1.0)
-    bc = {r.segment_id: r.betweenness_centrality for r in g.betweenness(ids, und, halve=False).collect()}
+    bc = {r.segment_id: r.betweenness_centrality for r in g.betweenness(ids, und).collect()}
     assert [bc[k] for k in "ABCD"] == pytest.approx([0.0, 1 / 3, 0.0, 0.0])
-    halved = {r.segment_id: r.betweenness_centrality for r in g.betweenness(ids, und).collect()}
-    assert halved["B"] == pytest.approx(1 / 6)
+    path = g.betweenness(ids.where("segment_id != 'D'"), und).where("segment_id = 'B'").first()
+    assert path.betweenness_centrality == pytest.approx(1.0)
     cl = {r.segment_id: r.clustering_coefficient for r in g.clustering(ids, und).collect()}
     assert set(cl.values()) == {0.0}
 
@@ -94,7 +94,7 @@ def _brandes(nodes, edges):
             if w != s:
                 bc[w] += delta[w]
     n = len(nodes)
-    return {v: b / ((n - 1) * (n - 2)) / 2 for v, b in bc.items()}
+    return {v: b / ((n - 1) * (n - 2)) for v, b in bc.items()}
 
 
 def _pagerank(nodes, edges, d=0.85):
