@@ -9,10 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from roadrisk.config import StudyArea, WindowConfig
+from roadrisk.config import BoostingConfig, StudyArea, WindowConfig
 from roadrisk.operators import cleaning as clean_ops
 from roadrisk.operators import feeds as feed_ops
-from roadrisk.operators.windows import DENSE_COLUMNS, Feed, add_history, dense_windows, segment_windows
+from roadrisk.operators.windows import DENSE_COLUMNS, Feed, add_history, dense_windows, exposure_feeds, segment_windows
 from roadrisk.plans import jobs, stages
 from roadrisk.session import checkpoint_root, run_folder
 from roadrisk.sources.sinks import write_table
@@ -267,21 +267,71 @@ def top_hotspots(spark: SparkSession, base_dir: str) -> DataFrame:
     return _test_top_k(spark, base_dir).select("window_start", "rank", "segment_id", "prediction")
 
 
-def next_window_hotspots(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every segment's newest window with the severity predicted for the window after it, highest first."""
-    from roadrisk.ml import severity
+def _newest_windows(spark: SparkSession, base_dir: str) -> DataFrame:
     from roadrisk.operators.windows import feature_table, newest_windows
+    checkpoint_root(spark)
+    return newest_windows(feature_table(stages.clean(spark, base_dir), *stages.feeds(spark, base_dir), targets=False)).checkpoint()
+
+
+def _ranked_hotspots(spark: SparkSession, base_dir: str, newest: DataFrame) -> DataFrame:
+    from roadrisk.ml import severity
     from roadrisk.plans.model_stage import trained_model
     trained = trained_model(spark, base_dir)
-    windows = feature_table(stages.clean(spark, base_dir), *stages.feeds(spark, base_dir), targets=False)
-    rows = severity.prepare(newest_windows(windows), trained.nodes, labelled=False)
-    scored = severity.score(trained.model, rows)
+    scored = severity.score(trained.model, severity.prepare(newest, trained.nodes, labelled=False))
     # one narrow row per segment: the only global order of the query
     rank = F.row_number().over(Window.orderBy(F.desc("prediction"), "segment_id")).cast("int")
     return scored.select(rank.alias("rank"), "segment_id", "split", "window_start", "segment_lat", "segment_lon",
                          F.col("incident_count").cast("bigint").alias("incident_count"), "severity_sum", "ema_incident_count", "prediction")
 
 
+def next_window_hotspots(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every segment's newest window with the severity predicted for the window after it, highest first."""
+    return _ranked_hotspots(spark, base_dir, _newest_windows(spark, base_dir))
+
+
+def hotspot_dispatch_plan(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+    """The k riskiest segments of the next hour, what drives their risk, and the unit that each should get."""
+    from roadrisk.operators.dispatch import least_total_assignment, nearest_units
+    from roadrisk.plans.model_stage import trained_model
+    newest = _newest_windows(spark, base_dir)
+    top = _ranked_hotspots(spark, base_dir, newest).where(F.col("rank") <= k).checkpoint()
+    minutes = nearest_units([(r["rank"], r.segment_lat, r.segment_lon) for r in top.collect()], read_table(spark, base_dir, "response_units"))
+    sent = [(rank, unit, minutes[rank][unit]) for rank, unit in least_total_assignment(minutes).items()]
+    plan = spark.createDataFrame(sent, "rank int, unit_id bigint, minutes double")
+    ranks = trained_model(spark, base_dir).nodes.select("segment_id", "pagerank")
+    return (top.join(newest.select("segment_id", "is_raining"), "segment_id").join(ranks, "segment_id", "left").join(plan, "rank", "left")
+            .select("rank", "segment_id", "segment_lat", "segment_lon", "prediction", "is_raining", "ema_incident_count", "pagerank",
+                    "unit_id", "minutes"))
+
+
+def compare_severity_predictors(spark: SparkSession, base_dir: str, cfg: BoostingConfig = BoostingConfig()) -> DataFrame:
+    """Errors of the severity model beside those of simple guesses and of the same model without its feeds."""
+    from roadrisk.ml import severity
+    from roadrisk.plans.model_stage import trained_model
+    trained = trained_model(spark, base_dir, cfg)
+    rows = trained.prepared
+    train, later = rows.where("split = 'train'"), rows.where("split in ('validation', 'test')")
+    history, _ = severity.train(train.drop(*[c for feed in exposure_feeds() for c in feed.columns]), None, run_folder(spark, "history-model"), cfg)
+    means = train.groupBy("segment_id").agg(F.avg(severity.LABEL).alias("segment_mean"))
+    overall = train.agg(F.avg(severity.LABEL)).first()[0]
+    scored = severity.score(trained.model, later).withColumnRenamed("prediction", "full_model")
+    scored = severity.score(history, scored).withColumnRenamed("prediction", "history_model")
+    scored = scored.join(means, "segment_id", "left").fillna(overall or 0.0, ["segment_mean"])
+    return severity.compare_predictors(scored, {"current": "severity_sum", "segment_mean": "segment_mean",
+                                                "history_model": "history_model", "full_model": "full_model"})
+
+
+def train_incident_occurrence_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Train the classifier of incidents in the next clock hour, store it, and report its quality per split."""
+    from roadrisk.ml import occurrence
+    out = run_folder(spark, "occurrence")
+    windows = occurrence.with_calendar_parts(dense_segment_feature_table(spark, base_dir))
+    write_table(windows, f"{out}/windows")
+    windows = spark.read.schema(windows.schema).parquet(f"{out}/windows")
+    model, _ = occurrence.train(windows, out)
+    return occurrence.ranking_quality(occurrence.score(model, windows))
+
+
 def hotspot_precision_at_k(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
     """Per test window: high-risk rows among the top k, over k (precision) and over all high-risk rows (recall)."""
     from roadrisk.plans.model_stage import scored_windows
