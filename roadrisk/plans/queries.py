@@ -6,6 +6,8 @@ The functions only compose operators; all logic lives in
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -724,6 +726,18 @@ def stream_segment_window_counts(spark: SparkSession, base_dir: str) -> DataFram
     return segment_window_counts_stream(spark, table_path(base_dir, "incident_reports"), out, ck)
 
 
+def stream_hotspot_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Live risk board: each segment's newest window and its predicted next-window severity, updated as reports arrive."""
+    from roadrisk.ml import severity
+    from roadrisk.plans.model_stage import trained_model
+    from roadrisk.sources.tables import table_path
+    from roadrisk.streaming.board import hotspot_board_stream
+    trained = trained_model(spark, base_dir)
+    feeds = [replace(f, rows=f.rows and _landed(f.rows, "board-feed")) for f in exposure_feeds(*stages.feeds(spark, base_dir))]
+    out, ck = _stream_paths(spark, "stream-board")
+    return hotspot_board_stream(spark, table_path(base_dir, "incident_reports"), feeds, severity.load(trained.model_dir), trained.nodes, out, ck)
+
+
 # ---------------------------------------------------------------- monitoring
 
 def segment_risk_trend(spark: SparkSession, base_dir: str) -> DataFrame:

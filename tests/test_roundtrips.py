@@ -156,3 +156,14 @@ def test_page_bodies_at_the_edge_of_the_rule(spark):
     assert got == [(0, 0, 0, "30.250", "-9.7e1", 'say "latitude": 1.50'), (1, 9, 0, "30.10", None, None),
                    (2, 9, 1, None, None, None)]
     assert {r.page_id for r in bad.collect()} == {1, 2, 3, 5, 6, 7, 8, 10}
+
+
+def test_node_features_read_back_as_written(spark, sf001, tmp_path):
+    from roadrisk.plans import stages
+    from roadrisk.plans.graph_job import graph_job, read_keyed_json
+    few = stages.train_rows(spark, sf001).where("segment_id < '2'")
+    nodes = graph_job(few, str(tmp_path))
+    back = read_keyed_json(spark, str(tmp_path / "node_features"))
+    assert back.columns == nodes.columns and nodes.count() == back.count() > 0
+    assert nodes.exceptAll(back).count() == 0
+    assert read_keyed_json(spark, str(tmp_path / "absent")).count() == 0
