@@ -131,9 +131,14 @@ def _windows(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 
 def fit_language(labelled: DataFrame, max_examples: int = MAX_EXAMPLES, seed: int = 7) -> LanguageModel | None:
-    """Train on rows of ``text`` and ``lang``, at most ``max_examples`` of them, spread evenly by a hash of the text."""
-    rows = (labelled.where("text is not null and lang is not null").select("text", "lang")
-            .orderBy(F.xxhash64("text"), "text", "lang").limit(max_examples).toArrow())
+    """Train on distinct rows of ``text`` and ``lang``, at most ``max_examples`` of them, spread evenly by a hash.
+
+    They are chosen by that hash, so only their own texts move. Each text adds up to ``WINDOWS_PER_TEXT`` windows.
+    """
+    rows = labelled.where("text is not null and lang is not null").select(F.xxhash64("text", "lang").alias("hash"), "text", "lang")
+    chosen = rows.select("hash").distinct().orderBy("hash").limit(max_examples)
+    rows = (rows.join(F.broadcast(chosen), "hash").groupBy("hash").agg(F.min(F.struct("text", "lang")).alias("r"))
+            .orderBy("hash").select("r.*").toArrow())
     languages = sorted(set(rows.column("lang").to_pylist()))
     if not languages:
         return None

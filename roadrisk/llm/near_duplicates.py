@@ -7,15 +7,13 @@ given bin, so every coordinate fills even for tiny sets, and the share of equal
 coordinates of two sketches concentrates around the Jaccard similarity.
 
 Documents with equal sets form a class, and only its smallest member goes on.
-Bands of the sketch propose pairs: first every member of a band bucket with the
-bucket's leader, then only members that are still in different components.
-Leaders are drawn by several hashes, so the members of a large group of near
-copies meet a handful of different ones and the group connects in the first step,
-at a few pairs per member and not one per pair of members. All proposed pairs are verified on the full sets.
-
-With 24 bands of 5 coordinates a pair at similarity 0.85 shares a band with
-probability above 0.999999. A null or empty text has an empty set and is linked
-with nothing. A null ``doc_id`` cannot be linked and its row is left out. Rows
+Bands of the sketch propose pairs. In each turn every member of a band bucket meets the bucket's leader, unless both are in one
+component already; leaders are drawn anew in every turn, by several hashes. So a large group of near copies connects at a few
+pairs per member and not one per pair of members. When a turn connects nothing more, members that are still in
+different components are compared with each other. All proposed pairs are verified on the full sets.
+
+With 40 bands of 7 coordinates a pair at similarity 0.85 shares a band with probability above 0.999999, one at
+0.8 above 0.9999. A null or empty text has an empty set and is linked with nothing. A null ``doc_id`` cannot be linked and its row is left out. Rows
 that repeat a ``doc_id`` are all kept as input; they share one result row.
 """
 
@@ -30,10 +28,14 @@ from roadrisk.llm.components import connected_components
 from roadrisk.llm.staging import staged
 from roadrisk.llm.textblocks import mix64, shingles_of, text_blocks, words_of
 
-BANDS, BAND_ROWS = 24, 5
+BANDS, BAND_ROWS = 40, 7
+#: Coordinates kept to compare sketches before texts are read.
+KEPT = 120
 #: Hashes that draw the leaders of buckets.
 DRAWS = 6
-#: Sketches of pairs at the threshold agree in fewer coordinates than this margin allows about once in 10**8 pairs.
+#: Turns of new leaders at most; what they leave apart is compared in full, so the number does not change the result.
+MAX_TURNS = 12
+#: Sketches of pairs at the threshold agree in fewer coordinates than this margin allows about once in 10**6 pairs.
 SKETCH_MARGIN = 0.17
 
 
@@ -70,7 +72,7 @@ def _features(shingle_words: int):
                     folded = mix64(folded * np.uint64(31) + sketch.reshape(-1, BANDS, BAND_ROWS)[:, :, k])
                 sums = [np.concatenate(([0], np.cumsum(mix64(items ^ np.uint64(s)), dtype=np.uint64))).astype(np.uint64)
                         for s in (0x5851F42D4C957F2D, 0x14057B7EF767814F)]
-                low = sketch.astype(np.uint16)
+                low = sketch[:, :KEPT].astype(np.uint16)
                 yield pa.RecordBatch.from_arrays([
                     ids.slice(block.first_row, len(block)), pa.array(np.diff(bounds)),
                     *(pa.array((s[bounds[1:]] - s[bounds[:-1]]).view(np.int64)) for s in sums),
@@ -139,28 +141,38 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
                   .agg(F.min("doc_id").alias("doc_id"),
                        F.min_by(F.struct("bands", "sketch"), "doc_id").alias("best")).select(*sets, "doc_id", "best.*"),
                   "sets")
+    # buckets with several classes; each row names the component that its class has joined so far
     rows = reps.select("doc_id", F.posexplode("bands").alias("band", "bucket"))
-    leaders = (rows.groupBy("band", "bucket")
-               .agg(F.min_by("doc_id", F.xxhash64("doc_id", F.col("band") % DRAWS)).alias("a"), F.count("*").alias("n"))
-               .where("n > 1").drop("n"))
-    shared = staged(rows.join(leaders, ["band", "bucket"]), "buckets")
-    first = _verified(shared.where("doc_id != a").select(F.least("a", "doc_id").alias("a"),
-                                                         F.greatest("a", "doc_id").alias("b")),
-                      reps, docs, shingle_words, percent)
-    group = connected_components(first, "a", "b")
-    named = shared.join(group.withColumnRenamed("id", "doc_id"), "doc_id", "left").select(
-        "band", "bucket", "doc_id", F.coalesce("component_id", "doc_id").alias("part"))
-    leader_part = leaders.join(group.withColumnRenamed("id", "a"), "a", "left").select(
-        "band", "bucket", F.coalesce("component_id", "a").alias("main"))
-    named = staged(named.join(leader_part, ["band", "bucket"]), "bucket-parts")
+    several = rows.groupBy("band", "bucket").agg(F.count("*").alias("n")).where("n > 1").drop("n")
+    open_rows = staged(rows.join(several, ["band", "bucket"]).withColumn("part", F.col("doc_id")), "buckets")
+    links = group = None
+    for turn in range(MAX_TURNS):
+        # every class meets one member of each of its buckets; the leaders change from turn to turn
+        draw = F.xxhash64("doc_id", F.col("band") % DRAWS, F.lit(turn))
+        leaders = open_rows.groupBy("band", "bucket").agg(F.min_by(F.struct("doc_id", "part"), draw).alias("leader"))
+        met = open_rows.join(leaders, ["band", "bucket"]).where("part != leader.part").select(
+            F.least("leader.doc_id", "doc_id").alias("a"), F.greatest("leader.doc_id", "doc_id").alias("b"))
+        found = _verified(met, reps, docs, shingle_words, percent)
+        merged = found.limit(1).count()
+        if merged or group is None:
+            links = found if links is None else links.union(found)
+            group = connected_components(links, "a", "b").withColumnRenamed("id", "doc_id")
+            named = open_rows.drop("part").join(group, "doc_id", "left").select(
+                "band", "bucket", "doc_id", F.coalesce("component_id", "doc_id").alias("part"))
+            parts = named.groupBy("band", "bucket").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
+            open_rows = staged(named.join(parts.select("band", "bucket"), ["band", "bucket"]), "buckets")
+        if not merged:
+            break
+    # what is still apart in a bucket meets all the others there, but for those of the largest part among themselves
+    sizes = open_rows.groupBy("band", "bucket", "part").agg(F.count("*").alias("n"))
+    main = sizes.groupBy("band", "bucket").agg(F.max_by("part", F.struct("n", "part")).alias("main"))
+    named = staged(open_rows.join(main, ["band", "bucket"]), "bucket-parts")
     apart = named.where("part != main").select("band", "bucket", F.col("doc_id").alias("b"), F.col("part").alias("pb"))
-    # a member outside the leader's component still has to meet the others of its bucket; the leader was met above
     rest = (apart.join(named, ["band", "bucket"])
             .where((F.col("part") != F.col("pb")) & ((F.col("part") == F.col("main")) | (F.col("doc_id") < F.col("b"))))
-            .join(leaders, ["band", "bucket"]).where("doc_id != a")
             .select(F.least("doc_id", "b").alias("a"), F.greatest("doc_id", "b").alias("b")))
     second = _verified(rest, reps, docs, shingle_words, percent)
-    group = connected_components(first.union(second), "a", "b").withColumnRenamed("id", "first_id")
+    group = connected_components(links.union(second), "a", "b").withColumnRenamed("id", "first_id")
     classes = (reps.select(*sets, F.col("doc_id").alias("first_id")).join(group, "first_id", "left")
                .select(*sets, F.coalesce("component_id", "first_id").alias("component_id")))
     return (features.groupBy("doc_id").agg(F.max(F.struct(*sets)).alias("s")).select("doc_id", "s.*")

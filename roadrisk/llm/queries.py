@@ -41,7 +41,7 @@ def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     docs = read_table(spark, base_dir, "documents")
     held_out = _fold(F.col("doc_id"), 3) == 1
     labels = read_table(spark, base_dir, "labels").where(~held_out).select("doc_id", "toxic")
-    index = fit_examples(docs, docs.select("doc_id", "text").join(labels, "doc_id"))
+    index = fit_examples(docs, labels)
     return score_toxicity(docs, index).select(
         "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score",
         (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"), "neighbours")

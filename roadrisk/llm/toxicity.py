@@ -173,15 +173,17 @@ def _learned_terms(examples: pa.Table, max_terms: int) -> Vocabulary:
     return Vocabulary(names, stem, levels[chosen])
 
 
-def fit_examples(docs: DataFrame, labelled: DataFrame, max_examples: int = MAX_EXAMPLES,
+def fit_examples(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES,
                  max_terms: int = MAX_TERMS) -> ExampleIndex:
-    """Index ``labelled`` rows (doc_id, text, toxic 0/1), at most ``max_examples`` of them, spread evenly by a hash.
+    """Index the documents that ``labels`` (doc_id, toxic 0/1) names, at most ``max_examples`` of them, spread evenly by a hash.
 
-    Document frequencies come from all rows of ``docs``.
+    They are chosen by id, so only their own texts move. Document frequencies come from all rows of ``docs``.
     """
-    examples = (labelled.where(F.col("toxic").isin(0, 1) & F.col("text").isNotNull())
-                .select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.col("toxic").cast("int").alias("toxic"))
-                .orderBy(F.xxhash64("doc_id"), "doc_id", "text", "toxic").limit(max_examples).toArrow())
+    texts = docs.where("text is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    labels = labels.where(F.col("toxic").isin(0, 1)).select(F.col("doc_id").cast("long").alias("doc_id"), F.col("toxic").cast("int").alias("toxic"))
+    order = F.xxhash64("doc_id"), "doc_id", "toxic"
+    chosen = labels.join(texts.select("doc_id"), "doc_id", "left_semi").distinct().orderBy(*order).limit(max_examples)
+    examples = texts.join(F.broadcast(chosen), "doc_id").orderBy(*order, "text").limit(max_examples).toArrow()
     if not examples.num_rows:
         examples = pa.table({"doc_id": [None], "text": [""], "toxic": [0]})
     vocabulary = _learned_terms(examples, max_terms)
