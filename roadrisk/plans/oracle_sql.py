@@ -953,3 +953,59 @@ ORACLE_SQL.update({
     "rain_crash_ratio": RAIN_CRASH_RATIO_SQL,
     "incident_cascades": INCIDENT_CASCADES_SQL,
 })
+
+ONE_PER_REPORT_CTE = """
+one AS (SELECT * FROM keyed WHERE traffic_report_id IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY traffic_report_id
+                                   ORDER BY CASE split WHEN 'train' THEN 0 WHEN 'validation' THEN 1 ELSE 2 END) = 1)"""
+
+INCIDENT_SPEED_IMPACT_SQL = "WITH" + SEGMENT_WINDOWS_CTE + "," + ONE_PER_REPORT_CTE + f""",
+speeds AS (SELECT * FROM ({BUILD_LOOP_DETECTOR_FEED_SQL}) WHERE avg_speed_kmh IS NOT NULL),
+kinds AS (SELECT segment_id, window_start, {_CATEGORY_CASE} AS category FROM one UNION SELECT segment_id, window_start, 'ALL' FROM one),
+touched AS (SELECT DISTINCT segment_id, window_start + to_hours(h) AS window_start, category, h AS hours_after FROM kinds, range(4) t(h)),
+usual AS (SELECT segment_id, hour(window_start) AS hour, avg(avg_speed_kmh) AS usual
+          FROM speeds ANTI JOIN touched USING (segment_id, window_start) GROUP BY ALL)
+SELECT category, CAST(hours_after AS INTEGER) AS hours_after, count(*) AS segment_hours, avg(avg_speed_kmh) AS speed_kmh,
+       avg(usual) AS usual_speed_kmh, avg(avg_speed_kmh) / nullif(avg(usual), 0) AS speed_ratio, coalesce(sum(vehicle_count), 0.0) AS vehicles
+FROM touched JOIN speeds s USING (segment_id, window_start) JOIN usual u ON u.segment_id = s.segment_id AND u.hour = hour(s.window_start)
+GROUP BY ALL"""
+
+OPEN_INCIDENT_LOAD_SQL = "WITH" + SEGMENT_WINDOWS_CTE + "," + ONE_PER_REPORT_CTE + """,
+fleet AS (SELECT count(*) FILTER (in_service) AS units FROM response_units),
+spans AS (SELECT published_date AS a, least(traffic_report_status_date_time, published_date + INTERVAL 480 MINUTE) AS b
+          FROM one WHERE traffic_report_status_date_time > published_date),
+parts AS (SELECT h AS window_start, greatest(a, h) AS a, least(b, h + INTERVAL 1 HOUR) AS b
+          FROM spans, unnest(generate_series(date_trunc('hour', a), date_trunc('hour', b - INTERVAL 1 MICROSECOND), INTERVAL 1 HOUR)) t(h)),
+moments AS (SELECT window_start, a AS p FROM parts UNION SELECT window_start, b FROM parts),
+steps AS (SELECT window_start, p, date_diff('microsecond', p, lead(p) OVER (PARTITION BY window_start ORDER BY p)) AS micros FROM moments),
+levels AS (SELECT s.window_start, s.p, s.micros, count(*) AS n FROM steps s JOIN parts x
+           ON x.window_start = s.window_start AND x.a <= s.p AND x.b > s.p GROUP BY ALL),
+busy AS (SELECT window_start, max(n) AS peak, sum(n * micros) / 60e6 AS minutes, sum(micros) FILTER (n > units) / 60e6 AS short
+         FROM levels, fleet GROUP BY window_start),
+landed AS (SELECT window_start, count(*) AS published FROM one GROUP BY window_start)
+SELECT window_start, coalesce(published, 0) AS published, coalesce(peak, 0) AS peak_open, coalesce(minutes, 0.0) AS open_minutes, units,
+       coalesce(short, 0.0) AS short_minutes
+FROM busy FULL JOIN landed USING (window_start), fleet"""
+
+FEATURE_DRIFT_REPORT_SQL = f"""
+WITH features AS ({BUILD_SEGMENT_FEATURE_TABLE_SQL}),
+typed AS (SELECT split, CAST(COLUMNS(* EXCLUDE (split, segment_id, window_start)) AS DOUBLE) FROM features),
+long AS (SELECT split, feature, round(value, 9) AS value
+         FROM typed UNPIVOT INCLUDE NULLS (value FOR feature IN (COLUMNS(* EXCLUDE (split))))),
+sides AS (SELECT s.split AS side, l.*, l.split = 'train' AS old
+          FROM (SELECT DISTINCT split FROM features WHERE split <> 'train') s JOIN long l ON l.split IN ('train', s.split)),
+sums AS (SELECT side, feature, count(*) FILTER (NOT old) AS n, count(*) FILTER (old) AS old_n, count(value) FILTER (NOT old) AS k,
+                count(value) FILTER (old) AS old_k, avg(value) FILTER (NOT old) AS mean, avg(value) FILTER (old) AS train_mean
+         FROM sides GROUP BY ALL),
+below AS (SELECT DISTINCT side, feature, value, count(*) FILTER (NOT old) OVER w AS c, count(*) FILTER (old) OVER w AS old_c
+          FROM sides WHERE value IS NOT NULL WINDOW w AS (PARTITION BY side, feature ORDER BY value)),
+gaps AS (SELECT side, feature, max(abs(c / nullif(k, 0) - old_c / nullif(old_k, 0))) AS distance
+         FROM below JOIN sums USING (side, feature) GROUP BY ALL)
+SELECT side AS split, feature, n, 1 - k / n AS null_share, 1 - old_k / nullif(old_n, 0) AS train_null_share, mean, train_mean, distance
+FROM sums LEFT JOIN gaps USING (side, feature)"""
+
+ORACLE_SQL.update({
+    "incident_speed_impact": INCIDENT_SPEED_IMPACT_SQL,
+    "open_incident_load": OPEN_INCIDENT_LOAD_SQL,
+    "feature_drift_report": FEATURE_DRIFT_REPORT_SQL,
+})

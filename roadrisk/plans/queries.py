@@ -126,6 +126,23 @@ def rain_crash_ratio(spark: SparkSession, base_dir: str) -> DataFrame:
     return ratio(hourly, _weather(spark, base_dir), first, last)
 
 
+def incident_speed_impact(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much each kind of incident slows its segment in the hour it is reported and the three hours after."""
+    from roadrisk.functions.scoring import coarse_category
+    from roadrisk.operators.traffic import speed_impact
+    incidents = _inc().one_per_report(_segmented_clean(spark, base_dir), "segment_id", "window_start", "issue_reported")
+    speeds = feed_ops.loop_detector_feed(read_table(spark, base_dir, "loop_readings"))
+    return speed_impact(incidents.withColumn("category", coarse_category(F.col("issue_reported"))), speeds)
+
+
+def open_incident_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per clock hour, how many incidents were open at once and how long they outnumbered the units in service."""
+    from roadrisk.operators.traffic import open_incident_load as load
+    incidents = _inc().one_per_report(stages.clean(spark, base_dir), "published_date", "traffic_report_status_date_time")
+    units = read_table(spark, base_dir, "response_units").agg(F.count_if("in_service")).scalar()
+    return load(incidents.select(F.col("published_date").alias("opened"), F.col("traffic_report_status_date_time").alias("closed")), units)
+
+
 def dense_segment_feature_table(spark: SparkSession, base_dir: str) -> DataFrame:
     cfg = WindowConfig()
     windows = segment_windows(stages.clean(spark, base_dir), cfg, StudyArea())
@@ -780,6 +797,14 @@ def hotspot_calibration(spark: SparkSession, base_dir: str) -> DataFrame:
     return calibration_by_decile(test, decile_edges(test))
 
 
+def feature_drift_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Model inputs and targets whose distribution has shifted since the training period."""
+    from roadrisk.operators.drift import feature_drift
+    checkpoint_root(spark)
+    rows = stages.features(spark, base_dir)
+    return feature_drift(rows, [c for c in rows.columns if c not in ("split", "segment_id", "window_start")])
+
+
 def unit_coverage_after_staging(spark: SparkSession, base_dir: str) -> DataFrame:
     """Coverage metrics of the risk cells with the current in-service units and with the staged units, side by side."""
     from roadrisk.operators.coverage import coverage_metrics as metrics
