@@ -7,6 +7,7 @@ The functions only compose operators; all logic lives in
 from __future__ import annotations
 
 from dataclasses import replace
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -340,6 +341,50 @@ def compare_severity_predictors(spark: SparkSession, base_dir: str, cfg: Boostin
                                                 "history_model": "history_model", "full_model": "full_model"})
 
 
+def tune_severity_model(spark: SparkSession, base_dir: str, cfg: BoostingConfig = BoostingConfig(trees=8, depth=4)) -> DataFrame:
+    """Test forward in time how strongly high-risk windows should weigh, and store the model trained with the best weight."""
+    from roadrisk.ml.tuning import tune_high_risk_weight
+    from roadrisk.plans.model_stage import graph_nodes
+    checkpoint_root(spark)
+    in_order = Window.partitionBy("segment_id").orderBy("window_start")
+    targets = stages.occupied_windows(spark, base_dir).where("split = 'train'").select(
+        "segment_id", "window_start", F.lead("window_start", WindowConfig().horizon).over(in_order).alias("target_start"))
+    rows = stages.train_rows(spark, base_dir, with_feeds=True).join(targets, ["segment_id", "window_start"]).checkpoint(eager=True)
+    return tune_high_risk_weight(rows, graph_nodes, run_folder(spark, "tuned-severity-model"), cfg)
+
+
+def next_day_hotspots(spark: SparkSession, base_dir: str, start: datetime | None = None) -> DataFrame:
+    """Incidents expected per map cell in each of the 24 hours from ``start``, with the cells ranked within the hour.
+
+    By default ``start`` is the first full hour not before the newest forecast was issued. Only what was known by then
+    counts. Without an earlier incident there are no rows. The model and its errors on the last week are stored.
+    """
+    from roadrisk.functions.timeparts import floor_to_bin
+    from roadrisk.ml import day_ahead
+    from roadrisk.operators.incidents import cell_columns
+    checkpoint_root(spark)
+    periods = flatten_forecast(read_table(spark, base_dir, "forecast_documents"))
+    issued = F.col("issued_at").cast("timestamp_ntz")
+    if start is None:
+        newest = read_table(spark, base_dir, "forecast_documents").agg(F.max(issued)).first()[0]
+        start = newest and (newest + timedelta(hours=1, microseconds=-1)).replace(minute=0, second=0, microsecond=0)
+    before = F.lit(start and start.isoformat(sep=" ")).cast("timestamp_ntz")
+    incidents = _inc().one_per_report(stages.clean(spark, base_dir), "published_date", "latitude", "longitude").where(
+        F.col("published_date") < before).select(cell_columns()["cell_id"].alias("cell_id"), floor_to_bin(F.col("published_date")).alias("window_start"))
+    counts = incidents.where("cell_id is not null").groupBy("cell_id", "window_start").agg(
+        F.count(F.lit(1)).alias("incidents")).checkpoint(eager=True)
+    first, total = counts.agg(F.min("window_start"), F.sum("incidents")).first()
+    if first is None:
+        return spark.createDataFrame([], day_ahead.FORECAST_SCHEMA)
+    weather = _weather(spark, base_dir).select("window_start", "is_raining", "temperature_c").checkpoint(eager=True)
+    model, cells = day_ahead.fit(counts, weather, first, start)
+    # a week to measure on needs at least as long a time to learn from
+    errors = day_ahead.held_out_errors(counts, weather, first, start) if start - first >= timedelta(days=14) else None
+    day_ahead.store(model, errors, run_folder(spark, "day-ahead-model"))
+    ahead = feed_ops.forecast_feed(periods.where(issued <= before)).withColumn("window_start", F.expr("window_start + interval 1 hour"))
+    return day_ahead.forecast(model, cells, ahead, start, total / ((start - first).total_seconds() / 86400))
+
+
 def train_incident_occurrence_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """Train the classifier of incidents in the next clock hour, store it, and report its quality per split."""
     from roadrisk.ml import occurrence
