@@ -7,11 +7,12 @@ given bin, so every coordinate fills even for tiny sets, and the share of equal
 coordinates of two sketches concentrates around the Jaccard similarity.
 
 Documents with equal sets form a class, and only its smallest member goes on.
-Bands of the sketch propose pairs: first every member of a band bucket with the
-bucket's leader, then only members that are still in different components.
-Leaders are drawn by several hashes, so the members of a large group of near
-copies meet a handful of different ones and the group connects in the first step,
-at a few pairs per member and not one per pair of members. All proposed pairs are verified on the full sets.
+Bands of the sketch form buckets, and every member of a bucket is compared with
+the bucket's leader. Two members linked with their leader are in one group already.
+If one of them is not, both can only be linked with each other if they differ from
+the leader in the same places. So the members left meet on a shared difference, not on the bucket,
+and a large group of copies with edits of their own takes a few pairs per member and
+not one per pair of members. All proposed pairs are verified on the full sets.
 
 With 24 bands of 5 coordinates a pair at similarity 0.85 shares a band with
 probability above 0.999999. A null or empty text has an empty set and is linked
@@ -23,7 +24,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadrisk.llm.components import connected_components
@@ -33,7 +34,7 @@ from roadrisk.llm.textblocks import mix64, shingles_of, text_blocks, words_of
 BANDS, BAND_ROWS = 24, 5
 #: Hashes that draw the leaders of buckets.
 DRAWS = 6
-#: Sketches of pairs at the threshold agree in fewer coordinates than this margin allows about once in 10**8 pairs.
+#: Sketches of pairs at the threshold agree in fewer coordinates than this margin allows about once in 10**6 pairs.
 SKETCH_MARGIN = 0.17
 
 
@@ -92,22 +93,49 @@ def _plausible(min_share: float):
     return run
 
 
+def _shingle_sets(texts: pa.Array, shingle_words: int) -> list[np.ndarray]:
+    """The sorted shingle hashes of each text."""
+    sets = []
+    for block in text_blocks(texts):
+        items, bounds = shingles_of(words_of(block), len(block), shingle_words)
+        sets += [items[i:j] for i, j in zip(bounds[:-1], bounds[1:])]
+    return sets
+
+
+def _linked(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
+    both = len(np.intersect1d(x, y, assume_unique=True))
+    return both > 0 and 100 * both >= percent * (len(x) + len(y) - both)
+
+
 def _confirmed(shingle_words: int, percent: int):
     """Pairs whose full shingle sets reach the similarity."""
     def run(batches):
         for batch in batches:
-            sides = []
-            for side in ("text_a", "text_b"):
-                sets = []
-                for block in text_blocks(batch.column(side)):
-                    items, bounds = shingles_of(words_of(block), len(block), shingle_words)
-                    sets += [items[i:j] for i, j in zip(bounds[:-1], bounds[1:])]
-                sides.append(sets)
-            keep = []
-            for x, y in zip(*sides):
-                both = len(np.intersect1d(x, y, assume_unique=True))
-                keep.append(both > 0 and 100 * both >= percent * (len(x) + len(y) - both))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+            sides = (_shingle_sets(batch.column(c), shingle_words) for c in ("text_a", "text_b"))
+            yield batch.select(["a", "b"]).filter(pa.array([_linked(x, y, percent) for x, y in zip(*sides)], pa.bool_()))
+    return run
+
+
+def _compared(shingle_words: int, percent: int):
+    """Members with their leader: whether they are linked, the shingles that only one of them has, and the member's set size."""
+    schema = pa.schema([("leader", pa.int64()), ("doc_id", pa.int64()), ("linked", pa.bool_()),
+                        ("differing", pa.list_(pa.int64())), ("size", pa.int64())])
+
+    def run(batches):
+        for batch in batches:
+            linked, differing, whole = [], [], []
+            for x, y, crowded in zip(*(_shingle_sets(batch.column(c), shingle_words) for c in ("text_a", "text_b")),
+                                     batch.column("crowded").to_pylist()):
+                linked.append(_linked(x, y, percent))
+                whole.append(len(y))
+                differing.append(np.concatenate([np.setdiff1d(y, x, True), np.setdiff1d(x, y, True)]).view(np.int64)
+                                 if crowded else np.zeros(0, np.int64))
+            sizes = np.array([len(d) for d in differing], np.int64)
+            lists = pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32),
+                                             np.concatenate([np.zeros(0, np.int64), *differing]))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("leader"), batch.column("doc_id"), pa.array(linked, pa.bool_()), lists,
+                 pa.array(whole, pa.int64())], schema=schema)
     return run
 
 
@@ -125,6 +153,31 @@ def _verified(pairs: DataFrame, reps: DataFrame, docs: DataFrame, shingle_words:
                   .mapInArrow(_confirmed(shingle_words, percent), "a long, b long").distinct(), "near-links")
 
 
+def _share_differences(members: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of members of one leader and different parts that can be linked by what they share of their differences.
+
+    Linked sets X and Y differ in at most ``c * (|X| + |Y|)`` shingles. They differ in what only one of them does not
+    share with the leader, so of their differences dx and dy from it they share at least
+    ``(|dx| + |dy| - c * (|X| + |Y|)) / 2``. With differences ordered from rare to frequent, the first shared one
+    has at least that many from itself on in both. Pairs of which neither is apart from the leader are in one part.
+    """
+    c = (100 - percent) / (100 + percent)
+    rows = staged(members.select("leader", "doc_id", "part", "size", (F.col("part") != F.col("main")).alias("apart"),
+                                 F.size("differing").alias("differences"), F.explode("differing").alias("shingle")),
+                  "differences")
+    common = (rows.groupBy("leader", "shingle").agg(F.count("*").alias("n"), F.max("apart").alias("open"))
+              .where("n > 1 AND open").drop("open"))
+    order = Window.partitionBy("leader", "doc_id").orderBy(F.desc("n"), "shingle")
+    ranked = (rows.join(common, ["leader", "shingle"]).withColumn("left", F.row_number().over(order))
+              .withColumn("spare", F.col("differences") - c * F.col("size")).drop("n", "size", "differences"))
+    x = staged(ranked, "ranked-differences")
+    y = x.where("apart").select("leader", "shingle", *(F.col(k).alias(f"{k}_y") for k in ("doc_id", "part", "left", "spare")))
+    return (x.join(y, ["leader", "shingle"])
+            .where((F.col("part") != F.col("part_y")) & (~F.col("apart") | (F.col("doc_id") < F.col("doc_id_y")))
+                   & (2 * F.least("left", "left_y") >= F.col("spare") + F.col("spare_y") - 1e-6))
+            .select(F.least("doc_id", "doc_id_y").alias("a"), F.greatest("doc_id", "doc_id_y").alias("b")))
+
+
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """One row per document: ``doc_id, n_shingles, component_id, kept``.
 
@@ -140,26 +193,31 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
                        F.min_by(F.struct("bands", "sketch"), "doc_id").alias("best")).select(*sets, "doc_id", "best.*"),
                   "sets")
     rows = reps.select("doc_id", F.posexplode("bands").alias("band", "bucket"))
-    leaders = (rows.groupBy("band", "bucket")
-               .agg(F.min_by("doc_id", F.xxhash64("doc_id", F.col("band") % DRAWS)).alias("a"), F.count("*").alias("n"))
-               .where("n > 1").drop("n"))
-    shared = staged(rows.join(leaders, ["band", "bucket"]), "buckets")
-    first = _verified(shared.where("doc_id != a").select(F.least("a", "doc_id").alias("a"),
-                                                         F.greatest("a", "doc_id").alias("b")),
-                      reps, docs, shingle_words, percent)
+    buckets = rows.groupBy("band", "bucket").agg(F.count("*").alias("n")).where("n > 1")
+    rows = staged(rows.join(buckets, ["band", "bucket"]), "buckets")
+    # the member that meets most others is the closest to what a group of copies has in common
+    meets = rows.groupBy("doc_id").agg(F.sum("n").alias("meets"))
+    leaders = (rows.join(meets, "doc_id").groupBy("band", "bucket")
+               .agg(F.max_by("doc_id", F.struct("meets", "doc_id")).alias("a")))
+    # buckets of two need no direction, so that a pair is compared once
+    crowded = F.col("n") > 2
+    met = (rows.join(leaders, ["band", "bucket"]).where("doc_id != a")
+           .select(F.when(crowded, F.col("a")).otherwise(F.least("a", "doc_id")).alias("leader"),
+                   F.when(crowded, F.col("doc_id")).otherwise(F.greatest("a", "doc_id")).alias("doc_id"),
+                   crowded.alias("crowded"))
+           .groupBy("leader", "doc_id").agg(F.max("crowded").alias("crowded")))
+    texts = docs.select("doc_id", "text")
+    met = staged(met.join(texts.select(F.col("doc_id").alias("leader"), F.col("text").alias("text_a")), "leader")
+                 .join(texts.withColumnRenamed("text", "text_b"), "doc_id")
+                 .mapInArrow(_compared(shingle_words, percent), "leader long, doc_id long, linked boolean,"
+                             " differing array<long>, size long"), "leader-pairs")
+    first = met.where("linked").select(F.col("leader").alias("a"), F.col("doc_id").alias("b"))
     group = connected_components(first, "a", "b")
-    named = shared.join(group.withColumnRenamed("id", "doc_id"), "doc_id", "left").select(
-        "band", "bucket", "doc_id", F.coalesce("component_id", "doc_id").alias("part"))
-    leader_part = leaders.join(group.withColumnRenamed("id", "a"), "a", "left").select(
-        "band", "bucket", F.coalesce("component_id", "a").alias("main"))
-    named = staged(named.join(leader_part, ["band", "bucket"]), "bucket-parts")
-    apart = named.where("part != main").select("band", "bucket", F.col("doc_id").alias("b"), F.col("part").alias("pb"))
-    # a member outside the leader's component still has to meet the others of its bucket; the leader was met above
-    rest = (apart.join(named, ["band", "bucket"])
-            .where((F.col("part") != F.col("pb")) & ((F.col("part") == F.col("main")) | (F.col("doc_id") < F.col("b"))))
-            .join(leaders, ["band", "bucket"]).where("doc_id != a")
-            .select(F.least("doc_id", "b").alias("a"), F.greatest("doc_id", "b").alias("b")))
-    second = _verified(rest, reps, docs, shingle_words, percent)
+    parts = (met.where(F.size("differing") > 0)
+             .join(group.select(F.col("id").alias("doc_id"), F.col("component_id").alias("part")), "doc_id", "left")
+             .join(group.select(F.col("id").alias("leader"), F.col("component_id").alias("main")), "leader", "left")
+             .withColumns({"part": F.coalesce("part", "doc_id"), "main": F.coalesce("main", "leader")}))
+    second = _verified(_share_differences(parts, percent), reps, docs, shingle_words, percent)
     group = connected_components(first.union(second), "a", "b").withColumnRenamed("id", "first_id")
     classes = (reps.select(*sets, F.col("doc_id").alias("first_id")).join(group, "first_id", "left")
                .select(*sets, F.coalesce("component_id", "first_id").alias("component_id")))

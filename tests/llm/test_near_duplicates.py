@@ -23,6 +23,13 @@ def test_groups_match_all_pairs(spark):
             for _ in range(rng.randint(0, 4)):
                 copy[rng.randrange(len(copy))] = word()
             texts[len(texts)] = " ".join(copy) if rng.random() < 0.8 else "\n".join(copy).upper()
+    # a crowded group whose members mostly lie beyond the threshold from each other
+    base = [word() for _ in range(90)]
+    for _ in range(160):
+        copy = list(base)
+        for _ in range(rng.randint(0, 7)):
+            copy[rng.randrange(len(copy))] = word()
+        texts[len(texts)] = " ".join(copy)
     texts |= {900: None, 901: "", 902: " \t", 903: "one", 904: "ONE"}
     group = {i: i for i in texts}
     sets = {i: shingles(t) for i, t in texts.items()}
