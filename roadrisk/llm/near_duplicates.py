@@ -10,9 +10,10 @@ Documents with equal sets form a class, and only its smallest member goes on.
 Bands of the sketch form buckets, and every member of a bucket is compared with
 the bucket's leader. Two members linked with their leader are in one group already.
 If one of them is not, both can only be linked with each other if they differ from
-the leader in the same places. So the members left meet on a shared difference, not on the bucket,
-and a large group of copies with edits of their own takes a few pairs per member and
-not one per pair of members. All proposed pairs are verified on the full sets.
+the leader in the same places. So the members left meet on a shared difference, not
+on the bucket, and a large group of copies with edits of their own takes a few pairs
+per member and not one per pair of members. All proposed pairs are verified on the
+full sets.
 
 With 24 bands of 5 coordinates a pair at similarity 0.85 shares a band with
 probability above 0.999999. A null or empty text has an empty set and is linked
@@ -117,7 +118,10 @@ def _confirmed(shingle_words: int, percent: int):
 
 
 def _compared(shingle_words: int, percent: int):
-    """Members with their leader: whether they are linked, the shingles that only one of them has, and the member's set size."""
+    """Members with their leader: whether they are linked, which shingles only one of them has, and the member's set size.
+
+    ``differing`` stays empty for pairs that share no bucket with a third text.
+    """
     schema = pa.schema([("leader", pa.int64()), ("doc_id", pa.int64()), ("linked", pa.bool_()),
                         ("differing", pa.list_(pa.int64())), ("size", pa.int64())])
 
