@@ -62,7 +62,7 @@ def cheapest_routes(origins: DataFrame, edges: DataFrame, cost_col: str = "risk_
 
     ``origins`` has one column ``origin``; returns ``origin, node, cost, pred``.
     """
-    rounds = Rounds(origins.sparkSession)
+    rounds = Rounds(origins.sparkSession, every=5)
     adj = edges.select("src", "dst", F.col(cost_col).alias("len")).persist(StorageLevel.MEMORY_AND_DISK)
     state = rounds.keep(origins.distinct().select("origin", F.col("origin").alias("node"), F.lit(0.0).alias("cost"),
                                                   F.lit(None).cast("int").alias("pred")))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from roadrisk.config import GraphConfig
 from roadrisk.operators import graph as g
+from roadrisk.operators.iterate import Rounds
 
 
 def _vertices(spark, rows):
@@ -177,3 +178,21 @@ def test_density_degree_scales_degree_by_incident_density(spark):
                                   "segment_id string, degree bigint, incident_density double")
     got = {r.segment_id: r.density_degree for r in g.with_density_degree(nodes).collect()}
     assert got == {"a": 1.5, "b": 0.0, "c": None}
+
+
+def test_core_numbers_settle_along_a_long_chain(spark):
+    # from the loose end on, one vertex after the other falls from 2 to 1
+    edges = [(f"v{i:03}", f"v{i + 1:03}", 1.0) for i in range(60)] + [("v000", "w", 1.0), ("v000", "x", 1.0), ("w", "x", 1.0)]
+    nodes = sorted({v for a, b, _ in edges for v in (a, b)} | {"alone"})
+    ids = spark.createDataFrame([(v,) for v in nodes], "segment_id string")
+    found = g.core_number(ids, _und(spark, edges), max_rounds=100)
+    assert {r.segment_id: r.core_number for r in found.collect()} == _cores(nodes, edges)
+
+
+def test_rounds_do_not_multiply_the_plan(spark):
+    rounds, sizes = Rounds(spark), []
+    table = spark.range(20)
+    for _ in range(4):
+        table = rounds.keep(table.join(table.withColumnRenamed("id", "other"), F.col("id") == F.col("other")).select("id"))
+        sizes.append(len(table._jdf.queryExecution().toString()))
+    assert max(sizes) < 2 * min(sizes)
