@@ -196,3 +196,28 @@ def test_rounds_do_not_multiply_the_plan(spark):
         table = rounds.keep(table.join(table.withColumnRenamed("id", "other"), F.col("id") == F.col("other")).select("id"))
         sizes.append(len(table._jdf.queryExecution().toString()))
     assert max(sizes) < 2 * min(sizes)
+
+
+@pytest.mark.parametrize("placed", [True, False])
+def test_betweenness_across_map_areas(spark, placed):
+    # a grid of streets of equal length has many equally short paths, which cross the borders of areas
+    side = 7
+    nodes = [f"g{x}{y}" for x in range(side) for y in range(side)] + ["alone"]
+    edges = [(f"g{x}{y}", f"g{x + a}{y + b}", 1.0 + (x * y % 3) / 2) for x in range(side) for y in range(side)
+             for a, b in ((0, 1), (1, 0)) if x + a < side and y + b < side]
+    rows = [(v, 30.0 + int(v[1]) / 100, -97.0 + int(v[2]) / 100) if v != "alone" else (v, None, None) for v in nodes]
+    ids = _vertices(spark, rows)
+    found = g.betweenness(ids if placed else ids.select("segment_id"), _und(spark, edges), area_size=15, sources_a_task=20)
+    assert {r.segment_id: r.betweenness_centrality for r in found.collect()} == pytest.approx(_brandes(nodes, edges), abs=1e-12)
+
+
+def test_betweenness_jobs_do_not_grow_with_the_length_of_paths(spark):
+    ids = spark.range(400).selectExpr("format_string('v%03d', id) segment_id")
+    und = spark.range(399).selectExpr("format_string('v%03d', id) u", "format_string('v%03d', id + 1) v", "1D weight", "0D distance_km")
+    tracker = spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup("long-chain", "betweenness of a long chain")
+    found = g.betweenness(ids, und).where("segment_id = 'v200'").first().betweenness_centrality
+    jobs = len(tracker.getJobIdsForGroup("long-chain"))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert found == pytest.approx(2 * 200 * 199 / (399 * 398))
+    assert jobs < 60
