@@ -221,3 +221,12 @@ def test_betweenness_jobs_do_not_grow_with_the_length_of_paths(spark):
     spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
     assert found == pytest.approx(2 * 200 * 199 / (399 * 398))
     assert jobs < 60
+
+
+def test_node_features_of_a_long_road(spark):
+    rows = [(f"v{i:03d}", 30.0 + i * 0.004, -97.7, 1.0, 1.0) for i in range(150)]
+    vertices = spark.createDataFrame(rows, "segment_id string, segment_lat double, segment_lon double, incident_density double, severity_density double")
+    nodes = {r.segment_id: r for r in g.node_features(vertices, g.undirected_edges(g.knn_edges(vertices))).collect()}
+    assert nodes["v000"].betweenness_centrality == 0.0
+    assert nodes["v050"].betweenness_centrality == pytest.approx(2 * 50 * 99 / (149 * 148))
+    assert len(nodes) == 150 and nodes["v050"].degree == 2
