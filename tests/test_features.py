@@ -80,3 +80,22 @@ def test_cascades_hold_every_nearby_incident_once(spark, sf001):
     linked = pairs.select(F.explode(F.array("id_a", "id_b"))).distinct().count()
     assert queries.incident_cascades(spark, sf001).agg(F.sum("incidents")).first()[0] == linked
     assert stages.clean(spark, sf001).count() > linked
+
+
+def test_nearby_pairs_match_all_pairs_with_few_probes(spark):
+    import random
+    from datetime import datetime, timedelta
+
+    from roadrisk.functions.geo import haversine_km
+    from roadrisk.operators.incidents import nearby_pairs
+    rnd = random.Random(3)
+    rows = [(f"r{i:03d}", "train", 30.2 + rnd.uniform(0, 0.03), -97.8 + rnd.uniform(0, 0.03),
+             datetime(2024, 5, 1) + timedelta(minutes=rnd.randrange(0, 600, 20))) for i in range(300)]
+    clean = spark.createDataFrame(rows, "traffic_report_id string, split string, latitude double, longitude double, published_date timestamp_ntz")
+    a, b = [clean.toDF(*[f"{c}_{side}" for c in clean.columns]) for side in "ab"]
+    want = a.crossJoin(b).where("traffic_report_id_a < traffic_report_id_b and abs(timestampdiff(minute, published_date_a, published_date_b)) <= 60").where(
+        haversine_km(F.col("latitude_a"), F.col("longitude_a"), F.col("latitude_b"), F.col("longitude_b")) <= 0.5)
+    found = nearby_pairs(clean)
+    assert sorted((r.id_a, r.id_b) for r in found.collect()) == sorted((r[0], r[5]) for r in want.collect())
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "CartesianProduct" not in plan and "filter(" in plan
