@@ -6,7 +6,7 @@ import os
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import Bucketizer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,31 +25,60 @@ def with_calendar_parts(windows: DataFrame) -> DataFrame:
     return windows.withColumns({"hour": F.hour(at), "weekday": weekday(at), "month": F.month(at)})
 
 
-def train(windows: DataFrame, model_dir: str, trees: int = 6, depth: int = 5, seed: int = 42) -> tuple[PipelineModel, list[str]]:
-    """Fit on the train split of prepared windows; store the model and its ordered feature names under ``model_dir``."""
-    features = [c for c in windows.columns if c not in KEY_COLUMNS + TARGETS]
-    weighted = class_balance_weights(windows.where("split = 'train'"))
+def feature_columns(windows: DataFrame) -> list[str]:
+    return [c for c in windows.columns if c not in KEY_COLUMNS + TARGETS]
+
+
+def value_ranges(windows: DataFrame, features: list[str], ranges: int = 24) -> Bucketizer:
+    """Cuts each feature at quantiles of its positive values in the train split; zero, the value of quiet hours, stays apart."""
+    shares = [i / ranges for i in range(ranges)]
+    cuts = windows.where("split = 'train'").agg(*[
+        F.percentile_approx(F.when(F.col(c) > 0, F.col(c)).cast("double"), shares, 1000).alias(c) for c in features]).first()
+    splits = [[float("-inf"), *sorted(set(cuts[c] or [1.0])), float("inf")] for c in features]
+    return Bucketizer(splitsArray=splits, inputCols=features, outputCols=[f"{c}_range" for c in features])
+
+
+def count_alike(windows: DataFrame, ranges: Bucketizer) -> DataFrame:
+    """Windows that trees cannot tell apart as one row, with their number in ``copies``."""
+    return ranges.transform(windows).groupBy("split", *ranges.getOutputCols(), LABEL, "target_high_risk_next").agg(
+        F.count(F.lit(1)).alias("copies"))
+
+
+def train(alike: DataFrame, ranges: Bucketizer, model_dir: str, trees: int = 6, depth: int = 5, seed: int = 42
+          ) -> tuple[PipelineModel, list[str]]:
+    """Fit on the train split of :func:`count_alike`, every window counting; store the model and its ordered feature names.
+
+    Trees split at the bounds of value ranges only, so equal ranges and labels with their summed weight teach them
+    as much as the single windows do. The stored model takes windows.
+    """
+    features = ranges.getInputCols()
+    weighted = class_balance_weights(alike.where("split = 'train'"), copies="copies").withColumn("weight", F.col("weight") * F.col("copies"))
     trees = GBTClassifier(featuresCol="features", labelCol=LABEL, weightCol="weight", maxIter=trees, maxDepth=depth, seed=seed)
-    model = Pipeline(stages=[VectorAssembler(inputCols=features, outputCol="features"), trees]).fit(weighted)
+    fitted = Pipeline(stages=[VectorAssembler(inputCols=ranges.getOutputCols(), outputCol="features"), trees]).fit(weighted)
+    model = PipelineModel([ranges, *fitted.stages])
     model.write().overwrite().save(os.path.join(model_dir, "model"))
-    windows.sparkSession.createDataFrame(list(enumerate(features)), "position int, feature string").coalesce(1).write.mode(
+    alike.sparkSession.createDataFrame(list(enumerate(features)), "position int, feature string").coalesce(1).write.mode(
         "overwrite").parquet(os.path.join(model_dir, "feature_names"))
     return model, features
 
 
-def score(model: PipelineModel, windows: DataFrame) -> DataFrame:
-    """Probability of an incident in the next hour."""
-    return model.transform(windows).withColumn("probability", vector_to_array("probability")[1]).drop("features", "rawPrediction")
+def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
+    """Probability of an incident in the next hour, for windows or for rows of :func:`count_alike`."""
+    if "copies" in rows.columns:
+        model = PipelineModel(model.stages[1:])
+    return model.transform(rows).withColumn("probability", vector_to_array("probability")[1]).drop("features", "rawPrediction")
 
 
 def ranking_quality(scored: DataFrame, label: str = LABEL, group: str = "split", buckets: int = 1000) -> DataFrame:
     """Per group: rows, positives, exact ROC AUC with ties counting half, and precision and recall from 0.5 on.
 
     Equal probabilities are counted together first. Negatives below a probability are the sum over lower buckets, of
-    which a group has few, and over lower probabilities in the same bucket, so no task sees a whole group.
+    which a group has few, and over lower probabilities in the same bucket, so no task sees a whole group. A row counts
+    as often as its ``copies`` say, if there is such a column.
     """
-    positive = F.count_if(F.col(label) == 1)
-    ties = scored.groupBy(group, "probability").agg(positive.alias("pos"), (F.count(F.lit(1)) - positive).alias("neg"))
+    one = F.col("copies") if "copies" in scored.columns else F.lit(1)
+    positive = F.coalesce(F.sum(F.when(F.col(label) == 1, one)), F.lit(0))
+    ties = scored.groupBy(group, "probability").agg(positive.alias("pos"), (F.sum(one) - positive).alias("neg"))
     ties = ties.withColumn("bucket", F.floor(F.col("probability") * buckets))
     before = F.coalesce(F.sum("neg").over(Window.partitionBy(group).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     lower = ties.groupBy(group, "bucket").agg(F.sum("neg").alias("neg")).select(group, "bucket", before.alias("lower"))

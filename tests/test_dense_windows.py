@@ -1,10 +1,13 @@
 """Windows over every clock hour, from a few incidents made up for the tests."""
 
 import datetime as dt
+import os
 
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
+from roadrisk.ml import occurrence
 from roadrisk.operators.windows import DENSE_COLUMNS, add_history, dense_history
 
 START = dt.datetime(2024, 3, 5, 7)
@@ -32,3 +35,17 @@ def test_empty_hours_count_and_are_not_shuffled(spark):
         assert f[:3] == w[:3] and f[3:] == pytest.approx(w[3:], rel=1e-12, abs=1e-30)
     plan = dense_history(_windows(spark, occupied, False))._jdf.queryExecution().optimizedPlan().toString()
     assert "Generate" not in plan and "Join" not in plan
+
+
+def test_model_learns_from_windows_counted_together(spark, tmp_path):
+    """An incident every sixth hour: alike windows are one row, and the stored model gives single windows the same probability."""
+    occupied = {s: {h: (1, 0.5) for h in range(0, 600, 6)} for s in ("a", "b")}
+    windows = occurrence.with_calendar_parts(dense_history(_windows(spark, occupied, False)))
+    ranges = occurrence.value_ranges(windows, occurrence.feature_columns(windows))
+    alike = occurrence.count_alike(windows, ranges)
+    assert alike.agg(F.sum("copies")).first()[0] == windows.count() > alike.count()
+    model, features = occurrence.train(alike, ranges, str(tmp_path))
+    assert features == occurrence.feature_columns(windows)
+    together = occurrence.ranking_quality(occurrence.score(model, alike)).first()
+    single = occurrence.ranking_quality(occurrence.score(PipelineModel.load(os.path.join(tmp_path, "model")), windows)).first()
+    assert together == single and together.n == 2 * 594 and together.roc_auc > 0.9
